@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brisa.operators import bronze, gold, silver
+from brisa.operators import bronze, energy, gold, quality, silver, weather
+from brisa.schemas import BALANCE
 from brisa.sources.tables import InputTables
 
 
@@ -147,3 +148,122 @@ def rolling_mart_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wind_output_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.wind_output_regression(Model(spark, tables_dir).mart())
+
+
+# ---------------------------------------------------------------- quality and profiles
+
+
+def _silver_gold(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    m = Model(spark, tables_dir)
+    return {
+        quality.DIM_TECHNOLOGY: m.dim_technology(),
+        quality.FACT_GENERATION: m.fact_generation(),
+        quality.DIM_STATION: m.dim_station(),
+        quality.FACT_WEATHER: m.fact_weather(),
+        quality.MART: m.mart(),
+    }
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique_keys(_silver_gold(spark, tables_dir))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(_silver_gold(spark, tables_dir))
+
+
+def check_share_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_share_range(Model(spark, tables_dir).mart())
+
+
+def check_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_additive(Model(spark, tables_dir).mart())
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(_silver_gold(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return quality.null_profile([(quality.FACT_WEATHER, m.fact_weather()),
+                                 (quality.FACT_GENERATION, m.fact_generation())])
+
+
+def null_profile_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profile_by_month(Model(spark, tables_dir).fact_weather())
+
+
+def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return quality.date_coverage([(quality.FACT_GENERATION, m.fact_generation()),
+                                  (quality.FACT_WEATHER, m.fact_weather()), (quality.MART, m.mart())])
+
+
+def rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rows_per_file(Model(spark, tables_dir).bronze_balance())
+
+
+def file_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return quality.file_size_histogram(m.bronze_balance(), m.fact_weather())
+
+
+def technology_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.technology_catalogue(Model(spark, tables_dir).bronze_balance())
+
+
+def unexpected_file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return quality.unexpected_file_sizes(m.inputs.balance_docs(), m.bronze_balance(), m.inputs.feeds(), BALANCE)
+
+
+# ---------------------------------------------------------------- weather and energy analyses
+
+
+def province_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return weather.province_daily_weather(m.fact_weather(), m.dim_station())
+
+
+def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.station_completeness(Model(spark, tables_dir).fact_weather())
+
+
+def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.station_gap_report(Model(spark, tables_dir).fact_weather())
+
+
+def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.late_record_audit(InputTables(spark, tables_dir).weather_records())
+
+
+def revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.revision_diff(InputTables(spark, tables_dir).weather_records())
+
+
+def daily_temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return weather.daily_temperature_extremes(m.fact_weather(), m.dim_station())
+
+
+def unit_field_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.unit_field_anomalies(spark, InputTables(spark, tables_dir).weather_records())
+
+
+def approx_stations_per_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.approx_stations_per_province_day(InputTables(spark, tables_dir).weather_records())
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return weather.approx_temperature_quantiles(m.fact_weather(), m.dim_station())
+
+
+def technology_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.technology_mix_monthly(Model(spark, tables_dir).enriched())
+
+
+def system_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return energy.system_daily_energy(m.fact_generation(), m.dim_technology())
