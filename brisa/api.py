@@ -10,10 +10,19 @@ back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from brisa.operators import bronze, energy, gold, quality, silver, weather
-from brisa.schemas import BALANCE
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from brisa.functions.text import iso_date, path_day
+from brisa.operators import bronze, energy, gold, lake, merge, quality, silver, weather
+from brisa.plans import gold as gold_plan
+from brisa.plans import incremental, refresh
+from brisa.schemas import BALANCE, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER, WEATHER_FIELDS
+from brisa.session import new_run_dir
+from brisa.sinks import raw as raw_sink
+from brisa.sinks.tables import Warehouse
 from brisa.sources.tables import InputTables
 
 
@@ -267,3 +276,262 @@ def technology_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def system_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Model(spark, tables_dir)
     return energy.system_daily_energy(m.fact_generation(), m.dim_technology())
+
+
+# ---------------------------------------------------------------- raw lake and downloads
+
+
+def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.validate_payloads(InputTables(spark, tables_dir).downloads())
+
+
+def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = InputTables(spark, tables_dir)
+    return lake.raw_inventory(inputs.lake_objects(), inputs.feeds())
+
+
+def _day_span(df: DataFrame, column: str) -> tuple[dt.date, dt.date]:
+    """First and last day of a column (one small aggregate row)."""
+    row = df.agg(F.min(column), F.max(column)).first()
+    if row[0] is None:
+        raise ValueError(f"no {column} values to take a range from")
+    return row[0], row[1]
+
+
+def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every download attempt labelled valid, not_json or wrong_shape."""
+    return _validated(spark, tables_dir).drop("downloaded_at", "payload")
+
+
+def raw_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _inventory(spark, tables_dir)
+
+
+def latest_raw_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.latest_raw_date(_inventory(spark, tables_dir), InputTables(spark, tables_dir).feeds())
+
+
+def next_run_date(spark: SparkSession, tables_dir: str) -> dt.date:
+    """The morning after the newest raw file: when the next daily run happens."""
+    return _day_span(_inventory(spark, tables_dir), "raw_date")[1] + dt.timedelta(days=1)
+
+
+def pending_ranges(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    inputs = InputTables(spark, tables_dir)
+    inventory = _inventory(spark, tables_dir)
+    today = today or next_run_date(spark, tables_dir)
+    return lake.pending_ranges(inputs.feeds(), lake.latest_raw_date(inventory, inputs.feeds()), today)
+
+
+def lookback_window(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    run_date = run_date or next_run_date(spark, tables_dir)
+    return lake.lookback_window(InputTables(spark, tables_dir).feeds(), run_date)
+
+
+def backfill_gaps(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None,
+                  feed: tuple[str, str] | None = None, overwrite: bool = False) -> DataFrame:
+    """Days still to land per feed scope; the range defaults to the span of
+    the lake."""
+    inventory = _inventory(spark, tables_dir)
+    if start is None or end is None:
+        start, end = _day_span(inventory, "raw_date")
+    return lake.backfill_gaps(inventory, InputTables(spark, tables_dir).feeds(), start, end, feed, overwrite)
+
+
+def feed_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.feed_gap_report(_inventory(spark, tables_dir))
+
+
+def stray_objects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = InputTables(spark, tables_dir)
+    return lake.stray_objects(inputs.lake_objects(), _inventory(spark, tables_dir), inputs.feeds())
+
+
+def download_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.download_reliability(_validated(spark, tables_dir))
+
+
+def raw_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.raw_manifest(lake.landing_selection(_validated(spark, tables_dir)))
+
+
+def download_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.download_weather_records(lake.landing_selection(_validated(spark, tables_dir)))
+
+
+def weather_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.weather_field_presence(_validated(spark, tables_dir))
+
+
+def land_downloads(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                   manifest_root: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Land the last valid payload per feed, scope and day as one JSON file
+    each under ``lake_root``, write the manifest table under
+    ``manifest_root`` (outside the feed folders; fresh folders by default),
+    and return the landed rows."""
+    run_dir = new_run_dir(spark, "land-downloads")
+    lake_root = lake_root or f"{run_dir}/raw"
+    manifest_root = manifest_root or f"{run_dir}/warehouse"
+    selection = lake.landing_selection(_validated(spark, tables_dir)).checkpoint()
+    raw_sink.write_documents(selection, lake_root, overwrite).where("written").count()
+    Warehouse(spark, manifest_root).overwrite(lake.raw_manifest(selection), "manifest")
+    return selection.select("source", "dataset", "scope", "requested_date", "path", "document", "download_id")
+
+
+def read_raw_window(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
+    """Weather records of the files whose path day is in [start, end] (the
+    whole span of the table by default), stamped with one load time."""
+    records = InputTables(spark, tables_dir).weather_records()
+    if start is None or end is None:
+        start, end = _day_span(records, "file_day")
+    lake.check_range(start, end)
+    window = records.where(F.col("file_day").between(F.lit(start), F.lit(end)))
+    return window.select(
+        "source_file", "fecha", "indicativo", "nombre", "provincia", "altitud", "tmed", "prec", "tmin", "tmax",
+        "velmedia", "racha", "sol", "dir", "hrMedia", "hrMax", "hrMin", F.current_timestamp().alias("loaded_at"))
+
+
+# ---------------------------------------------------------------- table jobs
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, f"{new_run_dir(spark, purpose)}/warehouse")
+
+
+def full_refresh_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild balance bronze, dimension and fact; returns the stored fact."""
+    inputs = InputTables(spark, tables_dir)
+    wh = _warehouse(spark, "full-refresh-balance")
+    return refresh.full_refresh_balance(wh, inputs.balance_docs(), inputs.feeds()).fact
+
+
+def full_refresh_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild weather bronze, dimension and fact; returns the stored fact."""
+    wh = _warehouse(spark, "full-refresh-weather")
+    return refresh.full_refresh_weather(wh, InputTables(spark, tables_dir).weather_records()).fact
+
+
+def _lag(spark: SparkSession, tables_dir: str, feed: tuple[str, str]) -> tuple[int, int]:
+    row = InputTables(spark, tables_dir).feeds().where(
+        (F.col("source") == feed[0]) & (F.col("dataset") == feed[1])).select("lag_days", "lookback_days").first()
+    return int(row[0]), int(row[1])
+
+
+def _last_window(spark: SparkSession, tables_dir: str, files: DataFrame, feed: tuple[str, str]):
+    """The lookback window of the run that follows the newest file."""
+    lag, lookback = _lag(spark, tables_dir, feed)
+    run_date = _day_span(files, "file_day")[1] + dt.timedelta(days=lag)
+    return incremental.default_window(run_date, lag, lookback)
+
+
+def incremental_balance(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
+    """Full refresh of the files before ``start``, then the incremental load
+    of [start, end] (by default the lookback window of the next run)."""
+    docs = InputTables(spark, tables_dir).balance_docs()
+    if start is None or end is None:
+        start, end = _last_window(spark, tables_dir, docs, BALANCE)
+    wh = _warehouse(spark, "incremental-balance")
+    refresh.full_refresh_balance(wh, docs.where(F.col("file_day") < F.lit(start)))
+    return incremental.incremental_balance(wh, docs, start, end).fact
+
+
+def incremental_weather(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
+    records = InputTables(spark, tables_dir).weather_records()
+    if start is None or end is None:
+        start, end = _last_window(spark, tables_dir, records, WEATHER)
+    wh = _warehouse(spark, "incremental-weather")
+    refresh.full_refresh_weather(wh, records.where(F.col("file_day") < F.lit(start)))
+    return incremental.incremental_weather(wh, records, start, end).fact
+
+
+def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh of silver, then the gold build; returns the stored mart."""
+    inputs = InputTables(spark, tables_dir)
+    wh = _warehouse(spark, "build-gold")
+    refresh.full_refresh_balance(wh, inputs.balance_docs(), inputs.feeds())
+    refresh.full_refresh_weather(wh, inputs.weather_records())
+    return gold_plan.build_gold(wh).mart
+
+
+def orphan_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart dates missing from the calendar, over the stored gold tables."""
+    inputs = InputTables(spark, tables_dir)
+    wh = _warehouse(spark, "orphan-dates")
+    refresh.full_refresh_balance(wh, inputs.balance_docs(), inputs.feeds())
+    refresh.full_refresh_weather(wh, inputs.weather_records())
+    gold_plan.build_gold(wh, fail_on_violation=False)
+    return gold_plan.orphan_dates(wh)
+
+
+# ---------------------------------------------------------------- keyed merges
+
+T0 = dt.datetime(2026, 1, 1, 6, 0, 0)
+T1 = dt.datetime(2026, 1, 2, 6, 0, 0)
+
+
+def _split_day(files: DataFrame) -> dt.date:
+    """The day that splits a table's files into an earlier and a later half."""
+    first, last = _day_span(files, "file_day")
+    return first + (last - first) / 2
+
+
+def upsert_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather fact of the earlier files, upserted with the fact of the
+    later files; ``loaded_at`` of matched rows is kept."""
+    records = InputTables(spark, tables_dir).weather_records()
+    split = _split_day(records)
+    wh = _warehouse(spark, "upsert-fact")
+    target = silver.fact_weather(records.where(F.col("file_day") < split)).withColumn("loaded_at", F.lit(T0))
+    source = silver.fact_weather(records.where(F.col("file_day") >= split)).withColumn("loaded_at", F.lit(T1))
+    wh.overwrite(target.select(*FACT_WEATHER_COLUMNS), "fact_weather", month_from=F.col("fecha"))
+    return wh.upsert(source.select(*FACT_WEATHER_COLUMNS), "fact_weather", ["fecha", "estacion_id"], ["loaded_at"],
+                     month_from=F.col("fecha"))
+
+
+def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station dimension of the earlier files, type-1 updated with the
+    dimension of the later files."""
+    records = InputTables(spark, tables_dir).weather_records()
+    split = _split_day(records)
+    wh = _warehouse(spark, "upsert-dimension")
+    wh.overwrite(silver.dim_station(records.where(F.col("file_day") < split)), "dim_station")
+    return wh.upsert(silver.dim_station(records.where(F.col("file_day") >= split)), "dim_station", ["estacion_id"])
+
+
+def merge_bronze_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather bronze of the earlier files, merged with the later files'
+    records (one per station-day, newest file first)."""
+    records = InputTables(spark, tables_dir).weather_records()
+    split = _split_day(records)
+    wh = _warehouse(spark, "merge-bronze-weather")
+    target = bronze.flatten_weather(records.where(F.col("file_day") < split), T0)
+    wh.overwrite(target, "bronze_weather", month_from=iso_date("fecha"))
+    later = records.where(F.col("file_day") >= split)
+    batch = merge.dedupe_batch(bronze.flatten_weather(later, T1).withColumn("file_day", path_day("source_file")),
+                               incremental.WEATHER_BRONZE_KEY,
+                               [F.col("file_day").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
+                               + [F.col(c).desc_nulls_last() for c in WEATHER_FIELDS]).drop("file_day")
+    merged = wh.upsert(batch, "bronze_weather", incremental.WEATHER_BRONZE_KEY, ["loaded_at"],
+                       month_from=iso_date("fecha"))
+    return merged.select("source_file", "fecha", "indicativo", "nombre", "provincia", "altitud", "tmed", "prec",
+                         "tmin", "tmax", "velmedia", "racha", "sol", "dir", "hrMedia", "hrMax", "hrMin", "loaded_at")
+
+
+def merge_bronze_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance bronze of the earlier files, merged with the later files'
+    rows on (source_file, technology_id, datetime)."""
+    docs = InputTables(spark, tables_dir).balance_docs()
+    split = _split_day(docs)
+    wh = _warehouse(spark, "merge-bronze-balance")
+    wh.overwrite(bronze.flatten_balance(docs.where(F.col("file_day") < split), T0), "bronze_balance",
+                 month_from=path_day("source_file"))
+    batch = merge.dedupe_batch(
+        bronze.flatten_balance(docs.where(F.col("file_day") >= split), T1), incremental.BALANCE_BRONZE_KEY,
+        [F.col(c).asc_nulls_last() for c in BRONZE_BALANCE_COLUMNS if c not in incremental.BALANCE_BRONZE_KEY])
+    merged = wh.upsert(batch, "bronze_balance", incremental.BALANCE_BRONZE_KEY, ["loaded_at"],
+                       month_from=path_day("source_file"))
+    return merged.select("source_file", "technology_id", "datetime", "group_id", "technology_title", "is_composite",
+                         "value", "percentage", "loaded_at")

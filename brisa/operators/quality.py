@@ -198,3 +198,25 @@ def unexpected_file_sizes(docs: DataFrame, bronze_balance: DataFrame, feeds: Dat
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Distinct child keys with no parent row."""
     return child.select(key).distinct().join(parent.select(key), key, "left_anti")
+
+
+def silver_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """The checks on silver keys alone (NULL keys, repeated dimension ids),
+    run before gold is built from them."""
+    parts = []
+    for table, col in REQUIRED:
+        if table == MART:
+            continue
+        parts.append(tables[table].agg(F.count_if(F.col(col).isNull()).alias("failures")).select(
+            F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"), F.lit(col).alias("column_name"),
+            "failures"))
+    for table, col in UNIQUE:
+        if table == MART:
+            continue
+        parts.append(tables[table].agg((F.count(col) - F.count_distinct(col)).alias("failures")).select(
+            F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"), F.lit(col).alias("column_name"),
+            "failures"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("failures") == 0)
