@@ -52,22 +52,36 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(table))
         return df if keep_partition or PARTITION not in df.columns else df.drop(PARTITION)
 
+    @staticmethod
+    def _by_month(df: DataFrame) -> DataFrame:
+        # Group each month's rows into few tasks before a partitioned write,
+        # so a month becomes a few files rather than one per task; adaptive
+        # execution splits a month that is too large and merges small ones.
+        return df.hint("rebalance", PARTITION)
+
     def _stage(self, df: DataFrame, table: str, partition: bool) -> DataFrame:
+        """Materialise ``df`` in a staging folder and read it back, cutting
+        its lineage to the table it was derived from."""
         staging = f"{self.root.rstrip('/')}/_staging/{TABLES.get(table, table)}/{uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
+        writer = (self._by_month(df) if partition else df).write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(staging)
         return self.spark.read.parquet(staging)
 
-    def overwrite(self, df: DataFrame, table: str, month_from: Column | None = None) -> DataFrame:
+    def overwrite(self, df: DataFrame, table: str, month_from: Column | None = None,
+                  reads_target: bool = False) -> DataFrame:
         """Replace a table's rows and schema; partitioned by month when
-        ``month_from`` gives the date a row's partition derives from."""
+        ``month_from`` gives the date a row's partition derives from. A
+        ``df`` computed from the table itself is staged first."""
         partition = month_from is not None
         if partition:
             df = df.withColumn(PARTITION, month_of(month_from))
-        staged = self._stage(df, table, partition)
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if reads_target:
+            df = self._stage(df, table, partition)
+        elif partition:
+            df = self._by_month(df)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(self.path(table))
@@ -82,7 +96,7 @@ class Warehouse:
         """
         if month_from is None:
             merged = upsert(self.read(table), source, keys, preserve)
-            return self.overwrite(merged, table)
+            return self.overwrite(merged, table, reads_target=True)
         source = source.withColumn(PARTITION, month_of(month_from))
         months = [r[0] for r in source.select(PARTITION).distinct().collect()]
         current = self.read(table, keep_partition=True)
