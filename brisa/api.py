@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from brisa.functions.text import iso_date, path_day
 from brisa.operators import bronze, energy, gold, lake, merge, quality, silver, weather
 from brisa.plans import gold as gold_plan
-from brisa.plans import incremental, refresh
+from brisa.plans import daily, incremental, refresh
 from brisa.schemas import BALANCE, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER, WEATHER_FIELDS
 from brisa.session import new_run_dir
 from brisa.sinks import raw as raw_sink
@@ -535,3 +535,78 @@ def merge_bronze_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
                        month_from=path_day("source_file"))
     return merged.select("source_file", "technology_id", "datetime", "group_id", "technology_title", "is_composite",
                          "value", "percentage", "loaded_at")
+
+
+# ---------------------------------------------------------------- scheduled and catch-up runs
+
+
+def _download_span(validated: DataFrame) -> tuple[dt.date, dt.date]:
+    days = validated.where("date_ok").select(F.to_date("requested_date").alias("day"))
+    return _day_span(days, "day")
+
+
+def backfill_raw(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None,
+                 feed: tuple[str, str] | None = None, overwrite: bool = False) -> DataFrame:
+    """Land the missing days of every active feed (or ``feed``) over [start,
+    end] from the download log (the log's span by default) into a fresh lake
+    folder; returns the loaded, skipped and failed counts per feed. Failed
+    days are reported in ``failed_any`` rather than raised here."""
+    inputs = InputTables(spark, tables_dir)
+    validated = lake.validate_payloads(inputs.downloads())
+    if start is None or end is None:
+        start, end = _download_span(validated)
+    run_dir = new_run_dir(spark, "backfill")
+    wh = Warehouse(spark, f"{run_dir}/warehouse")
+    result = daily.backfill_raw(wh, f"{run_dir}/raw", inputs.feeds(), _inventory(spark, tables_dir), validated,
+                                start, end, feed, overwrite, raise_on_failure=False)
+    return result.summary
+
+
+def daily_incremental_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The scheduled run for ``run_date`` (the morning after the newest raw
+    file by default), over silver prepared by a full refresh of the files
+    before the run's windows. Returns one summary row per feed."""
+    inputs = InputTables(spark, tables_dir)
+    run_date = run_date or next_run_date(spark, tables_dir)
+    run_dir = new_run_dir(spark, "daily-run")
+    wh = Warehouse(spark, f"{run_dir}/warehouse")
+    docs, records = inputs.balance_docs(), inputs.weather_records()
+    windows = {(r["source"], r["dataset"]): r["window_start"]
+               for r in lake.lookback_window(inputs.feeds(), run_date).collect()}
+    refresh.full_refresh_balance(wh, docs.where(F.col("file_day") < F.lit(windows[BALANCE])))
+    refresh.full_refresh_weather(wh, records.where(F.col("file_day") < F.lit(windows[WEATHER])))
+    return daily.daily_incremental_run(wh, f"{run_dir}/raw", inputs.feeds(), _inventory(spark, tables_dir),
+                                       lake.validate_payloads(inputs.downloads()), docs, records, run_date)
+
+
+def catch_up_incremental(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Silver built from empty by consecutive incremental windows up to
+    ``today`` (the morning after the newest raw file by default); returns
+    the generation fact."""
+    inputs = InputTables(spark, tables_dir)
+    today = today or next_run_date(spark, tables_dir)
+    wh = _warehouse(spark, "catch-up")
+    return daily.catch_up_incremental(wh, inputs.feeds(), inputs.balance_docs(), inputs.weather_records(), today)
+
+
+def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An incremental run stopped after its bronze writes and resumed,
+    compared table by table with an uninterrupted run of the same window."""
+    inputs = InputTables(spark, tables_dir)
+    docs = inputs.balance_docs()
+    start, end = _last_window(spark, tables_dir, docs, BALANCE)
+    return daily.restart_after_stop(_warehouse(spark, "restart-stopped"), _warehouse(spark, "restart-straight"),
+                                    docs, inputs.weather_records(), start, end, T0)
+
+
+def incremental_matches_full_refresh(spark: SparkSession, tables_dir: str, first_run: dt.date | None = None,
+                                     last_run: dt.date | None = None) -> DataFrame:
+    """Differences between silver built by a week of daily incremental runs
+    (ending at the morning after the newest file by default) and silver from
+    one full refresh of the same files."""
+    inputs = InputTables(spark, tables_dir)
+    last_run = last_run or next_run_date(spark, tables_dir)
+    first_run = first_run or last_run - dt.timedelta(days=6)
+    return daily.incremental_matches_full_refresh(
+        _warehouse(spark, "matches-a"), _warehouse(spark, "matches-b"), inputs.feeds(), inputs.balance_docs(),
+        inputs.weather_records(), first_run, last_run)

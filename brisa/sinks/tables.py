@@ -87,6 +87,10 @@ class Warehouse:
         writer.parquet(self.path(table))
         return self.read(table)
 
+    def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to an unpartitioned table (small bookkeeping tables)."""
+        df.write.mode("append").parquet(self.path(table))
+
     def upsert(self, source: DataFrame, table: str, keys: list[str], preserve: list[str] | tuple[str, ...] = (),
                month_from: Column | None = None) -> DataFrame:
         """Merge ``source`` into a table (see ``operators.merge.upsert``).
