@@ -102,7 +102,9 @@ def catch_up_incremental(wh: Warehouse, feeds: DataFrame, docs: DataFrame, recor
     done = wh.read("catch_up_progress")
     finished = set()
     if done is not None:
-        finished = {(r["source"], r["dataset"], r["window_start"]) for r in done.collect()}
+        # One small row per finished window.
+        finished = {(r["source"], r["dataset"], r["window_start"])
+                    for r in done.select("source", "dataset", "window_start").collect()}
     jobs = {BALANCE: (incremental.incremental_balance, docs), WEATHER: (incremental.incremental_weather, records)}
 
     def run_feed(feed: tuple[str, str]) -> None:
@@ -117,7 +119,10 @@ def catch_up_incremental(wh: Warehouse, feeds: DataFrame, docs: DataFrame, recor
             job(wh, data, start, end, loaded_at)
             progress = wh.spark.createDataFrame(
                 [(feed[0], feed[1], start, end)], "source string, dataset string, window_start date, window_end date")
-            wh.append(progress, "catch_up_progress")
+            # One folder per finished window: the feeds record their progress
+            # concurrently, and a repeated window rewrites its own record.
+            progress.write.mode("overwrite").parquet(
+                f"{wh.path('catch_up_progress')}/window={feed[0]}~{feed[1]}~{start.isoformat()}")
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(run_feed, [f for f in jobs if f in settings]))

@@ -37,10 +37,14 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{TABLES.get(table, table)}"
 
     def _fs_exists(self, path: str) -> bool:
+        """True when the folder holds data: files or partition folders whose
+        names do not start with '_' or '.' (Spark's markers and staging)."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+        if not fs.exists(hpath):
+            return False
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
     def exists(self, table: str) -> bool:
         return self._fs_exists(self.path(table))
