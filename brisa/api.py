@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.text import iso_date, path_day
-from brisa.operators import bronze, energy, gold, lake, merge, quality, silver, weather
+from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality, silver, weather
 from brisa.plans import gold as gold_plan
 from brisa.plans import daily, incremental, refresh
 from brisa.schemas import BALANCE, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER, WEATHER_FIELDS
@@ -610,3 +610,17 @@ def incremental_matches_full_refresh(spark: SparkSession, tables_dir: str, first
     return daily.incremental_matches_full_refresh(
         _warehouse(spark, "matches-a"), _warehouse(spark, "matches-b"), inputs.feeds(), inputs.balance_docs(),
         inputs.weather_records(), first_run, last_run)
+
+
+# ---------------------------------------------------------------- models and anomalies
+
+
+def renewable_share_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily renewable share predicted from weather and calendar; the last
+    fifth of the mart's days is held out."""
+    return forecast.renewable_share_forecast(Model(spark, tables_dir).mart())
+
+
+def station_reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Model(spark, tables_dir)
+    return weather.station_reading_anomalies(m.fact_weather(), m.dim_station())

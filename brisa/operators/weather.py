@@ -149,3 +149,64 @@ def approx_temperature_quantiles(fact: DataFrame, dim_station: DataFrame, accura
     return rows.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "provincia").agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "anio", "mes", "provincia", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# Thresholds of the reading checks: how many standard deviations from a
+# station's own mean, or how far from its province's median that day, make
+# a reading suspicious.
+STATION_Z = 4.0
+PROVINCE_MIN_GAP_C = 8.0
+PROVINCE_MAD_FACTOR = 5.0
+
+
+def station_reading_anomalies(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """Station-days whose readings are implausible.
+
+    Three kinds of check, each a distributed aggregate joined back to the
+    rows: physically impossible values ('impossible'); a mean temperature
+    far from the station's own history ('station_history', z-score over
+    all its days); and a mean temperature far from the province's median
+    that day ('province_neighbours', robust to the province's own spread
+    through the median absolute deviation). Returns one row per flagged
+    (fecha, estacion_id, check) with the value and its reference.
+    """
+    rows = with_province(fact, dim_station)
+    t = F.col("temperatura_media_c")
+
+    impossible = rows.select(
+        "fecha", "estacion_id", "provincia",
+        F.when(F.col("temperatura_minima_c") > F.col("temperatura_maxima_c"), F.lit("tmin_above_tmax"))
+        .when(F.col("humedad_media_pct") > 100, F.lit("humidity_above_100"))
+        .when(F.col("humedad_media_pct") < 0, F.lit("humidity_below_0"))
+        .when(F.col("precipitacion_mm") < 0, F.lit("negative_precipitation"))
+        .when(F.col("velocidad_media_viento") < 0, F.lit("negative_wind"))
+        .when(F.col("horas_sol") > 24, F.lit("sunshine_above_24h")).alias("detail"),
+        F.coalesce(F.col("temperatura_minima_c"), F.col("humedad_media_pct").cast("double"),
+                   F.col("precipitacion_mm"), F.col("velocidad_media_viento"), F.col("horas_sol")).alias("value"),
+    ).where(F.col("detail").isNotNull()).select(
+        "fecha", "estacion_id", "provincia", F.lit("impossible").alias("check"), "detail", "value",
+        F.lit(None).cast("double").alias("reference"), F.lit(None).cast("double").alias("score"))
+
+    history = rows.where(t.isNotNull()).groupBy("estacion_id").agg(
+        F.avg(t).alias("_mean"), F.stddev_samp(t).alias("_std"), F.count(F.lit(1)).alias("_n"))
+    z = (t - F.col("_mean")) / F.col("_std")
+    own = rows.where(t.isNotNull()).join(history, "estacion_id").where(
+        (F.col("_n") >= 30) & (F.col("_std") > 0) & (F.abs(z) > STATION_Z)).select(
+        "fecha", "estacion_id", "provincia", F.lit("station_history").alias("check"),
+        F.lit("temperatura_media_c").alias("detail"), t.alias("value"), F.col("_mean").alias("reference"),
+        z.alias("score"))
+
+    day = rows.where(t.isNotNull() & F.col("provincia").isNotNull())
+    medians = day.groupBy("fecha", "provincia").agg(
+        F.percentile_approx(t, 0.5, 10000).alias("_median"), F.count(F.lit(1)).alias("_stations"))
+    spread = day.join(medians, ["fecha", "provincia"]).groupBy("fecha", "provincia").agg(
+        F.percentile_approx(F.abs(t - F.col("_median")), 0.5, 10000).alias("_mad"))
+    gap = F.abs(t - F.col("_median"))
+    limit = F.greatest(F.lit(PROVINCE_MIN_GAP_C), F.col("_mad") * PROVINCE_MAD_FACTOR)
+    neighbours = day.join(medians, ["fecha", "provincia"]).join(spread, ["fecha", "provincia"]).where(
+        (F.col("_stations") >= 3) & (gap > limit)).select(
+        "fecha", "estacion_id", "provincia", F.lit("province_neighbours").alias("check"),
+        F.lit("temperatura_media_c").alias("detail"), t.alias("value"), F.col("_median").alias("reference"),
+        (gap / limit).alias("score"))
+
+    return impossible.unionByName(own).unionByName(neighbours)

@@ -28,6 +28,15 @@ def month_of(day: Column) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
+def months_between(start, end) -> list[str]:
+    """Partition values of the months an inclusive date range covers."""
+    out, year, month = [], start.year, start.month
+    while (year, month) <= (end.year, end.month):
+        out.append(f"{year:04d}-{month:02d}")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return out
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -96,17 +105,19 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(table))
 
     def upsert(self, source: DataFrame, table: str, keys: list[str], preserve: list[str] | tuple[str, ...] = (),
-               month_from: Column | None = None) -> DataFrame:
+               month_from: Column | None = None, months: list[str] | None = None) -> DataFrame:
         """Merge ``source`` into a table (see ``operators.merge.upsert``).
 
         For a partitioned table only the months the source touches are read
-        and rewritten; the source's months are a few values per batch.
+        and rewritten: ``months`` when the caller knows them (a superset is
+        fine), else the source's months, a few values per batch.
         """
         if month_from is None:
             merged = upsert(self.read(table), source, keys, preserve)
             return self.overwrite(merged, table, reads_target=True)
         source = source.withColumn(PARTITION, month_of(month_from))
-        months = [r[0] for r in source.select(PARTITION).distinct().collect()]
+        if months is None:
+            months = [r[0] for r in source.select(PARTITION).distinct().collect()]
         current = self.read(table, keep_partition=True)
         if current is not None:
             current = current.where(F.col(PARTITION).isin(months))
