@@ -4,9 +4,9 @@ WITH v AS (
 ), k AS (
   SELECT fecha_day, indicativo, count(*) AS versions,
     arg_min({'tmed': tmed, 'tmin': tmin, 'tmax': tmax, 'prec': prec, 'velmedia': velmedia, 'racha': racha, 'sol': sol, 'hrMedia': hrMedia, 'hrMin': hrMin, 'hrMax': hrMax},
-            {'d': file_day, 's': source_file, 'a': tmed, 'b': tmin, 'c': tmax, 'e': prec, 'f': velmedia, 'g': racha, 'h': sol, 'i': hrMedia, 'j': hrMin, 'k': hrMax}) AS first,
+            {'d': {'n': file_day IS NOT NULL, 'v': file_day}, 's': {'n': source_file IS NOT NULL, 'v': source_file}, 'a': {'n': tmed IS NOT NULL, 'v': tmed}, 'b': {'n': tmin IS NOT NULL, 'v': tmin}, 'c': {'n': tmax IS NOT NULL, 'v': tmax}, 'e': {'n': prec IS NOT NULL, 'v': prec}, 'f': {'n': velmedia IS NOT NULL, 'v': velmedia}, 'g': {'n': racha IS NOT NULL, 'v': racha}, 'h': {'n': sol IS NOT NULL, 'v': sol}, 'i': {'n': hrMedia IS NOT NULL, 'v': hrMedia}, 'j': {'n': hrMin IS NOT NULL, 'v': hrMin}, 'k': {'n': hrMax IS NOT NULL, 'v': hrMax}}) AS first,
     arg_max({'tmed': tmed, 'tmin': tmin, 'tmax': tmax, 'prec': prec, 'velmedia': velmedia, 'racha': racha, 'sol': sol, 'hrMedia': hrMedia, 'hrMin': hrMin, 'hrMax': hrMax},
-            {'d': file_day, 's': source_file, 'a': tmed, 'b': tmin, 'c': tmax, 'e': prec, 'f': velmedia, 'g': racha, 'h': sol, 'i': hrMedia, 'j': hrMin, 'k': hrMax}) AS last
+            {'d': {'n': file_day IS NOT NULL, 'v': file_day}, 's': {'n': source_file IS NOT NULL, 'v': source_file}, 'a': {'n': tmed IS NOT NULL, 'v': tmed}, 'b': {'n': tmin IS NOT NULL, 'v': tmin}, 'c': {'n': tmax IS NOT NULL, 'v': tmax}, 'e': {'n': prec IS NOT NULL, 'v': prec}, 'f': {'n': velmedia IS NOT NULL, 'v': velmedia}, 'g': {'n': racha IS NOT NULL, 'v': racha}, 'h': {'n': sol IS NOT NULL, 'v': sol}, 'i': {'n': hrMedia IS NOT NULL, 'v': hrMedia}, 'j': {'n': hrMin IS NOT NULL, 'v': hrMin}, 'k': {'n': hrMax IS NOT NULL, 'v': hrMax}}) AS last
   FROM v GROUP BY 1, 2 HAVING count(*) > 1
 )
 SELECT fecha_day AS fecha, indicativo, field, first_value, last_value, versions FROM (
