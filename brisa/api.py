@@ -624,3 +624,19 @@ def renewable_share_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Model(spark, tables_dir)
     return weather.station_reading_anomalies(m.fact_weather(), m.dim_station())
+
+
+def renewable_share_by_wind_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewable share and wind output per national wind-speed decile."""
+    return gold.renewable_share_by_wind_band(Model(spark, tables_dir).mart())
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """How far each feed's raw files and silver fact lag behind what the next
+    run expects."""
+    m = Model(spark, tables_dir)
+    run_date = run_date or next_run_date(spark, tables_dir)
+    fact_days = m.fact_generation().select(F.lit(BALANCE[0]).alias("source"), F.lit(BALANCE[1]).alias("dataset"),
+                                           "fecha").unionByName(
+        m.fact_weather().select(F.lit(WEATHER[0]).alias("source"), F.lit(WEATHER[1]).alias("dataset"), "fecha"))
+    return lake.feed_freshness(_inventory(spark, tables_dir), m.inputs.feeds(), fact_days, run_date)

@@ -17,9 +17,11 @@ def load_time(loaded_at: dt.datetime | None) -> Column:
     return F.lit(loaded_at).cast("timestamp")
 
 
-def balance_entries(docs: DataFrame) -> DataFrame:
+def balance_entries(docs: DataFrame, with_measurements: bool = False) -> DataFrame:
     """One row per technology entry of each balance file (groups and entries
-    unnested), with the enclosing group and the file's lineage."""
+    unnested), with the enclosing group and the file's lineage. The
+    measurement arrays are carried only on request, so a reader of entries
+    alone does not scan them."""
     groups = docs.select("source_file", "data", F.explode("included").alias("g"))
     return groups.select(
         "source_file",
@@ -41,7 +43,7 @@ def balance_entries(docs: DataFrame) -> DataFrame:
         F.col("e.attributes.composite").alias("is_composite"),
         F.col("e.attributes.total").alias("total"),
         F.col("e.attributes").getField("total-percentage").alias("total_percentage"),
-        F.col("e.attributes.values").alias("measurements"),
+        *([F.col("e.attributes.values").alias("measurements")] if with_measurements else []),
     )
 
 
@@ -52,7 +54,7 @@ def flatten_balance(docs: DataFrame, loaded_at: dt.datetime | None = None) -> Da
     entries are kept. ``docs`` needs ``source_file``, ``data`` and
     ``included`` as the balance JSON reader yields them.
     """
-    rows = balance_entries(docs).select("*", F.explode("measurements").alias("m"))
+    rows = balance_entries(docs, with_measurements=True).select("*", F.explode("measurements").alias("m"))
     return rows.select(
         "source_file",
         F.col("data.type").alias("dataset_type"),

@@ -46,6 +46,12 @@ def share(renewable: Column, pure: Column) -> Column:
     return F.when(pure != F.lit(0.0), renewable / pure)
 
 
+def renewable_share(energy: DataFrame) -> DataFrame:
+    """Adds ``porcentaje_renovable`` to daily energy sums."""
+    return energy.withColumn("porcentaje_renovable",
+                             share(F.col("generacion_renovable_mwh"), F.col("generacion_pura_mwh")))
+
+
 def energy_sums() -> list[Column]:
     group = F.col("grupo_energia_id")
     name = F.col("tecnologia_nombre")
@@ -63,10 +69,7 @@ def energy_sums() -> list[Column]:
 def daily_energy(enriched: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per day (and optional extra keys) the seven energy sums and the share."""
     keys = ["fecha", *(by or [])]
-    sums = enriched.groupBy(*keys).agg(*energy_sums())
-    return sums.withColumn(
-        "porcentaje_renovable", share(F.col("generacion_renovable_mwh"), F.col("generacion_pura_mwh"))
-    ).select(*keys, *ENERGY_COLUMNS)
+    return renewable_share(enriched.groupBy(*keys).agg(*energy_sums())).select(*keys, *ENERGY_COLUMNS)
 
 
 def daily_weather(fact: DataFrame) -> DataFrame:
@@ -209,3 +212,22 @@ __all__ = [
     "monthly_correlations", "share_range", "mart_preview", "renewable_share_extremes",
     "rolling_mart_averages", "wind_output_regression", "ENERGY_COLUMNS",
 ]
+
+
+def renewable_share_by_wind_band(mart: DataFrame, bands: int = 10) -> DataFrame:
+    """Mart days grouped by national wind-speed band (deciles by default):
+    days, mean wind speed, mean wind output and mean renewable share per
+    band. Band edges come from one approximate-quantile aggregate; each day
+    finds its band by counting the edges below it, so no window orders all
+    days in one task."""
+    wind = F.col("velocidad_media_viento")
+    edges = mart.agg(F.percentile_approx(wind, [i / bands for i in range(1, bands)], 10000).alias("edges"))
+    banded = (mart.where(wind.isNotNull()).withColumn("_k", F.lit(1))
+              .join(edges.withColumn("_k", F.lit(1)), "_k")
+              .withColumn("band", (F.size(F.filter("edges", lambda e: e < wind)) + 1).cast("int")))
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min(wind).alias("min_wind"), F.max(wind).alias("max_wind"), F.avg(wind).alias("mean_wind"),
+        F.avg("generacion_eolica_mwh").alias("mean_wind_mwh"),
+        F.avg("porcentaje_renovable").alias("mean_share"),
+    )

@@ -256,3 +256,18 @@ def backfill_gaps(inventory: DataFrame, feeds: DataFrame, start: dt.date, end: d
     present = inventory.select("source", "dataset", "scope", F.col("raw_date").alias("day"))
     cond = [days[c].eqNullSafe(present[c]) for c in ("source", "dataset", "scope", "day")]
     return days.join(present, cond, "left_anti")
+
+
+def feed_freshness(inventory: DataFrame, feeds: DataFrame, fact_days: DataFrame, run_date: dt.date) -> DataFrame:
+    """Per active feed: the newest raw file day, the newest day in its
+    silver fact, the day the next run expects to have (run date minus lag)
+    and how many days each falls behind it. ``fact_days`` has (source,
+    dataset, fecha)."""
+    raw = inventory.groupBy("source", "dataset").agg(F.max("raw_date").alias("latest_raw_date"))
+    silver_days = fact_days.groupBy("source", "dataset").agg(F.max("fecha").alias("latest_fact_date"))
+    expected = F.date_sub(F.lit(run_date), F.col("lag_days"))
+    return (feeds.where("active").join(raw, ["source", "dataset"], "left")
+            .join(silver_days, ["source", "dataset"], "left")
+            .select("source", "dataset", "latest_raw_date", "latest_fact_date", expected.alias("expected_date"),
+                    F.datediff(expected, F.col("latest_raw_date")).alias("raw_days_behind"),
+                    F.datediff(expected, F.col("latest_fact_date")).alias("fact_days_behind")))

@@ -220,3 +220,83 @@ def silver_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+# ---------------------------------------------------------------- generic listings and checks
+
+
+def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` (files, dates, catalogues)."""
+    return df.select(*columns).distinct()
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """Rows of a table, as a one-row DataFrame."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def group_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key (file, composite flag, day, energy group...)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def group_size_histogram(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Count of counts: how many groups have n rows."""
+    return group_counts(df, keys).groupBy(F.col("count").alias("size")).agg(F.count(F.lit(1)).alias("groups"))
+
+
+def value_range(df: DataFrame, column: str) -> DataFrame:
+    """Smallest and largest value of a measure."""
+    return df.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"))
+
+
+def null_ratios(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Total rows and the NULL fraction of each column, one row, one pass."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.try_divide(F.count_if(F.col(c).isNull()).cast("double"), F.count(F.lit(1))).alias(f"{c}_null_ratio")
+        for c in columns])
+
+
+def null_profile_by_period(df: DataFrame, date_column: str, period: str, columns: list[str]) -> DataFrame:
+    """Rows and NULL counts per day, month or year of a date column."""
+    d = F.col(date_column)
+    keys = {"day": [d.alias("day")],
+            "month": [F.year(d).alias("year"), F.month(d).alias("month")],
+            "year": [F.year(d).alias("year")]}[period]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                 *[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in columns])
+
+
+def unexpected_group_sizes(df: DataFrame, key: str, expected: int) -> DataFrame:
+    """Groups whose row count is not the expected one."""
+    return group_counts(df, [key]).where(F.col("count") != expected)
+
+
+def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Repeated keys (NULL keys ignored), with their count."""
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return group_counts(present, keys).where(F.col("count") > 1)
+
+
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows with a NULL in a required column."""
+    return df.where(F.col(column).isNull())
+
+
+def out_of_range_rows(df: DataFrame, column: str, low: float, high: float, keys: list[str]) -> DataFrame:
+    """Rows whose value is NULL or outside [low, high]."""
+    v = F.col(column)
+    return df.where(v.isNull() | (v < low) | (v > high)).select(*keys, column)
+
+
+def ordered_report(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """A listing of ``columns`` in ascending order of ``keys``."""
+    return df.select(*columns).orderBy(*keys)
+
+
+def ordered_preview(df: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows in ascending order of ``keys`` (a top-k, so
+    each task keeps only its own first ``n`` before they are merged)."""
+    return df.orderBy(*keys).limit(n)

@@ -181,3 +181,41 @@ def quarantine_weather(records: DataFrame) -> DataFrame:
               .when(day.isNull(), F.lit("bad_date"))
               .when(day > F.col("file_day"), F.lit("outside_span")))
     return recs.select("source_file", "fecha", "indicativo", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------- generic steps
+
+
+def filter_date_range(df: DataFrame, date_text: str, start, end, leading: bool = False) -> DataFrame:
+    """Rows whose own date (not their file's) lies in [start, end]."""
+    day = leading_date(date_text) if leading else iso_date(date_text)
+    return df.where(day.between(F.lit(start), F.lit(end)))
+
+
+def normalize_measures(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Decimal-comma text columns turned into doubles in place."""
+    return df.withColumns({c: decimal_comma(c) for c in columns})
+
+
+def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
+    """One row per key: the first by ``order``, or any when none is given."""
+    return df.dropDuplicates(keys) if order is None else latest_per_key(df, keys, order)
+
+
+# Column lists the staging views pin each silver table to.
+STAGING_COLUMNS = {
+    "dim_tecnologia_energia": ["tecnologia_id", "tecnologia_nombre", "grupo_energia_id", "grupo_energia_nombre",
+                               "es_renovable", "es_almacenamiento"],
+    "fct_generacion_energia_diaria": ["fecha", "tecnologia_id", "generacion_mwh", "porcentaje_grupo", "source_file",
+                                      "loaded_at"],
+    "dim_estacion_meteorologica": ["estacion_id", "estacion_nombre", "provincia", "altitud_metros"],
+    "fct_climatologia_diaria": ["fecha", "estacion_id", "temperatura_media_c", "temperatura_minima_c",
+                                "temperatura_maxima_c", "precipitacion_mm", "velocidad_media_viento",
+                                "racha_maxima_viento", "direccion_viento", "humedad_media_pct", "humedad_minima_pct",
+                                "humedad_maxima_pct", "horas_sol", "source_file", "loaded_at"],
+}
+
+
+def staging_projection(df: DataFrame, table: str) -> DataFrame:
+    """Pin a silver table to its staging column list; no renames or casts."""
+    return df.select(*STAGING_COLUMNS[table])

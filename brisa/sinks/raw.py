@@ -46,3 +46,14 @@ def write_documents(docs: DataFrame, lake_root: str, overwrite: bool = False) ->
             yield pd.DataFrame({"path": pdf["path"], "written": written})
 
     return docs.select("path", "document").mapInPandas(write, "path string, written boolean")
+
+
+def land_raw(selection: DataFrame, lake_root: str, inventory: DataFrame | None = None,
+             overwrite: bool = False) -> DataFrame:
+    """Land a selection of documents (see ``operators.lake.landing_selection``)
+    in the day-partitioned layout. Days already in ``inventory`` are skipped
+    unless ``overwrite``; the anti-join runs before any file is touched."""
+    if inventory is not None and not overwrite:
+        present = inventory.select("source", "dataset", "scope", inventory["raw_date"].alias("requested_date"))
+        selection = selection.join(present, ["source", "dataset", "scope", "requested_date"], "left_anti")
+    return write_documents(selection, lake_root, overwrite)

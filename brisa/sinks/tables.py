@@ -126,3 +126,13 @@ class Warehouse:
         (staged.write.mode("overwrite" if self.exists(table) else "errorifexists")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(table)))
         return self.read(table)
+
+
+def publish_model(wh: Warehouse, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Publish a model the way its layer is served: staging and
+    intermediate models as session views (lazy, recomputed on read), gold
+    models as stored tables."""
+    if layer in ("staging", "intermediate"):
+        df.createOrReplaceTempView(f"{layer}_{name}")
+        return df
+    return wh.overwrite(df, f"{layer}/{name}")

@@ -51,3 +51,33 @@ def read_weather_records(spark: SparkSession, lake_root: str, start: dt.date | N
 
     docs = read_raw(spark, lake_root, WEATHER, start, end)
     return docs.select("source_file", "file_day", F.explode("data").alias("r")).select("source_file", "r.*", "file_day")
+
+
+def with_lineage(df: DataFrame, loaded_at=None) -> DataFrame:
+    """Stamp rows read from files with their file and one load time."""
+    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn("loaded_at", stamp)
+
+
+def read_raw_day(spark: SparkSession, lake_root: str, feed: tuple[str, str], day: dt.date,
+                 schema: StructType | None = None) -> DataFrame:
+    """One day's documents of a feed."""
+    return read_raw(spark, lake_root, feed, day, day, schema)
+
+
+def read_raw_month(spark: SparkSession, lake_root: str, feed: tuple[str, str], year: int, month: int,
+                   schema: StructType | None = None) -> DataFrame:
+    """All days of one month; the month filter prunes the day folders."""
+    df = read_raw(spark, lake_root, feed, schema=schema)
+    return df.where((F.col("year") == year) & (F.col("month") == month))
+
+
+def read_raw_history(spark: SparkSession, lake_root: str, feed: tuple[str, str], schema: StructType | None = None,
+                     sample_day: dt.date | None = None) -> DataFrame:
+    """Every day of a feed under one schema: the declared one, or, given
+    ``sample_day``, the schema inferred from that day's file."""
+    if schema is None and sample_day is not None:
+        y, m, d = sample_day.year, sample_day.month, sample_day.day
+        sample = (f"{lake_root.rstrip('/')}/{feed[0]}/{feed[1]}/year={y:04d}/month={m:02d}/day={d:02d}")
+        schema = spark.read.option("multiLine", True).option("pathGlobFilter", "data*.json").json(sample).schema
+    return read_raw(spark, lake_root, feed, schema=schema)

@@ -22,7 +22,14 @@ class InputTables:
     root: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        """A table, spread over at least as many tasks as the session has
+        cores: a table held in one large file would otherwise be parsed by a
+        single task. Tables already split that finely are left as they are."""
+        df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     def feeds(self) -> DataFrame:
         return self.table("feeds")
