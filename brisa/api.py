@@ -640,3 +640,53 @@ def feed_freshness(spark: SparkSession, tables_dir: str, run_date: dt.date | Non
                                            "fecha").unionByName(
         m.fact_weather().select(F.lit(WEATHER[0]).alias("source"), F.lit(WEATHER[1]).alias("dataset"), "fecha"))
     return lake.feed_freshness(_inventory(spark, tables_dir), m.inputs.feeds(), fact_days, run_date)
+
+
+# ---------------------------------------------------------------- generic operators over whole tables
+
+
+def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar day from the lake's first to its last raw file."""
+    first, last = _day_span(_inventory(spark, tables_dir), "raw_date")
+    return lake.date_spine(spark, first, last)
+
+
+def leaf_technologies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze balance rows of leaf technologies (subtotals and unknown flags left out)."""
+    return silver.leaf_technologies(Model(spark, tables_dir).bronze_balance()).drop("loaded_at")
+
+
+def dedupe_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One weather record per (fecha, indicativo), the newest file's."""
+    records = InputTables(spark, tables_dir).weather_records()
+    order = [F.col("file_day").desc_nulls_last(), F.col("source_file").desc_nulls_last()] + [
+        F.col(c).desc_nulls_last() for c in WEATHER_FIELDS if c not in ("fecha", "indicativo")]
+    return silver.dedupe_by_key(records, ["fecha", "indicativo"], order).drop("file_day")
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each silver and gold table."""
+    out = None
+    for name, df in _silver_gold(spark, tables_dir).items():
+        part = quality.row_count(df).select(F.lit(name).alias("table_name"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole mart's energy and weather extract in date order."""
+    cols = ["fecha", "generacion_eolica_mwh", "velocidad_media_viento", "generacion_solar_fotovoltaica_mwh",
+            "horas_sol_media", "generacion_pura_mwh", "temperatura_media_espana_c"]
+    return quality.ordered_report(Model(spark, tables_dir).mart(), cols, ["fecha"])
+
+
+def read_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the valid downloads in a fresh raw lake and reads every landed
+    weather file back under the declared schema, one row per record."""
+    from brisa.sources import raw as raw_source
+
+    run_dir = new_run_dir(spark, "raw-history")
+    land_downloads(spark, tables_dir, f"{run_dir}/raw", f"{run_dir}/warehouse")
+    docs = raw_source.read_raw_history(spark, f"{run_dir}/raw", WEATHER)
+    return docs.select(F.regexp_extract("source_file", r"(aemet/.*)$", 1).alias("path"),
+                       F.explode("data").alias("r")).select("path", "r.*")

@@ -163,7 +163,9 @@ def stray_objects(objects: DataFrame, inventory: DataFrame, feeds: DataFrame) ->
                                F.regexp_replace(path, r"\.metadata\.json$", ".json"))
                         .when(path.endswith("/metadata.json"), F.regexp_replace(path, r"/metadata\.json$", "/data.json")))
     candidates = objects.join(inventory.select("path"), "path", "left_anti")
-    with_data = candidates.withColumn("_data_path", data_of_manifest).join(kept, "_data_path", "left")
+    # Objects that are not manifests join on their own path, which matches
+    # no kept data file: a NULL key would send all of them to one reducer.
+    with_data = candidates.withColumn("_data_path", F.coalesce(data_of_manifest, path)).join(kept, "_data_path", "left")
     strays = with_data.where(F.col("_kept").isNull())
     active = feeds.where("active").select(F.col("source").alias("_s"), F.col("dataset").alias("_d"),
                                           F.lit(True).alias("_active"))
