@@ -168,7 +168,7 @@ def station_reading_anomalies(fact: DataFrame, dim_station: DataFrame) -> DataFr
     all its days); and a mean temperature far from the province's median
     that day ('province_neighbours', robust to the province's own spread
     through the median absolute deviation). Returns one row per flagged
-    (fecha, estacion_id, check) with the value and its reference.
+    (fecha, estacion_id, check) with the value and the value expected.
     """
     rows = with_province(fact, dim_station)
     t = F.col("temperatura_media_c")
@@ -185,7 +185,7 @@ def station_reading_anomalies(fact: DataFrame, dim_station: DataFrame) -> DataFr
                    F.col("precipitacion_mm"), F.col("velocidad_media_viento"), F.col("horas_sol")).alias("value"),
     ).where(F.col("detail").isNotNull()).select(
         "fecha", "estacion_id", "provincia", F.lit("impossible").alias("check"), "detail", "value",
-        F.lit(None).cast("double").alias("reference"), F.lit(None).cast("double").alias("score"))
+        F.lit(None).cast("double").alias("expected"), F.lit(None).cast("double").alias("score"))
 
     history = rows.where(t.isNotNull()).groupBy("estacion_id").agg(
         F.avg(t).alias("_mean"), F.stddev_samp(t).alias("_std"), F.count(F.lit(1)).alias("_n"))
@@ -193,7 +193,7 @@ def station_reading_anomalies(fact: DataFrame, dim_station: DataFrame) -> DataFr
     own = rows.where(t.isNotNull()).join(history, "estacion_id").where(
         (F.col("_n") >= 30) & (F.col("_std") > 0) & (F.abs(z) > STATION_Z)).select(
         "fecha", "estacion_id", "provincia", F.lit("station_history").alias("check"),
-        F.lit("temperatura_media_c").alias("detail"), t.alias("value"), F.col("_mean").alias("reference"),
+        F.lit("temperatura_media_c").alias("detail"), t.alias("value"), F.col("_mean").alias("expected"),
         z.alias("score"))
 
     day = rows.where(t.isNotNull() & F.col("provincia").isNotNull())
@@ -206,7 +206,7 @@ def station_reading_anomalies(fact: DataFrame, dim_station: DataFrame) -> DataFr
     neighbours = day.join(medians, ["fecha", "provincia"]).join(spread, ["fecha", "provincia"]).where(
         (F.col("_stations") >= 3) & (gap > limit)).select(
         "fecha", "estacion_id", "provincia", F.lit("province_neighbours").alias("check"),
-        F.lit("temperatura_media_c").alias("detail"), t.alias("value"), F.col("_median").alias("reference"),
+        F.lit("temperatura_media_c").alias("detail"), t.alias("value"), F.col("_median").alias("expected"),
         (gap / limit).alias("score"))
 
     return impossible.unionByName(own).unionByName(neighbours)

@@ -1,4 +1,4 @@
-"""Declared schemas and column contracts of the lake and its tables."""
+"""Declared schemas and column lists of the lake and its tables."""
 
 from __future__ import annotations
 
