@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.functions.text import iso_date, path_day
+from brisa.functions.text import iso_date, leading_date, path_day
 from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality, silver, weather
 from brisa.plans import gold as gold_plan
 from brisa.plans import daily, incremental, refresh
@@ -527,12 +527,12 @@ def merge_bronze_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split_day(docs)
     wh = _warehouse(spark, "merge-bronze-balance")
     wh.overwrite(bronze.flatten_balance(docs.where(F.col("file_day") < split), T0), "bronze_balance",
-                 month_from=path_day("source_file"))
+                 month_from=leading_date("datetime"))
     batch = merge.dedupe_batch(
         bronze.flatten_balance(docs.where(F.col("file_day") >= split), T1), incremental.BALANCE_BRONZE_KEY,
         [F.col(c).asc_nulls_last() for c in BRONZE_BALANCE_COLUMNS if c not in incremental.BALANCE_BRONZE_KEY])
     merged = wh.upsert(batch, "bronze_balance", incremental.BALANCE_BRONZE_KEY, ["loaded_at"],
-                       month_from=path_day("source_file"))
+                       month_from=leading_date("datetime"))
     return merged.select("source_file", "technology_id", "datetime", "group_id", "technology_title", "is_composite",
                          "value", "percentage", "loaded_at")
 

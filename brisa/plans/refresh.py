@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.text import iso_date, leading_date, path_day
+from brisa.functions.text import iso_date, leading_date
 from brisa.operators import bronze, quality, silver
 from brisa.schemas import BALANCE, FACT_GENERATION_COLUMNS, FACT_WEATHER_COLUMNS
 from brisa.sinks.tables import Warehouse
@@ -32,7 +32,7 @@ def full_refresh_balance(wh: Warehouse, docs: DataFrame, feeds: DataFrame | None
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     flat = bronze.flatten_balance(docs, loaded_at)
-    stored = wh.overwrite(flat, "bronze_balance", month_from=path_day("source_file"))
+    stored = wh.overwrite(flat, "bronze_balance", month_from=leading_date("datetime"))
     dim = wh.overwrite(silver.dim_technology_from_docs(docs), "dim_technology")
     fact_rows = silver.fact_generation(stored).select(*FACT_GENERATION_COLUMNS)
     fact = wh.overwrite(fact_rows, "fact_generation", month_from=F.col("fecha"))
@@ -55,7 +55,3 @@ def full_refresh_weather(wh: Warehouse, records: DataFrame, loaded_at: dt.dateti
     fact = wh.overwrite(fact_rows, "fact_weather", month_from=F.col("fecha"))
     quarantine = wh.overwrite(silver.quarantine_weather(stored), "quarantine_weather")
     return RefreshResult(fact, dim, quarantine)
-
-
-def measurement_day(bronze_balance: DataFrame) -> DataFrame:
-    return bronze_balance.withColumn("_day", leading_date("datetime"))

@@ -8,11 +8,12 @@ from brisa.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests own their session, so they set a checkpoint folder when none is configured.
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="brisa-tests-")
-    session = build_session("local[4]", "brisa-tests", 8, extra)
+    session = build_session("local[4]", "brisa-tests", 8)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Only a local test session may get a folder of its own.
+        folder = tempfile.mkdtemp(prefix="brisa-tests-")
+        session.sparkContext.setCheckpointDir(folder)
+        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
