@@ -7,7 +7,6 @@ windows. Landing and merging are idempotent, so any run can be repeated.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from brisa.operators import lake
 from brisa.plans import gold as gold_plan
 from brisa.plans import incremental, refresh
+from brisa.plans.incremental import side_by_side
 from brisa.schemas import BALANCE, WEATHER
 from brisa.sinks import raw as raw_sink
 from brisa.sinks.tables import Warehouse
@@ -93,29 +93,31 @@ def _feed_settings(feeds: DataFrame) -> dict[tuple[str, str], dict]:
 
 
 def catch_up_incremental(wh: Warehouse, feeds: DataFrame, docs: DataFrame, records: DataFrame, today: dt.date,
-                         loaded_at: dt.datetime | None = None) -> DataFrame:
+                         loaded_at: dt.datetime | None = None, max_windows: int | None = None) -> DataFrame:
     """Bring silver up to date window after window, from each feed's
     bootstrap date to today minus its lag, in windows of at most its
-    lookback days. Finished windows are recorded, so a stopped catch-up
-    resumes after the last one. The two feeds advance side by side."""
+    lookback days. Each finished window is recorded, so a stopped catch-up
+    resumes the day after the last one; ``max_windows`` stops a feed after
+    that many windows in this call. The two feeds advance side by side."""
     settings = _feed_settings(feeds)
     done = wh.read("catch_up_progress")
-    finished = set()
+    resume_from: dict[tuple[str, str], dt.date] = {}
     if done is not None:
-        # One small row per finished window.
-        finished = {(r["source"], r["dataset"], r["window_start"])
-                    for r in done.select("source", "dataset", "window_start").collect()}
+        # One small row per feed: its last finished window.
+        for r in done.groupBy("source", "dataset").agg(F.max("window_end").alias("last")).collect():
+            resume_from[(r["source"], r["dataset"])] = r["last"] + dt.timedelta(days=1)
     jobs = {BALANCE: (incremental.incremental_balance, docs), WEATHER: (incremental.incremental_weather, records)}
 
     def run_feed(feed: tuple[str, str]) -> None:
         cfg = settings.get(feed)
-        if cfg is None or cfg["bootstrap_date"] is None:
+        first = resume_from.get(feed, cfg["bootstrap_date"] if cfg else None)
+        if first is None:
             return
         job, data = jobs[feed]
         last = today - dt.timedelta(days=max(cfg["lag_days"], 0))
-        for start, end in _windows(cfg["bootstrap_date"], last, cfg["lookback_days"]):
-            if (feed[0], feed[1], start) in finished:
-                continue
+        for n, (start, end) in enumerate(_windows(first, last, cfg["lookback_days"])):
+            if max_windows is not None and n >= max_windows:
+                break
             job(wh, data, start, end, loaded_at)
             progress = wh.spark.createDataFrame(
                 [(feed[0], feed[1], start, end)], "source string, dataset string, window_start date, window_end date")
@@ -124,8 +126,7 @@ def catch_up_incremental(wh: Warehouse, feeds: DataFrame, docs: DataFrame, recor
             progress.write.mode("overwrite").parquet(
                 f"{wh.path('catch_up_progress')}/window={feed[0]}~{feed[1]}~{start.isoformat()}")
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(run_feed, [f for f in jobs if f in settings]))
+    side_by_side(*[lambda f=f: run_feed(f) for f in jobs if f in settings])
     return wh.read("fact_generation")
 
 
@@ -160,8 +161,7 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
         start, end = windows[feed]
         results[feed] = job(wh, data, start, end, loaded_at)
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(run, [f for f in jobs if f in windows]))
+    side_by_side(*[lambda f=f: run(f) for f in jobs if f in windows])
     gold = gold_plan.build_gold(wh, fail_on_violation=False)
     rows = []
     for feed, res in results.items():
@@ -228,8 +228,7 @@ def incremental_matches_full_refresh(wh_a: Warehouse, wh_b: Warehouse, feeds: Da
             day += dt.timedelta(days=1)
         full(wh_b, data.where(F.col("file_day") <= F.lit(last_end)))
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(run_feed, [f for f in jobs if f in settings]))
+    side_by_side(*[lambda f=f: run_feed(f) for f in jobs if f in settings])
     return compare_facts(wh_a.read("fact_generation"), wh_b.read("fact_generation"),
                          "fct_generacion_energia_diaria", "tecnologia_id").unionByName(
         compare_facts(wh_a.read("fact_weather"), wh_b.read("fact_weather"), "fct_climatologia_diaria", "estacion_id"))
