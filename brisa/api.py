@@ -111,14 +111,17 @@ def quarantine_weather_records(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def enrich_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every generation fact row with its technology's name, group and flags; unknown technologies keep NULLs."""
     return Model(spark, tables_dir).enriched()
 
 
 def daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: pure, renewable, non-renewable, storage, exchange, wind and solar sums and the renewable share."""
     return Model(spark, tables_dir).daily_energy()
 
 
 def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: unweighted station means of seven measures and the number of stations reporting."""
     return Model(spark, tables_dir).daily_weather()
 
 
@@ -128,34 +131,43 @@ def daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar rows for the mart's dates: yyyyMMdd key, parts, ISO week, weekday (Sunday = 1), weekend flag."""
     return gold.dim_date(Model(spark, tables_dir).mart())
 
 
 def weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations over all mart days: wind output and wind speed,
+    solar output and sunshine, pure generation and temperature."""
     return gold.weather_correlations(Model(spark, tables_dir).mart())
 
 
 def monthly_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three weather correlations within each calendar month of the mart."""
     return gold.monthly_correlations(Model(spark, tables_dir).mart())
 
 
 def share_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest renewable share of the mart, and the days without one."""
     return gold.share_range(Model(spark, tables_dir).mart())
 
 
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first fifty mart days in date order, seven-column extract."""
     return gold.mart_preview(Model(spark, tables_dir).mart())
 
 
 def renewable_share_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten days with the highest and the ten with the lowest renewable share."""
     return gold.renewable_share_extremes(Model(spark, tables_dir).mart())
 
 
 def rolling_mart_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-calendar-day averages of renewable output, share, wind, sunshine and temperature."""
     return gold.rolling_mart_averages(Model(spark, tables_dir).mart())
 
 
 def wind_output_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of wind output on wind speed per calendar quarter, with R²."""
     return gold.wind_output_regression(Model(spark, tables_dir).mart())
 
 
@@ -163,6 +175,7 @@ def wind_output_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver_gold(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The silver tables and the mart, keyed by their table names."""
     m = Model(spark, tables_dir)
     return {
         quality.DIM_TECHNOLOGY: m.dim_technology(),
@@ -174,55 +187,67 @@ def _silver_gold(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated dimension ids and mart dates, with their count; no rows when the tables are sound."""
     return quality.check_unique_keys(_silver_gold(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of each of the thirteen required columns of silver and the mart."""
     return quality.check_not_null(_silver_gold(spark, tables_dir))
 
 
 def check_share_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart days whose renewable share is NULL, below 0 or above 1."""
     return quality.check_share_range(Model(spark, tables_dir).mart())
 
 
 def check_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart days where pure generation is not renewable plus non-renewable (tolerance 0.001)."""
     return quality.check_additive(Model(spark, tables_dir).mart())
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eighteen checks of silver and the mart with their failures and pass flag."""
     return quality.quality_report(_silver_gold(spark, tables_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULL count and NULL fraction of every column of both silver facts."""
     m = Model(spark, tables_dir)
     return quality.null_profile([(quality.FACT_WEATHER, m.fact_weather()),
                                  (quality.FACT_GENERATION, m.fact_generation())])
 
 
 def null_profile_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULL counts of the main weather measures per month, to see when sensors went silent."""
     return quality.null_profile_by_month(Model(spark, tables_dir).fact_weather())
 
 
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct days, first and last day of both facts and the mart."""
     m = Model(spark, tables_dir)
     return quality.date_coverage([(quality.FACT_GENERATION, m.fact_generation()),
                                   (quality.FACT_WEATHER, m.fact_weather()), (quality.MART, m.mart())])
 
 
 def rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze balance rows per raw file and composite flag, to spot short or oversized files."""
     return quality.rows_per_file(Model(spark, tables_dir).bronze_balance())
 
 
 def file_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many balance files flatten to n rows, and how many weather days have n station rows."""
     m = Model(spark, tables_dir)
     return quality.file_size_histogram(m.bronze_balance(), m.fact_weather())
 
 
 def technology_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and technologies exactly as written in bronze, with how many files and rows carry each."""
     return quality.technology_catalogue(Model(spark, tables_dir).bronze_balance())
 
 
 def unexpected_file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance files whose bronze row count is not the feed's expected count."""
     m = Model(spark, tables_dir)
     return quality.unexpected_file_sizes(m.inputs.balance_docs(), m.bronze_balance(), m.inputs.feeds(), BALANCE)
 
@@ -231,49 +256,60 @@ def unexpected_file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather means per province."""
     m = Model(spark, tables_dir)
     return weather.province_daily_weather(m.fact_weather(), m.dim_station())
 
 
 def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: active span, days reported and share of days with each key measure."""
     return weather.station_completeness(Model(spark, tables_dir).fact_weather())
 
 
 def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days a station did not report, between its first and last report."""
     return weather.station_gap_report(Model(spark, tables_dir).fact_weather())
 
 
 def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather records per record date and days until the file that delivered them."""
     return weather.late_record_audit(InputTables(spark, tables_dir).weather_records())
 
 
 def revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-days delivered more than once with different values: first and winning text per changed measure."""
     return weather.revision_diff(InputTables(spark, tables_dir).weather_records())
 
 
 def daily_temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hottest and coldest station of each day, with its province."""
     m = Model(spark, tables_dir)
     return weather.daily_temperature_extremes(m.fact_weather(), m.dim_station())
 
 
 def unit_field_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather field, the non-NULL texts that do not read as the field's type."""
     return weather.unit_field_anomalies(spark, InputTables(spark, tables_dir).weather_records())
 
 
 def approx_stations_per_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations and exact records per province and day."""
     return weather.approx_stations_per_province_day(InputTables(spark, tables_dir).weather_records())
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily mean temperature per province and month."""
     m = Model(spark, tables_dir)
     return weather.approx_temperature_quantiles(m.fact_weather(), m.dim_station())
 
 
 def technology_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly energy per group and technology name, with its share of the month's pure generation."""
     return energy.technology_mix_monthly(Model(spark, tables_dir).enriched())
 
 
 def system_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily energy sums and share per electrical system (the scope of the supplying file)."""
     m = Model(spark, tables_dir)
     return energy.system_daily_energy(m.fact_generation(), m.dim_technology())
 
@@ -282,10 +318,12 @@ def system_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download attempts labelled with their payload status and date check."""
     return lake.validate_payloads(InputTables(spark, tables_dir).downloads())
 
 
 def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files of the feeds found in the bucket listing."""
     inputs = InputTables(spark, tables_dir)
     return lake.raw_inventory(inputs.lake_objects(), inputs.feeds())
 
@@ -304,10 +342,12 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files present per feed, scope and day, leaving out manifests, leftovers and impossible dates."""
     return _inventory(spark, tables_dir)
 
 
 def latest_raw_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest day with a data file per feed; NULL for a feed with none."""
     return lake.latest_raw_date(_inventory(spark, tables_dir), InputTables(spark, tables_dir).feeds())
 
 
@@ -317,6 +357,7 @@ def next_run_date(spark: SparkSession, tables_dir: str) -> dt.date:
 
 
 def pending_ranges(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Next day range to download per active feed, as of the morning after the newest file by default."""
     inputs = InputTables(spark, tables_dir)
     inventory = _inventory(spark, tables_dir)
     today = today or next_run_date(spark, tables_dir)
@@ -324,6 +365,7 @@ def pending_ranges(spark: SparkSession, tables_dir: str, today: dt.date | None =
 
 
 def lookback_window(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The reprocessing window per active feed for a run date (the next run by default)."""
     run_date = run_date or next_run_date(spark, tables_dir)
     return lake.lookback_window(InputTables(spark, tables_dir).feeds(), run_date)
 
@@ -339,27 +381,33 @@ def backfill_gaps(spark: SparkSession, tables_dir: str, start: dt.date | None =
 
 
 def feed_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing days per feed scope between its first and last landed day."""
     return lake.feed_gap_report(_inventory(spark, tables_dir))
 
 
 def stray_objects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket objects that are neither a feed data file nor its manifest, with the reason."""
     inputs = InputTables(spark, tables_dir)
     return lake.stray_objects(inputs.lake_objects(), _inventory(spark, tables_dir), inputs.feeds())
 
 
 def download_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and requested day: attempts, valid attempts, scopes and the first valid time."""
     return lake.download_reliability(_validated(spark, tables_dir))
 
 
 def raw_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit row per file the landing would write, with the UTF-8 byte length."""
     return lake.raw_manifest(lake.landing_selection(_validated(spark, tables_dir)))
 
 
 def download_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the weather payloads chosen for landing, one row per list element."""
     return lake.download_weather_records(lake.landing_selection(_validated(spark, tables_dir)))
 
 
 def weather_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys seen in valid weather payloads, how often, and whether the jobs read them."""
     return lake.weather_field_presence(_validated(spark, tables_dir))
 
 
@@ -396,6 +444,7 @@ def read_raw_window(spark: SparkSession, tables_dir: str, start: dt.date | None
 
 
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A fresh table store under the shared folder."""
     return Warehouse(spark, f"{new_run_dir(spark, purpose)}/warehouse")
 
 
@@ -413,6 +462,7 @@ def full_refresh_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lag(spark: SparkSession, tables_dir: str, feed: tuple[str, str]) -> tuple[int, int]:
+    """The feed's publication lag and lookback length."""
     row = InputTables(spark, tables_dir).feeds().where(
         (F.col("source") == feed[0]) & (F.col("dataset") == feed[1])).select("lag_days", "lookback_days").first()
     return int(row[0]), int(row[1])
@@ -439,6 +489,9 @@ def incremental_balance(spark: SparkSession, tables_dir: str, start: dt.date | N
 
 def incremental_weather(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
                         end: dt.date | None = None) -> DataFrame:
+    """Full refresh of the weather files before ``start``, then the
+    incremental load of [start, end] (by default the next run's lookback
+    window)."""
     records = InputTables(spark, tables_dir).weather_records()
     if start is None or end is None:
         start, end = _last_window(spark, tables_dir, records, WEATHER)
@@ -541,6 +594,7 @@ def merge_bronze_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _download_span(validated: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last real day requested in the download log."""
     days = validated.where("date_ok").select(F.to_date("requested_date").alias("day"))
     return _day_span(days, "day")
 
@@ -622,6 +676,8 @@ def renewable_share_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-days with implausible readings: impossible values, far from
+    the station's history, or far from its province that day."""
     m = Model(spark, tables_dir)
     return weather.station_reading_anomalies(m.fact_weather(), m.dim_station())
 

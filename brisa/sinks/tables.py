@@ -72,7 +72,7 @@ class Warehouse:
         # execution splits a month that is too large and merges small ones.
         return df.hint("rebalance", PARTITION)
 
-    def _stage(self, df: DataFrame, table: str, partition: bool) -> DataFrame:
+    def stage(self, df: DataFrame, table: str, partition: bool) -> DataFrame:
         """Materialise ``df`` in a staging folder and read it back, cutting
         its lineage to the table it was derived from."""
         staging = f"{self.root.rstrip('/')}/_staging/{TABLES.get(table, table)}/{uuid.uuid4().hex}"
@@ -91,7 +91,7 @@ class Warehouse:
         if partition:
             df = df.withColumn(PARTITION, month_of(month_from))
         if reads_target:
-            df = self._stage(df, table, partition)
+            df = self.stage(df, table, partition)
         elif partition:
             df = self._by_month(df)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -100,10 +100,6 @@ class Warehouse:
         writer.parquet(self.path(table))
         return self.read(table)
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Add rows to an unpartitioned table (small bookkeeping tables)."""
-        df.write.mode("append").parquet(self.path(table))
-
     def upsert(self, source: DataFrame, table: str, keys: list[str], preserve: list[str] | tuple[str, ...] = (),
                month_from: Column | None = None, months: list[str] | None = None) -> DataFrame:
         """Merge ``source`` into a table (see ``operators.merge.upsert``).
@@ -122,7 +118,7 @@ class Warehouse:
         if current is not None:
             current = current.where(F.col(PARTITION).isin(months))
         merged = upsert(current, source, keys, [*preserve])
-        staged = self._stage(merged, table, True)
+        staged = self.stage(merged, table, True)
         (staged.write.mode("overwrite" if self.exists(table) else "errorifexists")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(table)))
         return self.read(table)

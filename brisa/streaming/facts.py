@@ -52,7 +52,7 @@ def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[st
     if current is not None:
         current = current.where(F.col(PARTITION).isin(months)).select(*candidates.columns)
     merged = keep_latest(current, candidates, keys, order)
-    staged = wh._stage(merged, table, True)
+    staged = wh.stage(merged, table, True)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
         wh.path(table))
 
