@@ -80,7 +80,9 @@ def raw_manifest(selection: DataFrame) -> DataFrame:
     return selection.select(
         "source", "dataset", "scope",
         F.date_format("requested_date", "yyyy-MM-dd").alias("requested_date"),
-        F.date_format("downloaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("downloaded_at"),
+        # Rendered in UTC whatever the session's time zone.
+        F.date_format(F.to_utc_timestamp("downloaded_at", F.current_timezone()),
+                      "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("downloaded_at"),
         F.octet_length("document").cast("bigint").alias("content_length"),
     )
 

@@ -133,3 +133,18 @@ def test_landing_and_manifest_count_utf8_bytes(spark, scratch):
 
     with open(f"{scratch}/{row.path}", encoding="utf-8") as f:
         assert json.load(f) == {"data": [{"nombre": "PEÑA"}]}
+
+
+def test_manifest_time_is_utc_in_any_session_zone(spark):
+    downloads = spark.createDataFrame(
+        [(1, "ree", "balance-electrico", "1", "2024-01-01", dt.datetime(2024, 1, 2, 5, 30),
+          '{"data": {}, "included": []}')],
+        "download_id bigint, source string, dataset string, scope string, requested_date string, "
+        "downloaded_at timestamp, payload string")
+    selection = lake.landing_selection(lake.validate_payloads(downloads))
+    expected = lake.raw_manifest(selection).first().downloaded_at
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        assert lake.raw_manifest(selection).first().downloaded_at == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
