@@ -47,10 +47,10 @@ def renewable_share_forecast(mart: DataFrame, holdout_fraction: float = 0.2, see
     """
     known = calendar_features(mart.where(F.col("porcentaje_renovable").isNotNull()))
     cutoff = holdout_cutoff(known, holdout_fraction)
-    # The cutoff is one row; it is attached through a constant key. The
+    # The cutoff is one row, attached to every day by a broadcast join. The
     # feature table (one row per day) is checkpointed because fitting scans
     # it many times.
-    split = (known.withColumn("_k", F.lit(1)).join(cutoff.withColumn("_k", F.lit(1)), "_k")
+    split = (known.withColumn("_k", F.lit(1)).join(F.broadcast(cutoff.withColumn("_k", F.lit(1))), "_k")
              .withColumn("split", F.when(F.col("fecha") < F.col("cutoff"), "train").otherwise("test"))
              .drop("_k", "cutoff")).checkpoint()
     imputed = [f"{c}_f" for c in WEATHER_FEATURES]

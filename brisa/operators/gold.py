@@ -222,8 +222,9 @@ def renewable_share_by_wind_band(mart: DataFrame, bands: int = 10) -> DataFrame:
     days in one task."""
     wind = F.col("velocidad_media_viento")
     edges = mart.agg(F.percentile_approx(wind, [i / bands for i in range(1, bands)], 10000).alias("edges"))
+    # The edges are one row, attached to every day by a broadcast join.
     banded = (mart.where(wind.isNotNull()).withColumn("_k", F.lit(1))
-              .join(edges.withColumn("_k", F.lit(1)), "_k")
+              .join(F.broadcast(edges.withColumn("_k", F.lit(1))), "_k")
               .withColumn("band", (F.size(F.filter("edges", lambda e: e < wind)) + 1).cast("int")))
     return banded.groupBy("band").agg(
         F.count(F.lit(1)).alias("days"),

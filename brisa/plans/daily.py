@@ -262,7 +262,7 @@ def restart_after_stop(wh_stopped: Warehouse, wh_straight: Warehouse, docs: Data
         n_b = b.agg(F.count(F.lit(1)).alias("rows_uninterrupted"))
         row = n_a.withColumn("_k", F.lit(1))
         for other in (n_b, only_a, only_b):
-            row = row.join(other.withColumn("_k", F.lit(1)), "_k")
+            row = row.join(F.broadcast(other.withColumn("_k", F.lit(1))), "_k")
         row = row.select(F.lit(table).alias("table_name"), "rows_resumed", "rows_uninterrupted",
                          "only_resumed", "only_uninterrupted")
         out = row if out is None else out.unionByName(row)
