@@ -80,7 +80,9 @@ def test_approximate_station_counts_within_bounds(spark, data_root):
     exact = (records.where(F.col("fecha_day").isNotNull() & F.col("indicativo").isNotNull())
              .groupBy(F.col("fecha_day").alias("fecha"), "provincia")
              .agg(F.count_distinct("indicativo").alias("exact"), F.count(F.lit(1)).alias("exact_records")))
-    rows = approx.join(exact, ["fecha", "provincia"], "full_outer").collect()
+    exact = exact.withColumnRenamed("fecha", "e_fecha").withColumnRenamed("provincia", "e_provincia")
+    on = (approx["fecha"] == exact["e_fecha"]) & approx["provincia"].eqNullSafe(exact["e_provincia"])
+    rows = approx.join(exact, on, "full_outer").collect()
     assert all(r.records == r.exact_records for r in rows)
     errors = [abs(r.stations - r.exact) / r.exact for r in rows]
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(rows)
