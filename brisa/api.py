@@ -539,9 +539,9 @@ def upsert_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "upsert-fact")
     target = silver.fact_weather(records.where(F.col("file_day") < split)).withColumn("loaded_at", F.lit(T0))
     source = silver.fact_weather(records.where(F.col("file_day") >= split)).withColumn("loaded_at", F.lit(T1))
-    wh.overwrite(target.select(*FACT_WEATHER_COLUMNS), "fact_weather", month_from=F.col("fecha"))
+    wh.overwrite(target.select(*FACT_WEATHER_COLUMNS), "fact_weather", period_from=F.col("fecha"))
     return wh.upsert(source.select(*FACT_WEATHER_COLUMNS), "fact_weather", ["fecha", "estacion_id"], ["loaded_at"],
-                     month_from=F.col("fecha"))
+                     period_from=F.col("fecha"))
 
 
 def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -561,14 +561,14 @@ def merge_bronze_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split_day(records)
     wh = _warehouse(spark, "merge-bronze-weather")
     target = bronze.flatten_weather(records.where(F.col("file_day") < split), T0)
-    wh.overwrite(target, "bronze_weather", month_from=iso_date("fecha"))
+    wh.overwrite(target, "bronze_weather", period_from=iso_date("fecha"))
     later = records.where(F.col("file_day") >= split)
     batch = merge.dedupe_batch(bronze.flatten_weather(later, T1).withColumn("file_day", path_day("source_file")),
                                incremental.WEATHER_BRONZE_KEY,
                                [F.col("file_day").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
                                + [F.col(c).desc_nulls_last() for c in WEATHER_FIELDS]).drop("file_day")
     merged = wh.upsert(batch, "bronze_weather", incremental.WEATHER_BRONZE_KEY, ["loaded_at"],
-                       month_from=iso_date("fecha"))
+                       period_from=iso_date("fecha"))
     return merged.select("source_file", "fecha", "indicativo", "nombre", "provincia", "altitud", "tmed", "prec",
                          "tmin", "tmax", "velmedia", "racha", "sol", "dir", "hrMedia", "hrMax", "hrMin", "loaded_at")
 
@@ -580,12 +580,12 @@ def merge_bronze_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split_day(docs)
     wh = _warehouse(spark, "merge-bronze-balance")
     wh.overwrite(bronze.flatten_balance(docs.where(F.col("file_day") < split), T0), "bronze_balance",
-                 month_from=leading_date("datetime"))
+                 period_from=leading_date("datetime"))
     batch = merge.dedupe_batch(
         bronze.flatten_balance(docs.where(F.col("file_day") >= split), T1), incremental.BALANCE_BRONZE_KEY,
         [F.col(c).asc_nulls_last() for c in BRONZE_BALANCE_COLUMNS if c not in incremental.BALANCE_BRONZE_KEY])
     merged = wh.upsert(batch, "bronze_balance", incremental.BALANCE_BRONZE_KEY, ["loaded_at"],
-                       month_from=leading_date("datetime"))
+                       period_from=leading_date("datetime"))
     return merged.select("source_file", "technology_id", "datetime", "group_id", "technology_title", "is_composite",
                          "value", "percentage", "loaded_at")
 

@@ -32,10 +32,10 @@ def full_refresh_balance(wh: Warehouse, docs: DataFrame, feeds: DataFrame | None
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     flat = bronze.flatten_balance(docs, loaded_at)
-    stored = wh.overwrite(flat, "bronze_balance", month_from=leading_date("datetime"))
+    stored = wh.overwrite(flat, "bronze_balance", period_from=leading_date("datetime"))
     dim = wh.overwrite(silver.dim_technology_from_docs(docs), "dim_technology")
     fact_rows = silver.fact_generation(stored).select(*FACT_GENERATION_COLUMNS)
-    fact = wh.overwrite(fact_rows, "fact_generation", month_from=F.col("fecha"))
+    fact = wh.overwrite(fact_rows, "fact_generation", period_from=F.col("fecha"))
     quarantine = wh.overwrite(silver.quarantine_balance(stored), "quarantine_balance")
     sizes = None
     if feeds is not None:
@@ -49,9 +49,9 @@ def full_refresh_weather(wh: Warehouse, records: DataFrame, loaded_at: dt.dateti
     and the weather fact from every weather record."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     flat = bronze.flatten_weather(records, loaded_at, keep_extra=keep_extra)
-    stored = wh.overwrite(flat, "bronze_weather", month_from=iso_date("fecha"))
+    stored = wh.overwrite(flat, "bronze_weather", period_from=iso_date("fecha"))
     dim = wh.overwrite(silver.dim_station(stored), "dim_station")
     fact_rows = silver.fact_weather(stored).select(*FACT_WEATHER_COLUMNS)
-    fact = wh.overwrite(fact_rows, "fact_weather", month_from=F.col("fecha"))
+    fact = wh.overwrite(fact_rows, "fact_weather", period_from=F.col("fecha"))
     quarantine = wh.overwrite(silver.quarantine_weather(stored), "quarantine_weather")
     return RefreshResult(fact, dim, quarantine)

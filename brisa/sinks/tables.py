@@ -1,8 +1,11 @@
 """A folder of Parquet tables, named layer/table, with staged writes.
 
-Facts and bronze are partitioned by a month derived from their key, so an
-upsert reads and rewrites only the months its batch touches (dynamic
-partition overwrite) and a row never moves between partitions. Every
+Facts and bronze are partitioned by a period (month or day, the store's
+grain) derived from their key, so an upsert reads and rewrites only the
+periods its batch touches (dynamic partition overwrite) and a row never
+moves between partitions. Months suit small lakes; with day partitions a
+daily run over a lookback window rewrites only the window's days however
+large each month has grown. Every
 rewrite is first materialised in a staging folder: a table is never
 overwritten while the same files are being read, and a failed write leaves
 the previous table readable. Recovery is a rerun; merges are idempotent.
@@ -11,6 +14,7 @@ Writes are single-writer per table.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -20,16 +24,19 @@ from pyspark.sql import functions as F
 from brisa.operators.merge import upsert
 from brisa.schemas import TABLES
 
-PARTITION = "part_month"
+PARTITION = "period"
+_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def month_of(day: Column) -> Column:
-    """Partition value of a date: yyyy-MM, or 'none' for a NULL date."""
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
+def period_of(day: Column, grain: str = "month") -> Column:
+    """Partition value of a date: yyyy-MM (or yyyy-MM-dd), 'none' for NULL."""
+    return F.coalesce(F.date_format(day, _FORMATS[grain]), F.lit("none"))
 
 
-def months_between(start, end) -> list[str]:
-    """Partition values of the months an inclusive date range covers."""
+def periods_between(start, end, grain: str = "month") -> list[str]:
+    """Partition values of the periods an inclusive date range covers."""
+    if grain == "day":
+        return [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
     out, year, month = [], start.year, start.month
     while (year, month) <= (end.year, end.month):
         out.append(f"{year:04d}-{month:02d}")
@@ -41,6 +48,13 @@ def months_between(start, end) -> list[str]:
 class Warehouse:
     spark: SparkSession
     root: str
+    grain: str = "month"
+
+    def period_of(self, day: Column) -> Column:
+        return period_of(day, self.grain)
+
+    def periods_between(self, start, end) -> list[str]:
+        return periods_between(start, end, self.grain)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{TABLES.get(table, table)}"
@@ -66,34 +80,34 @@ class Warehouse:
         return df if keep_partition or PARTITION not in df.columns else df.drop(PARTITION)
 
     @staticmethod
-    def _by_month(df: DataFrame) -> DataFrame:
-        # Group each month's rows into few tasks before a partitioned write,
-        # so a month becomes a few files rather than one per task; adaptive
-        # execution splits a month that is too large and merges small ones.
+    def _by_period(df: DataFrame) -> DataFrame:
+        # Group each period's rows into few tasks before a partitioned write,
+        # so a period becomes a few files rather than one per task; adaptive
+        # execution splits a period that is too large and merges small ones.
         return df.hint("rebalance", PARTITION)
 
     def stage(self, df: DataFrame, table: str, partition: bool) -> DataFrame:
         """Materialise ``df`` in a staging folder and read it back, cutting
         its lineage to the table it was derived from."""
         staging = f"{self.root.rstrip('/')}/_staging/{TABLES.get(table, table)}/{uuid.uuid4().hex}"
-        writer = (self._by_month(df) if partition else df).write.mode("overwrite")
+        writer = (self._by_period(df) if partition else df).write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(staging)
         return self.spark.read.parquet(staging)
 
-    def overwrite(self, df: DataFrame, table: str, month_from: Column | None = None,
+    def overwrite(self, df: DataFrame, table: str, period_from: Column | None = None,
                   reads_target: bool = False) -> DataFrame:
-        """Replace a table's rows and schema; partitioned by month when
-        ``month_from`` gives the date a row's partition derives from. A
+        """Replace a table's rows and schema; partitioned by period when
+        ``period_from`` gives the date a row's partition derives from. A
         ``df`` computed from the table itself is staged first."""
-        partition = month_from is not None
+        partition = period_from is not None
         if partition:
-            df = df.withColumn(PARTITION, month_of(month_from))
+            df = df.withColumn(PARTITION, self.period_of(period_from))
         if reads_target:
             df = self.stage(df, table, partition)
         elif partition:
-            df = self._by_month(df)
+            df = self._by_period(df)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition:
             writer = writer.partitionBy(PARTITION)
@@ -101,22 +115,22 @@ class Warehouse:
         return self.read(table)
 
     def upsert(self, source: DataFrame, table: str, keys: list[str], preserve: list[str] | tuple[str, ...] = (),
-               month_from: Column | None = None, months: list[str] | None = None) -> DataFrame:
+               period_from: Column | None = None, periods: list[str] | None = None) -> DataFrame:
         """Merge ``source`` into a table (see ``operators.merge.upsert``).
 
-        For a partitioned table only the months the source touches are read
-        and rewritten: ``months`` when the caller knows them (a superset is
-        fine), else the source's months, a few values per batch.
+        For a partitioned table only the periods the source touches are read
+        and rewritten: ``periods`` when the caller knows them (a superset is
+        fine), else the source's periods, a few values per batch.
         """
-        if month_from is None:
+        if period_from is None:
             merged = upsert(self.read(table), source, keys, preserve)
             return self.overwrite(merged, table, reads_target=True)
-        source = source.withColumn(PARTITION, month_of(month_from))
-        if months is None:
-            months = [r[0] for r in source.select(PARTITION).distinct().collect()]
+        source = source.withColumn(PARTITION, self.period_of(period_from))
+        if periods is None:
+            periods = [r[0] for r in source.select(PARTITION).distinct().collect()]
         current = self.read(table, keep_partition=True)
         if current is not None:
-            current = current.where(F.col(PARTITION).isin(months))
+            current = current.where(F.col(PARTITION).isin(periods))
         merged = upsert(current, source, keys, [*preserve])
         staged = self.stage(merged, table, True)
         (staged.write.mode("overwrite" if self.exists(table) else "errorifexists")

@@ -17,7 +17,7 @@ from brisa.schemas import (
     FACT_WEATHER_COLUMNS,
     WEATHER_RECORD,
 )
-from brisa.sinks.tables import PARTITION, Warehouse, month_of
+from brisa.sinks.tables import PARTITION, Warehouse
 
 # Rows of a landing folder carry the day of the file they came in.
 FILE_DAY = StructField("file_day", DateType())
@@ -41,16 +41,16 @@ def keep_latest(existing: DataFrame | None, candidates: DataFrame, keys: list[st
 
 
 def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[str], order: list[Column],
-                 month_from: str = "fecha") -> None:
-    """Merge newly arrived rows into a month-partitioned table, rewriting
-    only the months they touch."""
-    candidates = candidates.withColumn(PARTITION, month_of(F.col(month_from)))
-    months = [r[0] for r in candidates.select(PARTITION).distinct().collect()]
-    if not months:
+                 date_column: str = "fecha") -> None:
+    """Merge newly arrived rows into a partitioned table, rewriting only the
+    periods they touch (a few values per micro-batch)."""
+    candidates = candidates.withColumn(PARTITION, wh.period_of(F.col(date_column)))
+    periods = [r[0] for r in candidates.select(PARTITION).distinct().collect()]
+    if not periods:
         return
     current = wh.read(table, keep_partition=True)
     if current is not None:
-        current = current.where(F.col(PARTITION).isin(months)).select(*candidates.columns)
+        current = current.where(F.col(PARTITION).isin(periods)).select(*candidates.columns)
     merged = keep_latest(current, candidates, keys, order)
     staged = wh.stage(merged, table, True)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
@@ -112,10 +112,10 @@ def refresh_daily_weather(wh: Warehouse, days: DataFrame) -> None:
     """Recompute the daily means of the given days from the stored fact, so
     a revision replaces its station's contribution instead of adding to it."""
     fact = wh.read("fact_weather", keep_partition=True)
-    touched = days.withColumn(PARTITION, month_of(F.col("fecha")))
-    months = [r[0] for r in touched.select(PARTITION).distinct().collect()]
-    rows = fact.where(F.col(PARTITION).isin(months)).join(days, "fecha", "left_semi").drop(PARTITION, "file_day")
-    wh.upsert(gold.daily_weather(rows), "daily_weather", ["fecha"], month_from=F.col("fecha"))
+    touched = days.withColumn(PARTITION, wh.period_of(F.col("fecha")))
+    periods = [r[0] for r in touched.select(PARTITION).distinct().collect()]
+    rows = fact.where(F.col(PARTITION).isin(periods)).join(days, "fecha", "left_semi").drop(PARTITION, "file_day")
+    wh.upsert(gold.daily_weather(rows), "daily_weather", ["fecha"], period_from=F.col("fecha"))
 
 
 def stream_daily_weather(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,

@@ -66,3 +66,18 @@ def test_stream_equals_batch(spark, data_root, scratch):
     # A restart with nothing new changes nothing.
     again = facts.stream_weather_fact(spark, landing, wh, f"{scratch}/checkpoint", files_per_batch=200).drop("loaded_at")
     assert again.count() == batch.count()
+
+
+def test_day_partitions_give_the_same_tables(spark, data_root, scratch):
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    docs = inputs.balance_docs()
+    start, end = dt.date(2024, 6, 1), dt.date(2024, 6, 14)
+    results = {}
+    for grain in ("month", "day"):
+        wh = Warehouse(spark, f"{scratch}/{grain}", grain)
+        refresh.full_refresh_balance(wh, docs.where(F.col("file_day") < start), loaded_at=T0)
+        incremental.incremental_balance(wh, docs, start, end, T1)
+        results[grain] = snapshot(wh.read("fact_generation"))
+    assert results["day"] == results["month"]
+    day_folders = Warehouse(spark, f"{scratch}/day", "day").read("fact_generation", keep_partition=True)
+    assert day_folders.where(F.col("period") == "2024-06-03").count() > 0

@@ -46,10 +46,10 @@ def test_partitioned_upsert_rewrites_only_touched_months(spark, scratch):
     wh = Warehouse(spark, scratch)
     ddl = "fecha date, k string, v int, loaded_at timestamp"
     target = spark.createDataFrame([(dt.date(2024, 1, 5), "a", 1, T0), (dt.date(2024, 2, 5), "a", 1, T0)], ddl)
-    wh.overwrite(target, "fact", month_from=F.col("fecha"))
+    wh.overwrite(target, "fact", period_from=F.col("fecha"))
     source = spark.createDataFrame([(dt.date(2024, 2, 5), "a", 9, T1), (dt.date(2024, 2, 6), "b", 2, T1)], ddl)
-    out = rows(wh.upsert(source, "fact", ["fecha", "k"], ["loaded_at"], month_from=F.col("fecha")))
+    out = rows(wh.upsert(source, "fact", ["fecha", "k"], ["loaded_at"], period_from=F.col("fecha")))
     assert out == [(dt.date(2024, 1, 5), "a", 1, T0), (dt.date(2024, 2, 5), "a", 9, T0),
                          (dt.date(2024, 2, 6), "b", 2, T1)]
-    again = wh.upsert(source, "fact", ["fecha", "k"], ["loaded_at"], month_from=F.col("fecha"))
+    again = wh.upsert(source, "fact", ["fecha", "k"], ["loaded_at"], period_from=F.col("fecha"))
     assert rows(again) == out

@@ -94,4 +94,4 @@ def test_partitioned_bronze_read_prunes_months(spark, data_root, scratch):
     refresh.full_refresh_weather(wh, inputs.weather_records())
     stored = wh.read("fact_weather", keep_partition=True).where(F.col(PARTITION) == "2024-03")
     plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(part_month" in plan
+    assert f"PartitionFilters: [isnotnull({PARTITION}" in plan
