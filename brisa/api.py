@@ -746,3 +746,16 @@ def read_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = raw_source.read_raw_history(spark, f"{run_dir}/raw", WEATHER)
     return docs.select(F.regexp_extract("source_file", r"(aemet/.*)$", 1).alias("path"),
                        F.explode("data").alias("r")).select("path", "r.*")
+
+
+def renewable_share_calendar_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean renewable share, wind and solar output and temperature per
+    calendar month and weekday, to see the seasonal and weekly pattern."""
+    return gold.renewable_share_calendar_profile(Model(spark, tables_dir).mart())
+
+
+def system_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per electrical system: days, total pure and renewable generation, and
+    the renewable share of the totals and on an average day."""
+    m = Model(spark, tables_dir)
+    return energy.system_summary(energy.system_daily_energy(m.fact_generation(), m.dim_technology()))

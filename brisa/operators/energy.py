@@ -26,3 +26,15 @@ def technology_mix_monthly(enriched: DataFrame) -> DataFrame:
     return mix.join(pure, ["anio", "mes"], "left").select(
         "anio", "mes", "grupo_energia_id", "tecnologia_nombre", "mwh",
         F.when(F.col("_pure") != 0, F.col("mwh") / F.col("_pure")).alias("share_of_pure"))
+
+
+def system_summary(system_daily: DataFrame) -> DataFrame:
+    """Per electrical system: days reported, total pure and renewable
+    generation, the share of the totals and the mean of the daily shares."""
+    return system_daily.groupBy("system").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("generacion_pura_mwh").alias("pure_mwh"),
+        F.sum("generacion_renovable_mwh").alias("renewable_mwh"),
+        F.avg("porcentaje_renovable").alias("mean_daily_share"),
+    ).withColumn("share_of_totals", gold.share(F.col("renewable_mwh"), F.col("pure_mwh"))).select(
+        "system", "days", "pure_mwh", "renewable_mwh", "share_of_totals", "mean_daily_share")

@@ -232,3 +232,16 @@ def renewable_share_by_wind_band(mart: DataFrame, bands: int = 10) -> DataFrame:
         F.avg("generacion_eolica_mwh").alias("mean_wind_mwh"),
         F.avg("porcentaje_renovable").alias("mean_share"),
     )
+
+
+def renewable_share_calendar_profile(mart: DataFrame) -> DataFrame:
+    """Seasonal profile of the mart: per calendar month and weekday (Sunday
+    = 1), the days, mean renewable share, mean wind and solar output and
+    mean temperature."""
+    return mart.groupBy(F.month("fecha").alias("mes"), F.dayofweek("fecha").alias("dia_semana_num")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("porcentaje_renovable").alias("mean_share"),
+        F.avg("generacion_eolica_mwh").alias("mean_wind_mwh"),
+        F.avg("generacion_solar_fotovoltaica_mwh").alias("mean_solar_mwh"),
+        F.avg("temperatura_media_espana_c").alias("mean_temperature_c"),
+    )
