@@ -163,11 +163,8 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
 
     side_by_side(*[lambda f=f: run(f) for f in jobs if f in windows])
     gold = gold_plan.build_gold(wh, fail_on_violation=False)
-    rows = []
-    for feed, res in results.items():
-        start, end = windows[feed]
-        rows.append((feed[0], feed[1], start, end))
-    summary = spark.createDataFrame(rows, "source string, dataset string, window_start date, window_end date")
+    summary = spark.createDataFrame([(f[0], f[1], *windows[f]) for f in results],
+                                    "source string, dataset string, window_start date, window_end date")
     gaps = None
     for feed, res in results.items():
         g = res.missing_days.select(F.lit(feed[0]).alias("source"), F.lit(feed[1]).alias("dataset"), "day")

@@ -74,3 +74,27 @@ def test_catch_up_resumes_after_the_last_finished_window(spark, data_root, scrat
     daily.catch_up_incremental(wh, feed_rows, docs, records, today, loaded_at, max_windows=1)
     resumed = daily.catch_up_incremental(wh, feed_rows, docs, records, today, loaded_at)
     assert sorted(tuple(r) for r in resumed.collect()) == straight_rows
+
+
+def test_daily_run_lands_pending_downloads_and_loads_them(spark, data_root, scratch):
+    from brisa.plans import refresh
+
+    inputs = InputTables(spark, f"{data_root}/sf0.001")
+    validated = lake.validate_payloads(inputs.downloads())
+    first_download = validated.where("date_ok").agg(F.min(F.to_date("requested_date"))).first()[0]
+    cutoff = first_download + dt.timedelta(days=5)
+    # The lake as it was before the download log's later days landed.
+    inventory = lake.raw_inventory(inputs.lake_objects(), inputs.feeds()).where(F.col("raw_date") < cutoff)
+    docs = inputs.balance_docs().where(F.col("file_day") < cutoff)
+    records = inputs.weather_records().where(F.col("file_day") < cutoff)
+    run_date = cutoff + dt.timedelta(days=4)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    refresh.full_refresh_balance(wh, docs.where(F.col("file_day") < cutoff - dt.timedelta(days=20)))
+    refresh.full_refresh_weather(wh, records.where(F.col("file_day") < cutoff - dt.timedelta(days=20)))
+    summary = {r.source: r for r in daily.daily_incremental_run(
+        wh, f"{scratch}/raw", inputs.feeds(), inventory, validated, docs, records, run_date).collect()}
+    assert summary["ree"].pending_start == cutoff and summary["ree"].landed_files > 0
+    fact = wh.read("fact_generation")
+    from_landed = fact.where(F.col("source_file").contains(f"{scratch}/raw/ree/balance-electrico/"))
+    assert from_landed.count() > 0
+    assert from_landed.agg(F.min("fecha")).first()[0] >= cutoff - dt.timedelta(days=1)
