@@ -19,6 +19,7 @@ from brisa.functions.text import iso_date, leading_date, path_day
 from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality, silver, weather
 from brisa.plans import gold as gold_plan
 from brisa.plans import daily, incremental, refresh
+from brisa.plans.steps import side_by_side
 from brisa.schemas import BALANCE, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER, WEATHER_FIELDS
 from brisa.session import new_run_dir
 from brisa.sinks import raw as raw_sink
@@ -500,12 +501,17 @@ def incremental_weather(spark: SparkSession, tables_dir: str, start: dt.date | N
     return incremental.incremental_weather(wh, records, start, end).fact
 
 
+def _refresh_both(wh: Warehouse, inputs: InputTables) -> None:
+    """Full refreshes of both feeds, side by side (they share no table)."""
+    side_by_side(lambda: refresh.full_refresh_balance(wh, inputs.balance_docs(), inputs.feeds()),
+                 lambda: refresh.full_refresh_weather(wh, inputs.weather_records()))
+
+
 def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh of silver, then the gold build; returns the stored mart."""
     inputs = InputTables(spark, tables_dir)
     wh = _warehouse(spark, "build-gold")
-    refresh.full_refresh_balance(wh, inputs.balance_docs(), inputs.feeds())
-    refresh.full_refresh_weather(wh, inputs.weather_records())
+    _refresh_both(wh, inputs)
     return gold_plan.build_gold(wh).mart
 
 
@@ -513,8 +519,7 @@ def orphan_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart dates missing from the calendar, over the stored gold tables."""
     inputs = InputTables(spark, tables_dir)
     wh = _warehouse(spark, "orphan-dates")
-    refresh.full_refresh_balance(wh, inputs.balance_docs(), inputs.feeds())
-    refresh.full_refresh_weather(wh, inputs.weather_records())
+    _refresh_both(wh, inputs)
     gold_plan.build_gold(wh, fail_on_violation=False)
     return gold_plan.orphan_dates(wh)
 

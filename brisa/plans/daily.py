@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brisa.operators import lake
 from brisa.plans import gold as gold_plan
 from brisa.plans import incremental, refresh
-from brisa.plans.incremental import side_by_side
+from brisa.plans.steps import side_by_side
 from brisa.schemas import BALANCE, WEATHER
 from brisa.sinks import raw as raw_sink
 from brisa.sinks.tables import Warehouse

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.text import iso_date, leading_date
 from brisa.operators import bronze, quality, silver
+from brisa.plans.steps import side_by_side
 from brisa.schemas import BALANCE, FACT_GENERATION_COLUMNS, FACT_WEATHER_COLUMNS
 from brisa.sinks.tables import Warehouse
 
@@ -28,19 +29,23 @@ def full_refresh_balance(wh: Warehouse, docs: DataFrame, feeds: DataFrame | None
     fact from ``docs`` (every balance file, read with a declared schema).
 
     Bronze is written first and silver is derived from the written bronze,
-    which also cuts the lineage back to the JSON scan.
+    which also cuts the lineage back to the JSON scan; the silver tables
+    are then written side by side.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     flat = bronze.flatten_balance(docs, loaded_at)
     stored = wh.overwrite(flat, "bronze_balance", period_from=leading_date("datetime"))
-    dim = wh.overwrite(silver.dim_technology_from_docs(docs), "dim_technology")
     fact_rows = silver.fact_generation(stored).select(*FACT_GENERATION_COLUMNS)
-    fact = wh.overwrite(fact_rows, "fact_generation", period_from=F.col("fecha"))
-    quarantine = wh.overwrite(silver.quarantine_balance(stored), "quarantine_balance")
-    sizes = None
+    steps = [
+        lambda: wh.overwrite(fact_rows, "fact_generation", period_from=F.col("fecha")),
+        lambda: wh.overwrite(silver.dim_technology_from_docs(docs), "dim_technology"),
+        lambda: wh.overwrite(silver.quarantine_balance(stored), "quarantine_balance"),
+    ]
     if feeds is not None:
-        sizes = wh.overwrite(quality.unexpected_file_sizes(docs, stored, feeds, BALANCE), "unexpected_file_sizes")
-    return RefreshResult(fact, dim, quarantine, sizes)
+        steps.append(lambda: wh.overwrite(quality.unexpected_file_sizes(docs, stored, feeds, BALANCE),
+                                          "unexpected_file_sizes"))
+    fact, dim, quarantine, *sizes = side_by_side(*steps)
+    return RefreshResult(fact, dim, quarantine, sizes[0] if sizes else None)
 
 
 def full_refresh_weather(wh: Warehouse, records: DataFrame, loaded_at: dt.datetime | None = None,
@@ -50,8 +55,10 @@ def full_refresh_weather(wh: Warehouse, records: DataFrame, loaded_at: dt.dateti
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     flat = bronze.flatten_weather(records, loaded_at, keep_extra=keep_extra)
     stored = wh.overwrite(flat, "bronze_weather", period_from=iso_date("fecha"))
-    dim = wh.overwrite(silver.dim_station(stored), "dim_station")
     fact_rows = silver.fact_weather(stored).select(*FACT_WEATHER_COLUMNS)
-    fact = wh.overwrite(fact_rows, "fact_weather", period_from=F.col("fecha"))
-    quarantine = wh.overwrite(silver.quarantine_weather(stored), "quarantine_weather")
+    fact, dim, quarantine = side_by_side(
+        lambda: wh.overwrite(fact_rows, "fact_weather", period_from=F.col("fecha")),
+        lambda: wh.overwrite(silver.dim_station(stored), "dim_station"),
+        lambda: wh.overwrite(silver.quarantine_weather(stored), "quarantine_weather"),
+    )
     return RefreshResult(fact, dim, quarantine)
