@@ -44,3 +44,22 @@ def test_later_valid_attempt_replaces_the_landed_file(spark, scratch):
                                    files_per_batch=1)
     assert [r.download_id for r in again.collect()] == [3]
     assert wh.read("manifest_stream").count() == manifests == 2
+
+
+def test_balance_stream_equals_batch_fact_and_dimension(spark, data_root, scratch):
+    from brisa import api
+    from brisa.sources.tables import InputTables
+    from brisa.streaming import facts
+
+    small = f"{data_root}/sf0.001"
+    docs = InputTables(spark, small).balance_docs()
+    landing_dir = f"{scratch}/landing"
+    docs.write.partitionBy("file_day").parquet(landing_dir)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    fact = facts.stream_balance_fact(spark, landing_dir, docs.schema, wh, f"{scratch}/ck", files_per_batch=150)
+    batch_fact = api.fact_generation(spark, small)
+    streamed = fact.drop("loaded_at").select(*batch_fact.columns)
+    assert streamed.exceptAll(batch_fact).count() == 0 and batch_fact.exceptAll(streamed).count() == 0
+    dim = facts.technology_dimension(wh)
+    batch_dim = api.dim_technology(spark, small)
+    assert dim.exceptAll(batch_dim).count() == 0 and batch_dim.exceptAll(dim).count() == 0
