@@ -98,3 +98,27 @@ def test_daily_run_lands_pending_downloads_and_loads_them(spark, data_root, scra
     from_landed = fact.where(F.col("source_file").contains(f"{scratch}/raw/ree/balance-electrico/"))
     assert from_landed.count() > 0
     assert from_landed.agg(F.min("fecha")).first()[0] >= cutoff - dt.timedelta(days=1)
+
+
+def test_incremental_differences_come_only_from_late_records(spark, data_root):
+    from brisa import api
+
+    from brisa.functions.text import iso_date, leading_date
+
+    small = f"{data_root}/sf0.01"
+    last_run = dt.date(2024, 9, 20)
+    first_run = last_run - dt.timedelta(days=6)
+    diffs = api.incremental_matches_full_refresh(spark, small, first_run, last_run).cache()
+    weather = diffs.where(F.col("table_name") == "fct_climatologia_diaria").select(
+        "fecha", F.col("id").alias("indicativo"))
+    records = InputTables(spark, small).weather_records()
+    late = (records.withColumn("d", iso_date("fecha")).where(F.col("file_day") > F.col("d"))
+            .select(F.col("d").alias("fecha"), "indicativo").distinct())
+    assert weather.join(late, ["fecha", "indicativo"], "left_anti").count() == 0
+    balance = diffs.where(F.col("table_name") == "fct_generacion_energia_diaria")
+    # Balance files restate only the previous day, so its differences are restated days.
+    bronze_rows = api.flatten_balance(spark, small).withColumn("d", leading_date("datetime"))
+    docs_days = InputTables(spark, small).balance_docs().select("source_file", "file_day")
+    restated = (bronze_rows.join(docs_days, "source_file").where(F.col("file_day") > F.col("d"))
+                .select(F.col("d").alias("fecha"), F.col("technology_id").alias("id")).distinct())
+    assert balance.select("fecha", "id").join(restated, ["fecha", "id"], "left_anti").count() == 0
