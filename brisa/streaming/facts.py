@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from brisa.functions.text import path_day
 from brisa.operators import bronze, gold, silver
@@ -21,8 +21,7 @@ from brisa.sinks.tables import PARTITION, Warehouse
 
 # Rows of a landing folder carry the day of the file they came in.
 FILE_DAY = StructField("file_day", DateType())
-WEATHER_LANDING = StructType([StructField("source_file", WEATHER_RECORD.fields[0].dataType), *WEATHER_RECORD.fields,
-                              FILE_DAY])
+WEATHER_LANDING = StructType([StructField("source_file", StringType()), *WEATHER_RECORD.fields, FILE_DAY])
 
 
 def _now() -> dt.datetime:
