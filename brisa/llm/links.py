@@ -8,6 +8,8 @@ of a bucket whose members already belong together.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from brisa.llm.tables import RunTables
 #: Buckets with an odd key hold only common shingles and may be very large.
 #: Their members are dealt to this many parts first, whose heads then meet.
 SPREAD = 64
+#: Set elements per side of a block of comparisons.
+BLOCK = 500_000
 
 
 def shared_buckets(keys: DataFrame, run: RunTables) -> DataFrame:
@@ -64,31 +68,90 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side(whole, "a"), "a").join(side(whole, "b"), "b").where(_overlap_enough(percent)).select("a", "b")
 
 
+def _open_rows(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, class, group, largest) of the buckets that hold several groups."""
+    named = (members.join(roots, F.col("class") == F.col("node"), "left")
+             .select("key", "class", F.coalesce("root", "class").alias("group")))
+    sizes = named.groupBy("key", "group").agg(F.count("*").alias("size"))
+    mixed = (sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
+                                      F.count("*").alias("held")).where("held > 1").select("key", "largest"))
+    return named.join(mixed, "key")
+
+
+def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different groups that meet around the same
+    largest group. Both sides are dealt to blocks of about ``BLOCK`` elements,
+    and each block of outsiders meets each block of members."""
+    around = (rows.select("largest", "class", "group").distinct().join(sets, "class")
+              .withColumn("asks", F.col("group") != F.col("largest")))
+    parts = around.groupBy("largest").agg(
+        F.floor(F.sum("n") / BLOCK).alias("last_j"),
+        F.floor(F.sum(F.when(F.col("asks"), F.col("n")).otherwise(0)) / BLOCK).alias("last_i"))
+    dealt = around.join(parts, "largest")
+    own = lambda last: F.pmod(F.xxhash64("class"), F.col(last) + 1)
+    every = lambda last: F.explode(F.sequence(F.lit(0).cast("long"), F.col(last)))
+    columns = ["largest", "asks", "class", "group", "n", "sketch", "set"]
+    asking = dealt.where("asks").select(*columns, own("last_i").alias("i"), every("last_j").alias("j"))
+    asked = dealt.withColumn("asks", F.lit(False)).select(*columns, own("last_j").alias("j"), every("last_i").alias("i"))
+    return (asking.unionByName(asked).groupBy("largest", "i", "j")
+            .applyInArrow(_compare_block(percent), "a long, b long"))
+
+
+def _compare_block(percent: int):
+    def compare(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy()
+        column = lambda name: block.column(name).to_numpy()
+        classes, group, n = column("class"), column("group"), column("n")
+        sketch = np.stack(column("sketch")).astype(np.int64).view(np.uint64)
+        sets = column("set")
+        held = np.flatnonzero(~asks)
+        found = []
+        if len(held):
+            elements, item = np.unique(np.concatenate(sets[held]), return_inverse=True)
+            starts = np.cumsum(n[held]) - n[held]
+            for x in np.flatnonzero(asks).tolist():
+                apart = np.bitwise_count(sketch[held] ^ sketch[x]).sum(axis=1, dtype=np.int64)
+                near = ((group[held] != group[x]) & ((100 + percent) * apart <= (100 - percent) * (n[held] + n[x]))
+                        & (100 * np.minimum(n[held], n[x]) >= percent * np.maximum(n[held], n[x])))
+                if near.any():
+                    both = np.add.reduceat(np.isin(elements, sets[x])[item], starts, dtype=np.int64)
+                    linked = held[near & (100 * both >= percent * (n[held] + n[x] - both))]
+                    # One link to each group ties all of it.
+                    _, first = np.unique(group[linked], return_index=True)
+                    found += [(classes[x], classes[y]) for y in linked[first]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    compare.__annotations__ = {"block": pa.Table, "return": pa.Table}
+    return compare
+
+
 def groups(buckets: DataFrame, sets: DataFrame, run: RunTables, percent: int) -> DataFrame:
     """(node, root) of each class linked to a smaller one, directly or not.
 
-    First each class is compared with the head it shares most buckets with,
-    which joins large groups of copies at once. Then, in every bucket that
-    still holds several groups, the members outside its largest group are
-    compared with all members of other groups. So each pair that meets in a
-    bucket is either compared or already in one group.
+    Three passes compare more and more. First each class meets the head it
+    shares most buckets with. Then, in each bucket that still holds several
+    groups, every member outside the largest meets one member of it, another in
+    each bucket. Both take no more comparisons than there are bucket members,
+    and they join large groups of copies. Last, around each largest group of a
+    bucket that is still mixed, the members outside it are compared with all
+    that meet there, in blocks. So each pair that meets in a bucket is either
+    compared or already in one group, and no list of pairs is ever formed.
     """
     shared = buckets.groupBy("class", "head").agg(F.count("*").alias("times"))
     best = shared.groupBy("class").agg(F.max_by("head", F.struct("times", "head")).alias("a"))
-    first = run.keep(similar(best.select("a", F.col("class").alias("b")), sets, percent), "first-links")
-    roots = connected(first, run)
-
-    members = buckets.select("key", "class").union(buckets.select("key", F.col("head").alias("class"))).distinct()
-    named = (members.join(roots, F.col("class") == F.col("node"), "left")
-             .select("key", "class", F.coalesce("root", "class").alias("group")))
-    sizes = named.groupBy("key", "group").agg(F.count("*").alias("size"))
-    mixed = (sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
-                                      F.count("*").alias("held")).where("held > 1").select("key", "largest"))
-    open_rows = run.keep(named.join(mixed, "key"), "open")
-    rest = open_rows.where("group <> largest").select("key", F.col("class").alias("x"), F.col("group").alias("gx"))
-    pairs = (rest.join(open_rows, "key").where("gx <> group")
-             .select(F.least("x", "class").alias("a"), F.greatest("x", "class").alias("b")).distinct())
-    second = run.keep(similar(pairs, sets, percent), "second-links")
-    if second.isEmpty():
-        return roots
-    return connected(first.union(second), run)
+    links = run.keep(similar(best.select("a", F.col("class").alias("b")), sets, percent), "links")
+    roots = connected(links, run)
+    members = run.keep(buckets.select("key", "class").union(buckets.select("key", F.col("head").alias("class")))
+                       .distinct(), "members")
+
+    ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    rows = run.keep(_open_rows(members, roots), "open")
+    chosen = rows.where("group = largest").groupBy("key").agg(
+        F.min_by("class", F.xxhash64("key", "class")).alias("one"))
+    pairs = rows.where("group <> largest").join(chosen, "key").select(*ordered("class", "one")).distinct()
+    links = run.keep(links.union(similar(pairs, sets, percent)), "links")
+    roots = connected(links, run)
+
+    rows = run.keep(_open_rows(rows.select("key", "class"), roots), "open")
+    found = run.keep(_links_in_blocks(rows, sets, percent), "links")
+    return roots if found.isEmpty() else connected(links.union(found), run)
