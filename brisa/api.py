@@ -127,13 +127,13 @@ def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship mart: daily energy beside national weather."""
-    return Model(spark, tables_dir).mart()
+    """The flagship mart: daily energy beside national weather, as stored in the mart table."""
+    return _warehouse(spark, "daily-mart").overwrite(Model(spark, tables_dir).mart(), "mart")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar rows for the mart's dates: yyyyMMdd key, parts, ISO week, weekday (Sunday = 1), weekend flag."""
-    return gold.dim_date(Model(spark, tables_dir).mart())
+    return _warehouse(spark, "dim-date").overwrite(gold.dim_date(Model(spark, tables_dir).mart()), "dim_date")
 
 
 def weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +208,19 @@ def check_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eighteen checks of silver and the mart with their failures and pass flag."""
-    return quality.quality_report(_silver_gold(spark, tables_dir))
+    """All eighteen checks of silver and the mart with their failures and pass
+    flag. Silver and the mart are stored once and checked as stored; the report
+    is a table too, written before a failed check fails the run."""
+    wh = _warehouse(spark, "quality-report")
+    tables = _silver_gold(spark, tables_dir)
+    stored = side_by_side(*[lambda n=n, t=t: wh.overwrite(t, n) for n, t in tables.items() if n != quality.MART])
+    checked = dict(zip([n for n in tables if n != quality.MART], stored))
+    enriched = gold.enrich_generation(checked[quality.FACT_GENERATION], checked[quality.DIM_TECHNOLOGY])
+    mart = gold.daily_mart(gold.daily_energy(enriched), gold.daily_weather(checked[quality.FACT_WEATHER]))
+    checked[quality.MART] = wh.overwrite(mart, quality.MART)
+    report = wh.overwrite(quality.quality_report(checked), "quality_report")
+    gold_plan.fail_on_violations(report)
+    return report
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +349,10 @@ def _day_span(df: DataFrame, column: str) -> tuple[dt.date, dt.date]:
 
 
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every download attempt labelled valid, not_json or wrong_shape."""
+    """Every download attempt labelled valid, not_json or wrong_shape. Attempts
+    that are not valid go to the table ``quarantine_downloads`` with their payload."""
+    validated = _validated(spark, tables_dir)
+    _warehouse(spark, "validate-payloads").overwrite(validated.where("status <> 'valid'"), "quarantine_downloads")
     return _validated(spark, tables_dir).drop("downloaded_at", "payload")
 
 
@@ -398,8 +412,10 @@ def download_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One audit row per file the landing would write, with the UTF-8 byte length."""
-    return lake.raw_manifest(lake.landing_selection(_validated(spark, tables_dir)))
+    """One audit row per file the landing would write, with the UTF-8 byte
+    length, stored as a table outside the feed folders."""
+    rows = lake.raw_manifest(lake.landing_selection(_validated(spark, tables_dir)))
+    return _warehouse(spark, "raw-manifest").overwrite(rows, "manifest")
 
 
 def download_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,6 +451,8 @@ def read_raw_window(spark: SparkSession, tables_dir: str, start: dt.date | None
     if start is None or end is None:
         start, end = _day_span(records, "file_day")
     lake.check_range(start, end)
+    _warehouse(spark, "read-raw-window").overwrite(
+        incremental.missing_days(spark, records, start, end), "days_without_file")
     window = records.where(F.col("file_day").between(F.lit(start), F.lit(end)))
     return window.select(
         "source_file", "fecha", "indicativo", "nombre", "provincia", "altitud", "tmed", "prec", "tmin", "tmax",

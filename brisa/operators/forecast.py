@@ -15,6 +15,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brisa.session import shared_dir
+
 WEATHER_FEATURES = [
     "temperatura_media_espana_c", "temperatura_minima_media_espana_c", "temperatura_maxima_media_espana_c",
     "precipitacion_media_mm", "velocidad_media_viento", "racha_maxima_media_viento", "horas_sol_media",
@@ -50,6 +52,7 @@ def renewable_share_forecast(mart: DataFrame, holdout_fraction: float = 0.2, see
     # The cutoff is one row, attached to every day by a broadcast join. The
     # feature table (one row per day) is checkpointed because fitting scans
     # it many times.
+    shared_dir(known.sparkSession)  # a place for the checkpoint
     split = (known.withColumn("_k", F.lit(1)).join(F.broadcast(cutoff.withColumn("_k", F.lit(1))), "_k")
              .withColumn("split", F.when(F.col("fecha") < F.col("cutoff"), "train").otherwise("test"))
              .drop("_k", "cutoff")).checkpoint()

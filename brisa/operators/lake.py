@@ -40,7 +40,8 @@ def validate_payloads(downloads: DataFrame) -> DataFrame:
     """Label each attempt 'valid', 'not_json' or 'wrong_shape', and whether
     its requested date is a real yyyy-MM-dd day."""
     p = F.col("payload")
-    parsed = F.try_parse_json(p).isNotNull()
+    # Between two other elements, exactly one whole document makes three.
+    parsed = F.coalesce(F.json_array_length(F.concat(F.lit("[0,"), p, F.lit(",0]"))) == 3, F.lit(False))
     keys = F.json_object_keys(p)
     object_ok = F.coalesce(F.array_contains(keys, "data") & F.array_contains(keys, "included"), F.lit(False))
     list_ok = F.json_array_length(p).isNotNull()
@@ -87,14 +88,28 @@ def raw_manifest(selection: DataFrame) -> DataFrame:
     )
 
 
+def numbers_as_text(document: Column) -> Column:
+    """A JSON document with its numbers put in quotes, so that parsing keeps
+    them as written. Strings are matched whole, which leaves digits in them alone."""
+    marked = F.regexp_replace(document, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
+def weather_elements(document: Column) -> Column:
+    """The records of a landed weather document. Each element is parsed alone,
+    so an odd one, which gives a record without fields, costs no other."""
+    record = "struct<%s>" % ", ".join(f"`{f.name}`: string" for f in WEATHER_RECORD.fields)
+    elements = F.from_json(numbers_as_text(document), "struct<data: array<string>>")["data"]
+    return F.transform(elements, lambda e: F.from_json(e, record))
+
+
 def download_weather_records(selection: DataFrame) -> DataFrame:
     """One row per element of each selected weather payload, fields as text."""
     weather = selection.where((F.col("source") == WEATHER[0]) & (F.col("dataset") == WEATHER[1]))
     docs = weather.select(
         "download_id", "scope", F.date_format("requested_date", "yyyy-MM-dd").alias("requested_date"),
-        F.from_json("document", "struct<data: array<struct<%s>>>" % ", ".join(
-            f"`{f.name}`: string" for f in WEATHER_RECORD.fields)).alias("doc"))
-    rows = docs.select("download_id", "scope", "requested_date", F.explode("doc.data").alias("r"))
+        weather_elements(F.col("document")).alias("records"))
+    rows = docs.select("download_id", "scope", "requested_date", F.explode("records").alias("r"))
     fields = ["fecha", "indicativo", "nombre", "provincia", "altitud", "tmed", "prec", "tmin", "tmax",
               "velmedia", "racha", "sol", "dir", "hrMedia", "hrMax", "hrMin"]
     return rows.select("download_id", "scope", "requested_date", *[F.col(f"r.{f}").alias(f) for f in fields])

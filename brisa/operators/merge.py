@@ -27,15 +27,19 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
     source take every source column, NULLs included, except ``preserve``
     columns, which keep the target's value when the key was there (the
     earliest one if the target repeats the key). ``source`` must hold one
-    row per key. A missing target is created from the source.
+    row per key. A missing target is created from the source. Columns
+    that only one side has stay: those the source lacks keep the target's
+    values, and are NULL for new keys.
 
     Key columns are renamed on one side before each join, so the two inputs
     may come from the same lineage without their columns being confused.
     """
-    columns = source.columns
     if target is None:
         return source
-    target = target.select(*columns)
+    only_stored = [c for c in target.columns if c not in source.columns]
+    source = source.select("*", *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in only_stored])
+    preserve = [*(c for c in preserve if c in target.columns), *only_stored]
+    columns = source.columns
     source_keys = source.select(*[F.col(k).alias("_s_" + k) for k in keys])
     kept = target.join(source_keys, _null_safe_on(keys, "_s_"), "left_anti")
     if preserve:
@@ -48,7 +52,7 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: list[str],
         ])
     else:
         merged = source
-    return kept.unionByName(merged)
+    return kept.unionByName(merged, allowMissingColumns=True)
 
 
 def upsert_dimension(target: DataFrame | None, source: DataFrame, key: str) -> DataFrame:

@@ -168,23 +168,23 @@ def station_reading_anomalies(fact: DataFrame, dim_station: DataFrame) -> DataFr
     all its days); and a mean temperature far from the province's median
     that day ('province_neighbours', robust to the province's own spread
     through the median absolute deviation). Returns one row per flagged
-    (fecha, estacion_id, check) with the value and the value expected.
+    (fecha, estacion_id, check, detail) with the value and the value expected.
     """
     rows = with_province(fact, dim_station)
     t = F.col("temperatura_media_c")
 
-    impossible = rows.select(
-        "fecha", "estacion_id", "provincia",
-        F.when(F.col("temperatura_minima_c") > F.col("temperatura_maxima_c"), F.lit("tmin_above_tmax"))
-        .when(F.col("humedad_media_pct") > 100, F.lit("humidity_above_100"))
-        .when(F.col("humedad_media_pct") < 0, F.lit("humidity_below_0"))
-        .when(F.col("precipitacion_mm") < 0, F.lit("negative_precipitation"))
-        .when(F.col("velocidad_media_viento") < 0, F.lit("negative_wind"))
-        .when(F.col("horas_sol") > 24, F.lit("sunshine_above_24h")).alias("detail"),
-        F.coalesce(F.col("temperatura_minima_c"), F.col("humedad_media_pct").cast("double"),
-                   F.col("precipitacion_mm"), F.col("velocidad_media_viento"), F.col("horas_sol")).alias("value"),
-    ).where(F.col("detail").isNotNull()).select(
-        "fecha", "estacion_id", "provincia", F.lit("impossible").alias("check"), "detail", "value",
+    # Each broken rule gives a row with the value that breaks it.
+    broken = F.array_compact(F.array(*[
+        F.when(condition, F.struct(F.lit(detail).alias("detail"), F.col(value).cast("double").alias("value")))
+        for detail, value, condition in [
+            ("tmin_above_tmax", "temperatura_minima_c", F.col("temperatura_minima_c") > F.col("temperatura_maxima_c")),
+            ("humidity_above_100", "humedad_media_pct", F.col("humedad_media_pct") > 100),
+            ("humidity_below_0", "humedad_media_pct", F.col("humedad_media_pct") < 0),
+            ("negative_precipitation", "precipitacion_mm", F.col("precipitacion_mm") < 0),
+            ("negative_wind", "velocidad_media_viento", F.col("velocidad_media_viento") < 0),
+            ("sunshine_above_24h", "horas_sol", F.col("horas_sol") > 24)]]))
+    impossible = rows.select("fecha", "estacion_id", "provincia", F.explode(broken).alias("b")).select(
+        "fecha", "estacion_id", "provincia", F.lit("impossible").alias("check"), "b.detail", "b.value",
         F.lit(None).cast("double").alias("expected"), F.lit(None).cast("double").alias("score"))
 
     history = rows.where(t.isNotNull()).groupBy("estacion_id").agg(

@@ -58,7 +58,7 @@ def backfill_raw(wh: Warehouse, lake_root: str, feeds: DataFrame, inventory: Dat
               .join(selection, ["source", "dataset", "scope", "day"], "left")
               .withColumn("status", F.when(F.col("_present") & F.lit(not overwrite), F.lit("skipped"))
                           .when(F.col("document").isNotNull(), F.lit("loaded")).otherwise(F.lit("failed"))))
-    status = wh.overwrite(status.drop("_present"), "backfill_days", reads_target=False)
+    status = wh.overwrite(status.drop("_present"), "backfill_days")
     to_land = status.where(F.col("status") == "loaded").withColumnRenamed("day", "requested_date")
     raw_sink.write_documents(to_land, lake_root, overwrite=True).count()
     wh.overwrite(lake.raw_manifest(to_land), "manifest")
@@ -121,10 +121,8 @@ def catch_up_incremental(wh: Warehouse, feeds: DataFrame, docs: DataFrame, recor
             job(wh, data, start, end, loaded_at)
             progress = wh.spark.createDataFrame(
                 [(feed[0], feed[1], start, end)], "source string, dataset string, window_start date, window_end date")
-            # One folder per finished window: the feeds record their progress
-            # concurrently, and a repeated window rewrites its own record.
-            progress.write.mode("overwrite").parquet(
-                f"{wh.path('catch_up_progress')}/window={feed[0]}~{feed[1]}~{start.isoformat()}")
+            # One part per finished window: a repeated window replaces its own.
+            wh.put(progress, "catch_up_progress", f"{feed[0]}~{feed[1]}~{start.isoformat()}")
 
     side_by_side(*[lambda f=f: run_feed(f) for f in jobs if f in settings])
     return wh.read("fact_generation")
@@ -162,7 +160,7 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
         results[feed] = job(wh, data, start, end, loaded_at)
 
     side_by_side(*[lambda f=f: run(f) for f in jobs if f in windows])
-    gold = gold_plan.build_gold(wh, fail_on_violation=False)
+    gold = gold_plan.build_gold(wh)
     summary = spark.createDataFrame([(f[0], f[1], *windows[f]) for f in results],
                                     "source string, dataset string, window_start date, window_end date")
     gaps = None

@@ -49,10 +49,15 @@ def build_gold(wh: Warehouse, fail_on_violation: bool = True) -> GoldResult:
     mart = wh.overwrite(mart_rows, "mart")
     calendar = wh.overwrite(gold.dim_date(mart), "dim_date")
     report = wh.overwrite(quality.quality_report({**tables, quality.MART: mart}), "quality_report")
+    if fail_on_violation:
+        fail_on_violations(report)
+    return GoldResult(mart, calendar, report)
+
+
+def fail_on_violations(report: DataFrame) -> None:
     failed = _failures(report)
-    if failed and fail_on_violation:
+    if failed:
         raise QualityCheckFailed(f"data checks failed: {failed}")
-    return GoldResult(mart, calendar, report)
 
 
 def orphan_dates(wh: Warehouse) -> DataFrame:

@@ -32,7 +32,7 @@ def full_refresh_balance(wh: Warehouse, docs: DataFrame, feeds: DataFrame | None
     which also cuts the lineage back to the JSON scan; the silver tables
     are then written side by side.
     """
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     flat = bronze.flatten_balance(docs, loaded_at)
     stored = wh.overwrite(flat, "bronze_balance", period_from=leading_date("datetime"))
     fact_rows = silver.fact_generation(stored).select(*FACT_GENERATION_COLUMNS)
@@ -52,7 +52,7 @@ def full_refresh_weather(wh: Warehouse, records: DataFrame, loaded_at: dt.dateti
                          keep_extra: bool = True) -> RefreshResult:
     """Rebuild weather bronze (undeclared fields kept), the station dimension
     and the weather fact from every weather record."""
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     flat = bronze.flatten_weather(records, loaded_at, keep_extra=keep_extra)
     stored = wh.overwrite(flat, "bronze_weather", period_from=iso_date("fecha"))
     fact_rows = silver.fact_weather(stored).select(*FACT_WEATHER_COLUMNS)

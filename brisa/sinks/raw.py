@@ -28,7 +28,9 @@ def write_documents(docs: DataFrame, lake_root: str, overwrite: bool = False) ->
 
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+        # Hadoop writes local addresses with one slash, Arrow needs three.
+        local = root.removeprefix("file:") if "://" not in root else None
+        fs, base = pafs.FileSystem.from_uri(f"file://{local}" if local else root)
         for pdf in batches:
             written = []
             for path, document in zip(pdf["path"], pdf["document"]):

@@ -1,30 +1,38 @@
-"""A folder of Parquet tables, named layer/table, with staged writes.
-
-Facts and bronze are partitioned by a period (month or day, the store's
-grain) derived from their key, so an upsert reads and rewrites only the
-periods its batch touches (dynamic partition overwrite) and a row never
-moves between partitions. Months suit small lakes; with day partitions a
-daily run over a lookback window rewrites only the window's days however
-large each month has grown. Every
-rewrite is first materialised in a staging folder: a table is never
-overwritten while the same files are being read, and a failed write leaves
-the previous table readable. Recovery is a rerun; merges are idempotent.
-Writes are single-writer per table.
+"""A folder of Parquet tables, named layer/table, whose writes never destroy rows.
+
+Every write puts its files in a folder of its own and then adds a small
+version file that lists the folders the table now consists of. Readers take the
+newest version file, so they see a write whole or not at all, and a failed
+write leaves the table as it was. Recovery is a rerun; merges are idempotent.
+
+Facts and bronze are cut into periods (month or day, the store's grain) derived
+from their key, so an upsert reads and rewrites only the periods its batch
+touches. Months suit small lakes; with days a run over a lookback window
+rewrites only the window's days however large each month has grown. A table has
+one writing process at a time.
+
+The files of versions that this store object replaced are deleted once a later
+version is in place too. Those that an earlier run left behind are not touched:
+any folder under ``data`` that the newest version does not list can go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brisa.operators.merge import upsert
 from brisa.schemas import TABLES
 
 PARTITION = "period"
+_PUBLISH = threading.Lock()
 _FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
@@ -49,6 +57,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     grain: str = "month"
+    _replaced: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
+    _made: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def period_of(self, day: Column) -> Column:
         return period_of(day, self.grain)
@@ -56,86 +66,120 @@ class Warehouse:
     def periods_between(self, start, end) -> list[str]:
         return periods_between(start, end, self.grain)
 
+    def touched(self, df: DataFrame, day: Column) -> list[str]:
+        """The periods a batch touches: a few values."""
+        return [r[0] for r in df.select(self.period_of(day)).distinct().collect()]
+
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{TABLES.get(table, table)}"
 
-    def _fs_exists(self, path: str) -> bool:
-        """True when the folder holds data: files or partition folders whose
-        names do not start with '_' or '.' (Spark's markers and staging)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+    def _fs(self, path: str):
+        hpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
+
+    def _names(self, path: str) -> list[str]:
+        fs, hpath = self._fs(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _version(self, table: str) -> tuple[int, dict | None]:
+        """Number and content of the newest version file."""
+        names = [n for n in self._names(f"{self.path(table)}/versions") if n.endswith(".json") and n[0].isdigit()]
+        if not names:
+            return 0, None
+        fs, hpath = self._fs(f"{self.path(table)}/versions/{names[-1]}")
+        stream = fs.open(hpath)
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(names[-1].split(".")[0]), json.loads(text)
+
+    def _publish(self, table: str, schema: StructType, parts: dict[str, str], replace: list[str] | None) -> None:
+        """Make ``parts`` (name to folder) the table, or with ``replace`` put
+        them in the place of the parts of those names."""
+        with _PUBLISH:
+            number, old = self._version(table)
+            before = old["parts"] if old else {}
+            fields = {f.name: f for f in schema.fields}
+            if replace is not None and old:
+                parts = {k: v for k, v in before.items() if k not in replace} | parts
+                earlier = StructType.fromJson(old["schema"]).fields
+                fields = {f.name: f for f in earlier} | {k: f for k, f in fields.items() if k not in {e.name for e in earlier}}
+            content = json.dumps({"schema": StructType(list(fields.values())).jsonValue(), "parts": parts})
+            folder = f"{self.path(table)}/versions"
+            fs, temporary = self._fs(f"{folder}/.{uuid.uuid4().hex}")
+            stream = fs.create(temporary)
+            stream.write(bytearray(content.encode()))
+            stream.close()
+            if not fs.rename(temporary, self._fs(f"{folder}/{number + 1:010d}.json")[1]):
+                raise RuntimeError(f"another process is writing {table}")
+            # Frames read from the version before this one stay readable.
+            for gone in self._replaced.pop(table, []):
+                fs.delete(self._fs(gone)[1], True)
+                self._made.discard(gone)
+            self._replaced[table] = [f for f in before.values() if f not in parts.values() and f in self._made]
+
+    def _write(self, df: DataFrame, table: str, partition: bool) -> dict[str, str]:
+        """Write rows to a new folder; returns the parts written."""
+        folder = f"{self.path(table)}/data/{uuid.uuid4().hex}"
+        if not partition:
+            df.write.parquet(folder)
+            parts = {"": folder}
+        else:
+            # Group each period's rows into few tasks, so a period becomes a few
+            # files rather than one per task; adaptive execution splits a period
+            # that is too large and merges small ones.
+            df.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
+            parts = {n.partition("=")[2]: f"{folder}/{n}" for n in self._names(folder) if n.startswith(f"{PARTITION}=")}
+        self._made.update(parts.values())
+        return parts
 
     def exists(self, table: str) -> bool:
-        return self._fs_exists(self.path(table))
+        return self._version(table)[1] is not None
 
-    def read(self, table: str, keep_partition: bool = False) -> DataFrame | None:
-        """The table, or None when it was never written."""
-        if not self.exists(table):
+    def read(self, table: str, periods: list[str] | None = None) -> DataFrame | None:
+        """The table, or only some periods of it; None when it was never written."""
+        _, version = self._version(table)
+        if version is None:
             return None
-        df = self.spark.read.parquet(self.path(table))
-        return df if keep_partition or PARTITION not in df.columns else df.drop(PARTITION)
-
-    @staticmethod
-    def _by_period(df: DataFrame) -> DataFrame:
-        # Group each period's rows into few tasks before a partitioned write,
-        # so a period becomes a few files rather than one per task; adaptive
-        # execution splits a period that is too large and merges small ones.
-        return df.hint("rebalance", PARTITION)
-
-    def stage(self, df: DataFrame, table: str, partition: bool) -> DataFrame:
-        """Materialise ``df`` in a staging folder and read it back, cutting
-        its lineage to the table it was derived from."""
-        staging = f"{self.root.rstrip('/')}/_staging/{TABLES.get(table, table)}/{uuid.uuid4().hex}"
-        writer = (self._by_period(df) if partition else df).write.mode("overwrite")
-        if partition:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(staging)
-        return self.spark.read.parquet(staging)
-
-    def overwrite(self, df: DataFrame, table: str, period_from: Column | None = None,
-                  reads_target: bool = False) -> DataFrame:
-        """Replace a table's rows and schema; partitioned by period when
-        ``period_from`` gives the date a row's partition derives from. A
-        ``df`` computed from the table itself is staged first."""
-        partition = period_from is not None
-        if partition:
-            df = df.withColumn(PARTITION, self.period_of(period_from))
-        if reads_target:
-            df = self.stage(df, table, partition)
-        elif partition:
-            df = self._by_period(df)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(self.path(table))
+        schema = StructType.fromJson(version["schema"])
+        folders = [f for name, f in sorted(version["parts"].items()) if periods is None or name in periods]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def overwrite(self, df: DataFrame, table: str, period_from: Column | None = None) -> DataFrame:
+        """Replace a table's rows and schema; cut into periods when
+        ``period_from`` gives the date a row's period derives from. ``df`` may
+        be computed from the table itself."""
+        rows = df if period_from is None else df.withColumn(PARTITION, self.period_of(period_from))
+        self._publish(table, df.schema, self._write(rows, table, period_from is not None), None)
+        return self.read(table)
+
+    def put(self, df: DataFrame, table: str, part: str) -> None:
+        """Write one named part of a table, in the place of an earlier one of
+        that name, so a repeated batch replaces its own rows."""
+        written = self._write(df, table, False)
+        self._publish(table, df.schema, {part: written[""]}, [part])
+
+    def replace_periods(self, df: DataFrame, table: str, period_from: Column, periods: list[str]) -> DataFrame:
+        """Replace all rows of some periods."""
+        rows = df.withColumn(PARTITION, self.period_of(period_from))
+        self._publish(table, df.schema, self._write(rows, table, True), periods)
         return self.read(table)
 
     def upsert(self, source: DataFrame, table: str, keys: list[str], preserve: list[str] | tuple[str, ...] = (),
                period_from: Column | None = None, periods: list[str] | None = None) -> DataFrame:
         """Merge ``source`` into a table (see ``operators.merge.upsert``).
 
-        For a partitioned table only the periods the source touches are read
-        and rewritten: ``periods`` when the caller knows them (a superset is
-        fine), else the source's periods, a few values per batch.
+        For a table cut into periods only those the source touches are read and
+        rewritten: ``periods`` when the caller knows them (a superset is fine),
+        else the source's own.
         """
         if period_from is None:
-            merged = upsert(self.read(table), source, keys, preserve)
-            return self.overwrite(merged, table, reads_target=True)
-        source = source.withColumn(PARTITION, self.period_of(period_from))
+            return self.overwrite(upsert(self.read(table), source, keys, preserve), table)
         if periods is None:
-            periods = [r[0] for r in source.select(PARTITION).distinct().collect()]
-        current = self.read(table, keep_partition=True)
-        if current is not None:
-            current = current.where(F.col(PARTITION).isin(periods))
-        merged = upsert(current, source, keys, [*preserve])
-        staged = self.stage(merged, table, True)
-        (staged.write.mode("overwrite" if self.exists(table) else "errorifexists")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(self.path(table)))
-        return self.read(table)
+            periods = self.touched(source, period_from)
+        merged = upsert(self.read(table, periods), source, keys, preserve)
+        return self.replace_periods(merged, table, period_from, periods)
 
 
 def publish_model(wh: Warehouse, df: DataFrame, layer: str, name: str) -> DataFrame:

@@ -12,11 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from brisa.functions.text import day_from_parts
-from brisa.operators.lake import check_range
-from brisa.schemas import BALANCE, BALANCE_DOC, WEATHER_DOC
+from brisa.operators.lake import check_range, weather_elements
+from brisa.schemas import BALANCE, BALANCE_DOC, WEATHER, WEATHER_DOC
 
 _PARTS = [StructField("year", IntegerType()), StructField("month", IntegerType()), StructField("day", IntegerType())]
 
@@ -47,16 +47,15 @@ def read_weather_records(spark: SparkSession, lake_root: str, start: dt.date | N
                          end: dt.date | None = None) -> DataFrame:
     """Weather records of the landed files, one row per record, with
     ``source_file`` and ``file_day``."""
-    from brisa.schemas import WEATHER
-
-    docs = read_raw(spark, lake_root, WEATHER, start, end)
-    return docs.select("source_file", "file_day", F.explode("data").alias("r")).select("source_file", "r.*", "file_day")
-
-
-def with_lineage(df: DataFrame, loaded_at=None) -> DataFrame:
-    """Stamp rows read from files with their file and one load time."""
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
-    return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn("loaded_at", stamp)
+    check_range(start or dt.date.min, end or dt.date.max)
+    files = (spark.read.schema(StructType([StructField("value", StringType()), *_PARTS])).option("wholetext", True)
+             .option("pathGlobFilter", "data*.json").text(f"{lake_root.rstrip('/')}/{WEATHER[0]}/{WEATHER[1]}"))
+    day = day_from_parts("year", "month", "day")
+    if start is not None or end is not None:
+        files = files.where(day.between(F.lit(start or dt.date.min), F.lit(end or dt.date.max)))
+    rows = files.select(F.col("_metadata.file_path").alias("source_file"), day.alias("file_day"),
+                        F.explode(weather_elements(F.col("value"))).alias("r"))
+    return rows.where(~F.col("source_file").endswith(".metadata.json")).select("source_file", "r.*", "file_day")
 
 
 def read_raw_day(spark: SparkSession, lake_root: str, feed: tuple[str, str], day: dt.date,

@@ -17,7 +17,7 @@ from brisa.schemas import (
     FACT_WEATHER_COLUMNS,
     WEATHER_RECORD,
 )
-from brisa.sinks.tables import PARTITION, Warehouse
+from brisa.sinks.tables import Warehouse
 
 # Rows of a landing folder carry the day of the file they came in.
 FILE_DAY = StructField("file_day", DateType())
@@ -25,7 +25,7 @@ WEATHER_LANDING = StructType([StructField("source_file", StringType()), *WEATHER
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def keep_latest(existing: DataFrame | None, candidates: DataFrame, keys: list[str], order: list[Column],
@@ -43,22 +43,18 @@ def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[st
                  date_column: str = "fecha") -> None:
     """Merge newly arrived rows into a partitioned table, rewriting only the
     periods they touch (a few values per micro-batch)."""
-    candidates = candidates.withColumn(PARTITION, wh.period_of(F.col(date_column)))
-    periods = [r[0] for r in candidates.select(PARTITION).distinct().collect()]
+    periods = wh.touched(candidates, F.col(date_column))
     if not periods:
         return
-    current = wh.read(table, keep_partition=True)
+    current = wh.read(table, periods)
     if current is not None:
-        current = current.where(F.col(PARTITION).isin(periods)).select(*candidates.columns)
-    merged = keep_latest(current, candidates, keys, order)
-    staged = wh.stage(merged, table, True)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
-        wh.path(table))
+        current = current.select(*candidates.columns)
+    wh.replace_periods(keep_latest(current, candidates, keys, order), table, F.col(date_column), periods)
 
 
-def _append_batch(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> None:
-    # Each batch owns one folder, so a replayed batch overwrites its own rows.
-    df.write.mode("overwrite").parquet(f"{wh.path(table)}/batch_id={batch_id}")
+def append_batch(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> None:
+    """Each batch owns one part, so a replayed batch replaces its own rows."""
+    wh.put(df, table, f"batch-{batch_id}")
 
 
 def _weather_order() -> list[Column]:
@@ -72,8 +68,8 @@ def apply_weather_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataF
     the weather fact. Returns the batch's (fecha) days."""
     loaded_at = _now()
     batch = batch.persist()
-    _append_batch(wh, bronze.flatten_weather(batch, loaded_at), "bronze_weather_stream", batch_id)
-    _append_batch(wh, silver.quarantine_weather(batch), "quarantine_weather_stream", batch_id)
+    append_batch(wh, bronze.flatten_weather(batch, loaded_at), "bronze_weather_stream", batch_id)
+    append_batch(wh, silver.quarantine_weather(batch), "quarantine_weather_stream", batch_id)
     facts = silver.fact_weather(batch).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
     candidates = facts.select(*FACT_WEATHER_COLUMNS).withColumn("file_day", path_day("source_file"))
     merge_latest(wh, "fact_weather", candidates, ["fecha", "estacion_id"], _weather_order())
@@ -110,10 +106,8 @@ def stream_weather_fact(spark: SparkSession, landing_dir: str, wh: Warehouse, ch
 def refresh_daily_weather(wh: Warehouse, days: DataFrame) -> None:
     """Recompute the daily means of the given days from the stored fact, so
     a revision replaces its station's contribution instead of adding to it."""
-    fact = wh.read("fact_weather", keep_partition=True)
-    touched = days.withColumn(PARTITION, wh.period_of(F.col("fecha")))
-    periods = [r[0] for r in touched.select(PARTITION).distinct().collect()]
-    rows = fact.where(F.col(PARTITION).isin(periods)).join(days, "fecha", "left_semi").drop(PARTITION, "file_day")
+    fact = wh.read("fact_weather", wh.touched(days, F.col("fecha")))
+    rows = fact.join(days, "fecha", "left_semi").drop("file_day")
     wh.upsert(gold.daily_weather(rows), "daily_weather", ["fecha"], period_from=F.col("fecha"))
 
 
@@ -142,7 +136,7 @@ def apply_balance_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     loaded_at = _now()
     batch = batch.persist()
     flat = bronze.flatten_balance(batch, loaded_at)
-    _append_batch(wh, flat, "bronze_balance_stream", batch_id)
+    append_batch(wh, flat, "bronze_balance_stream", batch_id)
     facts = (silver.fact_generation(flat).select(*FACT_GENERATION_COLUMNS)
              .withColumn("file_day", path_day("source_file")))
     merge_latest(wh, "fact_generation", facts, ["fecha", "tecnologia_id"], _generation_order())
@@ -163,7 +157,7 @@ def apply_balance_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     current = wh.read("dim_technology_stream")
     merged = keep_latest(current, dim_rows if current is None else dim_rows.select(*current.columns),
                          ["tecnologia_id"], _technology_order())
-    wh.overwrite(merged, "dim_technology_stream", reads_target=True)
+    wh.overwrite(merged, "dim_technology_stream")
     batch.unpersist()
 
 

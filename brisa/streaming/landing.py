@@ -11,7 +11,7 @@ from brisa.operators import lake
 from brisa.sinks import raw as raw_sink
 from brisa.sinks.tables import Warehouse
 from brisa.operators.silver import latest_per_key
-from brisa.streaming.facts import _append_batch
+from brisa.streaming.facts import append_batch
 
 LANDED_KEYS = ["source", "dataset", "scope", "requested_date"]
 
@@ -20,23 +20,20 @@ def apply_landing_batch(wh: Warehouse, lake_root: str, batch: DataFrame, batch_i
     """Quarantine invalid attempts, then land each key's newest valid attempt
     when it is newer than what is already landed."""
     validated = lake.validate_payloads(batch).persist()
-    _append_batch(wh, validated.where(F.col("status") != "valid").select(
+    append_batch(wh, validated.where(F.col("status") != "valid").select(
         "download_id", "source", "dataset", "scope", "requested_date", "status"), "quarantine_downloads", batch_id)
-    candidates = lake.landing_selection(validated)
+    candidates = lake.landing_selection(validated).withColumn("landed_batch", F.lit(batch_id).cast("long"))
     current = wh.read("landed_files")
-    cols = [*LANDED_KEYS, "path", "download_id", "downloaded_at"]
+    cols = [*LANDED_KEYS, "path", "download_id", "downloaded_at", "landed_batch"]
     rows = candidates.select(*cols) if current is None else current.select(*cols).unionByName(candidates.select(*cols))
-    state = latest_per_key(rows, LANDED_KEYS, [F.col("downloaded_at").desc(), F.col("download_id").desc()])
-    if current is not None:
-        state = state.join(current.select("download_id", F.lit(True).alias("_old")), "download_id", "left")
-        state = state.withColumn("_new", F.col("_old").isNull()).drop("_old")
-    else:
-        state = state.withColumn("_new", F.lit(True))
-    state = wh.overwrite(state, "landed_files_next", reads_target=True)
-    new = state.where("_new").join(candidates.select("download_id", "document"), "download_id", "inner")
+    # Of equal attempts the one already landed stays, with the batch it came in.
+    state = latest_per_key(rows, LANDED_KEYS, [F.col("downloaded_at").desc(), F.col("download_id").desc(),
+                                               F.col("landed_batch")])
+    state = wh.overwrite(state, "landed_files")
+    # A repeated batch finds its own rows here and lands them again, alike.
+    new = candidates.join(state.where(F.col("landed_batch") == batch_id).select("download_id"), "download_id", "left_semi")
     raw_sink.write_documents(new, lake_root, overwrite=True).count()
-    _append_batch(wh, lake.raw_manifest(new), "manifest_stream", batch_id)
-    wh.overwrite(state.drop("_new"), "landed_files", reads_target=True)
+    append_batch(wh, lake.raw_manifest(new), "manifest_stream", batch_id)
     validated.unpersist()
 
 

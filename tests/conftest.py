@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,11 +8,6 @@ from brisa.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "brisa-tests", 8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Only a local test session may get a folder of its own.
-        folder = tempfile.mkdtemp(prefix="brisa-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

@@ -79,5 +79,5 @@ def test_day_partitions_give_the_same_tables(spark, data_root, scratch):
         incremental.incremental_balance(wh, docs, start, end, T1)
         results[grain] = snapshot(wh.read("fact_generation"))
     assert results["day"] == results["month"]
-    day_folders = Warehouse(spark, f"{scratch}/day", "day").read("fact_generation", keep_partition=True)
-    assert day_folders.where(F.col("period") == "2024-06-03").count() > 0
+    day_folders = Warehouse(spark, f"{scratch}/day", "day").read("fact_generation", ["2024-06-03"])
+    assert day_folders.count() > 0

@@ -87,11 +87,10 @@ def test_model_plans_stay_in_the_jvm(spark, data_root):
 
 def test_partitioned_bronze_read_prunes_months(spark, data_root, scratch):
     from brisa.plans import refresh
-    from brisa.sinks.tables import PARTITION, Warehouse
+    from brisa.sinks.tables import Warehouse
 
     wh = Warehouse(spark, scratch)
     inputs = api.InputTables(spark, f"{data_root}/sf0.001")
     refresh.full_refresh_weather(wh, inputs.weather_records())
-    stored = wh.read("fact_weather", keep_partition=True).where(F.col(PARTITION) == "2024-03")
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert f"PartitionFilters: [isnotnull({PARTITION}" in plan
+    files = wh.read("fact_weather", ["2024-03"]).inputFiles()
+    assert files and all("period=2024-03/" in f for f in files)

@@ -27,7 +27,9 @@ def test_later_valid_attempt_replaces_the_landed_file(spark, scratch):
     ]
     df = spark.createDataFrame(rows, DDL).withColumn("logged_day", F.to_date("downloaded_at"))
     landing_dir = f"{scratch}/landing"
-    df.write.partitionBy("logged_day").parquet(landing_dir)
+    # The source takes files in the order of their times.
+    for day in ("2024-01-02", "2024-01-03", "2024-01-04"):
+        df.where(F.col("logged_day") == day).write.mode("append").partitionBy("logged_day").parquet(landing_dir)
     wh = Warehouse(spark, f"{scratch}/wh")
     schema = df.schema
     out = landing.stream_landing(spark, landing_dir, schema, wh, f"{scratch}/raw", f"{scratch}/ck",
