@@ -87,7 +87,11 @@ def block_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
             key = mix(held + block[order][starts])
             full = np.diff(starts, append=n)
             some_rare = np.logical_or.reduceat(rare[order], starts)
-        front = np.lexsort((key, -full, ~some_rare))[:n * (100 - PERCENT) // PERCENT + 1]
+        # One number per block: rare before common, full before sparse, then by key.
+        rank = key >> np.uint64(7) | (63 - np.minimum(full, 63)).astype(np.uint64) << np.uint64(57)
+        rank |= (~some_rare).astype(np.uint64) << np.uint64(63)
+        wanted = min(n * (100 - PERCENT) // PERCENT + 1, len(rank))
+        front = np.argpartition(rank, wanted - 1)[:wanted]
         keys.append(key[front] & ~np.uint64(1) | (~some_rare[front]).astype(np.uint64))
     return np.concatenate(keys)
 
