@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from brisa.functions.text import iso_date, leading_date, path_day
 from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality, silver, weather
 from brisa.plans import gold as gold_plan
-from brisa.plans import daily, incremental, refresh
+from brisa.plans import daily, incremental, refresh, retract
 from brisa.plans.steps import side_by_side
 from brisa.schemas import BALANCE, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER, WEATHER_FIELDS
 from brisa.session import new_run_dir
@@ -780,5 +780,60 @@ def renewable_share_calendar_profile(spark: SparkSession, tables_dir: str) -> Da
 def system_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per electrical system: days, total pure and renewable generation, and
     the renewable share of the totals and on an average day."""
+    generation = energy.system_generation(InputTables(spark, tables_dir).balance_docs())
+    return energy.system_summary(gold.daily_energy(generation, by=["system"]))
+
+
+def technology_mix_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly energy per technology within each electrical system, with its share of the system's pure generation."""
+    return energy.technology_mix_by_system(energy.system_generation(InputTables(spark, tables_dir).balance_docs()))
+
+
+def feed_freshness_by_system(spark: SparkSession, tables_dir: str,
+                             run_date: dt.date = dt.date(2026, 1, 5)) -> DataFrame:
+    """Days each scope of the active feeds lags behind what the run of ``run_date`` expects."""
+    return lake.feed_freshness_by_system(_inventory(spark, tables_dir), InputTables(spark, tables_dir).feeds(), run_date)
+
+
+def landed_file_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze and silver rows of every landed data file, to find files that brought nothing or were superseded."""
     m = Model(spark, tables_dir)
-    return energy.system_summary(energy.system_daily_energy(m.fact_generation(), m.dim_technology()))
+    return lake.landed_file_trace(_inventory(spark, tables_dir), m.inputs.balance_docs(),
+                                  [m.bronze_balance(), m.bronze_weather()], [m.fact_generation(), m.fact_weather()])
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's successive names, provinces and altitudes with the dates they held."""
+    return weather.station_history(InputTables(spark, tables_dir).weather_records())
+
+
+def split_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids that are another's spelling, with the days they hide from it."""
+    return weather.split_stations(Model(spark, tables_dir).fact_weather())
+
+
+def low_renewable_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of days with a below-average renewable share, their shortfall and weather."""
+    return gold.low_renewable_spells(Model(spark, tables_dir).mart())
+
+
+def renewable_weather_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How temperature, wind and sunshine together drive daily renewable output."""
+    return gold.renewable_weather_effects(Model(spark, tables_dir).mart())
+
+
+def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh of silver, then its models published and counted. Failed
+    mart checks are reported in ``failed_checks`` rather than raised here."""
+    wh = _warehouse(spark, "publish-models")
+    _refresh_both(wh, InputTables(spark, tables_dir))
+    return gold_plan.publish_models(wh, fail_on_violation=False)
+
+
+def retract_weather_files(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 11, 10),
+                          last_day: dt.date = dt.date(2025, 11, 12)) -> DataFrame:
+    """Full refresh of the weather tables, then the files of a range of days
+    withdrawn; returns the corrected fact."""
+    wh = _warehouse(spark, "retract-weather")
+    refresh.full_refresh_weather(wh, InputTables(spark, tables_dir).weather_records())
+    return retract.retract_weather_files(wh, first_day, last_day).drop("loaded_at")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brisa.functions.text import file_scope
-from brisa.operators import gold
+from brisa.functions.text import file_scope, leading_date
+from brisa.operators import gold, silver
+from brisa.operators.bronze import balance_entries
 
 
 def system_daily_energy(fact: DataFrame, dim: DataFrame) -> DataFrame:
@@ -28,6 +29,42 @@ def technology_mix_monthly(enriched: DataFrame) -> DataFrame:
         F.when(F.col("_pure") != 0, F.col("mwh") / F.col("_pure")).alias("share_of_pure"))
 
 
+def system_generation(docs: DataFrame) -> DataFrame:
+    """One row per day, electrical system and leaf technology, named as the
+    system's newest file names it. Unlike in the fact, which holds one row per
+    day and technology, no system takes another's place."""
+    keys = ["system", "technology_id"]
+    newest = [F.col("file_day").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
+    entries = silver.with_file_day(silver.leaf_technologies(balance_entries(docs, with_measurements=True))).where(
+        F.col("technology_id").isNotNull()).withColumn("system", file_scope("source_file"))
+    names = silver.latest_per_key(
+        entries.select(*keys, "file_day", "source_file", "group_id", "technology_title"), keys,
+        [*newest, F.col("group_id").desc_nulls_last(), F.col("technology_title").desc_nulls_last()],
+    ).select(F.col("system").alias("_system"), F.col("technology_id").alias("_id"),
+             F.col("technology_title").alias("tecnologia_nombre"), F.col("group_id").alias("grupo_energia_id"))
+    values = entries.select(*keys, "file_day", "source_file", F.explode("measurements").alias("m")).select(
+        *keys, "file_day", "source_file", leading_date("m.datetime").alias("fecha"), "m.value")
+    one = silver.latest_per_key(values.where(F.col("fecha").isNotNull()), ["fecha", *keys],
+                                [*newest, F.col("value").desc_nulls_last()])
+    same = F.col("system").eqNullSafe(F.col("_system")) & (F.col("technology_id") == F.col("_id"))
+    return one.join(names, same).select(
+        "fecha", "system", F.col("technology_id").alias("tecnologia_id"), F.col("value").alias("generacion_mwh"),
+        "tecnologia_nombre", "grupo_energia_id")
+
+
+def technology_mix_by_system(generation: DataFrame) -> DataFrame:
+    """Monthly energy per system and technology and its share of the system's
+    pure generation that month. ``generation`` is ``system_generation``'s."""
+    month = [F.year("fecha").alias("anio"), F.month("fecha").alias("mes")]
+    mix = generation.groupBy(*month, "system", "tecnologia_id", "tecnologia_nombre", "grupo_energia_id").agg(
+        F.coalesce(F.sum("generacion_mwh"), F.lit(0.0)).alias("mwh"))
+    is_pure = F.col("grupo_energia_id").isin(gold.RENEWABLE, gold.NON_RENEWABLE)
+    pure = F.sum(F.when(is_pure, F.col("mwh"))).over(Window.partitionBy("anio", "mes", "system"))
+    return mix.withColumn("_pure", pure).select(
+        "anio", "mes", "system", "tecnologia_id", "tecnologia_nombre", "grupo_energia_id", "mwh",
+        gold.share(F.col("mwh"), F.col("_pure")).alias("share_of_pure"))
+
+
 def system_summary(system_daily: DataFrame) -> DataFrame:
     """Per electrical system: days reported, total pure and renewable
     generation, the share of the totals and the mean of the daily shares."""

@@ -6,6 +6,7 @@ join moves one row per day and side, whatever the size of the facts.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,6 +235,66 @@ def renewable_share_by_wind_band(mart: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def low_renewable_spells(mart: DataFrame) -> DataFrame:
+    """Runs of consecutive days whose renewable share is below the mean of all
+    days, with the renewable energy missing to that mean and their weather.
+
+    The mart has one row per calendar day, a few thousand in a decade however
+    large the facts are, so ordering its days in one task is safe.
+    """
+    share_of_day = F.col("porcentaje_renovable")
+    days = mart.where(share_of_day.isNotNull()).withColumn("_mean", F.avg(share_of_day).over(Window.partitionBy()))
+    low = days.where(share_of_day < F.col("_mean")).withColumn(
+        "_run", F.date_sub("fecha", F.row_number().over(Window.orderBy("fecha"))))
+    missing = F.col("_mean") * F.col("generacion_pura_mwh") - F.col("generacion_renovable_mwh")
+    return low.groupBy("_run").agg(
+        F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.avg(share_of_day).alias("porcentaje_renovable_medio"), F.sum(missing).alias("shortfall_mwh"),
+        F.avg("temperatura_media_espana_c").alias("temperatura_media_c"),
+        F.avg("velocidad_media_viento").alias("velocidad_media_viento"),
+        F.avg("horas_sol_media").alias("horas_sol_media"),
+    ).drop("_run")
+
+
+def renewable_weather_effects(mart: DataFrame) -> DataFrame:
+    """Least-squares effect of temperature, wind and sunshine on renewable
+    output, each with the other two held fixed.
+
+    One aggregation gives the variances and covariances; the three equations
+    are solved from these. ``r2_lost`` is what the fit loses without a measure.
+    """
+    output = "generacion_renovable_mwh"
+    measures = ["temperatura_media_espana_c", "velocidad_media_viento", "horas_sol_media"]
+    names = [*measures, output]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    row = mart.dropna(subset=names).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in names],
+        *[F.covar_pop(a, b).alias(f"{a}*{b}") for a, b in pairs]).first()
+    schema = "measure string, coefficient double, relative_effect double, r2_lost double, r2 double, n bigint"
+    nothing = mart.sparkSession.createDataFrame([(m, None, None, None, None, row["n"]) for m in measures], schema)
+    if row["n"] <= len(measures):
+        return nothing
+    deviation = np.sqrt([max(row[f"{c}*{c}"], 0.0) for c in names])
+    # Rounding leaves a constant column a deviation of this order.
+    if any(deviation <= 1e-12 * np.abs([row[c] for c in names])):
+        return nothing
+    correlation = np.eye(len(names))
+    for a, b in pairs:
+        i, j = names.index(a), names.index(b)
+        if i != j:
+            correlation[i, j] = correlation[j, i] = row[f"{a}*{b}"] / (deviation[i] * deviation[j])
+    among, with_output = correlation[:-1, :-1], correlation[:-1, -1]
+    if np.linalg.eigvalsh(among)[0] < 1e-10:
+        return nothing
+    inverse = np.linalg.inv(among)
+    effect = inverse @ with_output
+    coefficient = effect * deviation[-1] / deviation[:-1]
+    lost = effect ** 2 / np.diag(inverse)
+    r2 = float(effect @ with_output)
+    return mart.sparkSession.createDataFrame(
+        [(m, float(coefficient[i]), float(effect[i]), float(lost[i]), r2, row["n"]) for i, m in enumerate(measures)], schema)
+
+
 def renewable_share_calendar_profile(mart: DataFrame) -> DataFrame:
     """Seasonal profile of the mart: per calendar month and weekday (Sunday
     = 1), the days, mean renewable share, mean wind and solar output and

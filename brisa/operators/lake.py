@@ -277,7 +277,39 @@ def backfill_gaps(inventory: DataFrame, feeds: DataFrame, start: dt.date, end: d
     return days.join(present, cond, "left_anti")
 
 
-def feed_freshness(inventory: DataFrame, feeds: DataFrame, fact_days: DataFrame, run_date: dt.date) -> DataFrame:
+def feed_freshness_by_system(inventory: DataFrame, feeds: DataFrame, run_date: dt.date) -> DataFrame:
+    """Per scope of each active feed: its newest file day, the day the next run
+    expects, and how many days it lags; an active feed without files has one row."""
+    latest = inventory.groupBy("source", "dataset", "scope").agg(F.max("raw_date").alias("latest_raw_date"))
+    behind = F.datediff("expected_date", "latest_raw_date")
+    return (feeds.where("active").withColumn("expected_date", F.date_sub(F.lit(run_date), F.col("lag_days")))
+            .join(latest, ["source", "dataset"], "left")
+            .select("source", "dataset", "scope", "latest_raw_date", "expected_date",
+                    F.when(behind < 0, F.lit(0)).otherwise(behind).alias("days_behind")))
+
+
+def landed_file_trace(inventory: DataFrame, files: DataFrame, bronze: list[DataFrame],
+                      facts: list[DataFrame]) -> DataFrame:
+    """Per data file the bronze and silver rows it produced, whether or not the
+    listing has it. ``files``, ``bronze`` and ``facts`` carry ``source_file``;
+    ``files`` names files that may have given no row at all.
+
+    Everything is counted per file before it meets, so no file's rows gather.
+    """
+    rows = inventory.groupBy("path").agg(F.first(F.struct("source", "dataset", "scope", "raw_date")).alias("at"))
+    rows = rows.select("path", "at", F.lit(0).cast("bigint").alias("bronze_rows"), F.lit(0).cast("bigint").alias("silver_rows"))
+    for tables, in_bronze, in_silver in (([files], 0, 0), (bronze, 1, 0), (facts, 0, 1)):
+        for table in tables:
+            counts = table.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+            rows = rows.unionByName(counts.select("path", (F.col("n") * in_bronze).alias("bronze_rows"),
+                                                  (F.col("n") * in_silver).alias("silver_rows")), allowMissingColumns=True)
+    return rows.groupBy("path").agg(
+        F.first("at", ignorenulls=True).alias("at"), F.sum("bronze_rows").alias("bronze_rows"),
+        F.sum("silver_rows").alias("silver_rows"),
+    ).select("path", F.col("at").isNotNull().alias("listed"), "at.*", "bronze_rows", "silver_rows")
+
+
+def feed_freshness(inventory: DataFrame,feeds: DataFrame, fact_days: DataFrame, run_date: dt.date) -> DataFrame:
     """Per active feed: the newest raw file day, the newest day in its
     silver fact, the day the next run expects to have (run date minus lag)
     and how many days each falls behind it. ``fact_days`` has (source,

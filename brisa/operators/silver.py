@@ -15,6 +15,8 @@ from brisa.operators.bronze import balance_entries
 from brisa.schemas import (
     DIM_STATION_COLUMNS,
     DIM_TECHNOLOGY_COLUMNS,
+    FACT_GENERATION_COLUMNS,
+    FACT_WEATHER_COLUMNS,
     HUMIDITY,
     WEATHER_MEASURES,
 )
@@ -204,15 +206,10 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column] | None = N
 
 # Column lists the staging views pin each silver table to.
 STAGING_COLUMNS = {
-    "dim_tecnologia_energia": ["tecnologia_id", "tecnologia_nombre", "grupo_energia_id", "grupo_energia_nombre",
-                               "es_renovable", "es_almacenamiento"],
-    "fct_generacion_energia_diaria": ["fecha", "tecnologia_id", "generacion_mwh", "porcentaje_grupo", "source_file",
-                                      "loaded_at"],
-    "dim_estacion_meteorologica": ["estacion_id", "estacion_nombre", "provincia", "altitud_metros"],
-    "fct_climatologia_diaria": ["fecha", "estacion_id", "temperatura_media_c", "temperatura_minima_c",
-                                "temperatura_maxima_c", "precipitacion_mm", "velocidad_media_viento",
-                                "racha_maxima_viento", "direccion_viento", "humedad_media_pct", "humedad_minima_pct",
-                                "humedad_maxima_pct", "horas_sol", "source_file", "loaded_at"],
+    "dim_tecnologia_energia": DIM_TECHNOLOGY_COLUMNS,
+    "fct_generacion_energia_diaria": FACT_GENERATION_COLUMNS,
+    "dim_estacion_meteorologica": DIM_STATION_COLUMNS,
+    "fct_climatologia_diaria": FACT_WEATHER_COLUMNS,
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.text import decimal_comma, iso_date, whole_number
-from brisa.operators.silver import with_file_day
+from brisa.operators.silver import latest_per_key, with_file_day
 
 
 def with_province(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
@@ -151,6 +151,45 @@ def approx_temperature_quantiles(fact: DataFrame, dim_station: DataFrame, accura
         "anio", "mes", "provincia", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def station_history(records: DataFrame) -> DataFrame:
+    """The versions of each station's name, province and altitude, with the
+    dates they held. An attribute missing on a day keeps its last known value;
+    a value that returns after another starts a new version."""
+    attributes = ["estacion_nombre", "provincia", "altitud_metros"]
+    days = with_file_day(records).withColumn("fecha", iso_date("fecha")).where(
+        F.col("fecha").isNotNull() & F.col("indicativo").isNotNull())
+    one = latest_per_key(
+        days.select("indicativo", "fecha", "file_day", "source_file", "nombre", "provincia", "altitud"),
+        ["indicativo", "fecha"],
+        [F.col(c).desc_nulls_last() for c in ("file_day", "source_file", "nombre", "provincia", "altitud")])
+    by_day = Window.partitionBy("estacion_id").orderBy("fecha")
+    known = one.select(F.col("indicativo").alias("estacion_id"), "fecha", F.col("nombre").alias("estacion_nombre"),
+                       "provincia", whole_number("altitud").alias("altitud_metros")).withColumns(
+        {a: F.last(a, ignorenulls=True).over(by_day) for a in attributes})
+    now = F.struct(*attributes)
+    marked = known.withColumn("_new", (~now.eqNullSafe(F.lag(now).over(by_day))).cast("int"))
+    versions = marked.withColumn("_version", F.sum("_new").over(by_day)).groupBy(
+        "estacion_id", "_version", *attributes).agg(F.min("fecha").alias("valid_from"), F.count(F.lit(1)).alias("days_reported"))
+    following = F.lead("valid_from").over(Window.partitionBy("estacion_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", F.date_sub(following, 1)).select(
+        "estacion_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *attributes,
+        "days_reported")
+
+
+def split_stations(fact: DataFrame) -> DataFrame:
+    """Station ids that differ from a more frequent one only in case or outer
+    spaces, with the days on which joining the two would fill a gap or clash."""
+    spellings = fact.groupBy("estacion_id").agg(F.count(F.lit(1)).alias("days_reported")).withColumn(
+        "_station", F.lower(F.trim("estacion_id")))
+    main = spellings.groupBy("_station").agg(F.max(F.struct("days_reported", "estacion_id"))["estacion_id"].alias("main_id"))
+    others = spellings.join(main, "_station").where(F.col("estacion_id") != F.col("main_id")).select("estacion_id", "main_id")
+    main_days = fact.select("fecha", F.col("estacion_id").alias("main_id"), F.lit(1).alias("_both"))
+    return fact.select("fecha", "estacion_id").join(others, "estacion_id").join(
+        main_days, ["fecha", "main_id"], "left").groupBy("estacion_id", "main_id").agg(
+        F.count(F.lit(1)).alias("days_reported"), F.count_if(F.col("_both").isNull()).alias("gap_days"),
+        F.count("_both").alias("clash_days"))
+
+
 # Thresholds of the reading checks: how many standard deviations from a
 # station's own mean, or how far from its province's median that day, make
 # a reading suspicious.

@@ -52,6 +52,10 @@ def periods_between(start, end, grain: str = "month") -> list[str]:
     return out
 
 
+class SchemaChanged(ValueError):
+    """A write would change a table's columns without being asked to."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -146,10 +150,16 @@ class Warehouse:
         folders = [f for name, f in sorted(version["parts"].items()) if periods is None or name in periods]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def overwrite(self, df: DataFrame, table: str, period_from: Column | None = None) -> DataFrame:
+    def overwrite(self, df: DataFrame, table: str, period_from: Column | None = None,
+                  replace_schema: bool = True) -> DataFrame:
         """Replace a table's rows and schema; cut into periods when
         ``period_from`` gives the date a row's period derives from. ``df`` may
-        be computed from the table itself."""
+        be computed from the table itself. Without ``replace_schema`` a write
+        that changes column names or types is refused."""
+        stored = None if replace_schema else self.read(table)
+        if stored is not None and sorted(stored.dtypes) != sorted(df.dtypes):
+            changed = sorted({name for name, _ in set(stored.dtypes) ^ set(df.dtypes)})
+            raise SchemaChanged(f"{table} is stored with other columns: {changed}")
         rows = df if period_from is None else df.withColumn(PARTITION, self.period_of(period_from))
         self._publish(table, df.schema, self._write(rows, table, period_from is not None), None)
         return self.read(table)
@@ -187,6 +197,6 @@ def publish_model(wh: Warehouse, df: DataFrame, layer: str, name: str) -> DataFr
     intermediate models as session views (lazy, recomputed on read), gold
     models as stored tables."""
     if layer in ("staging", "intermediate"):
-        df.createOrReplaceTempView(f"{layer}_{name}")
+        df.createOrReplaceTempView(name)
         return df
     return wh.overwrite(df, f"{layer}/{name}")
