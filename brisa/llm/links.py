@@ -43,7 +43,8 @@ def shared_buckets(keys: DataFrame, run: RunTables) -> DataFrame:
     return found.where("head <> class").unionByName(tied)
 
 
-def _overlap_enough(percent: int) -> Column:
+def overlap_enough(percent: int) -> Column:
+    """Whether set_a and set_b reach ``percent`` Jaccard similarity."""
     both = F.size(F.array_intersect("set_a", "set_b"))
     return 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
 
@@ -65,7 +66,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
             .select("a", "b"))
     whole = sets.select("class", "set")
-    return near.join(side(whole, "a"), "a").join(side(whole, "b"), "b").where(_overlap_enough(percent)).select("a", "b")
+    return near.join(side(whole, "a"), "a").join(side(whole, "b"), "b").where(overlap_enough(percent)).select("a", "b")
 
 
 def _open_rows(members: DataFrame, roots: DataFrame) -> DataFrame:

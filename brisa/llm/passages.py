@@ -5,14 +5,15 @@ Line breaks are no guide to what was copied, so a paragraph here is a run of
 surroundings. Copied text has the same starts wherever it was pasted: any
 shared passage of 50 words holds at least one whole common paragraph.
 
-Paragraphs meet by bands of MinHash values, those that meet are compared by
+Paragraphs meet where a MinHash value is equal. In each such bucket they are
+compared by parity sketches of 64 bits, those that may be similar then by
 their exact word shingles, and linked ones form clusters. The first paragraph
 of a cluster, by document and position, stays; the others are for removal.
 
-With three bands of two values a pair of 0.8 similarity meets with a chance of
-95%, one of 0.9 with 99%, an equal pair always. Defined results: null, empty and short texts have no
-paragraphs; repeated rows of one doc_id count as one text at the same places;
-words are compared as in ``words``.
+With two bands of one value a pair of 0.8 similarity meets with a chance of
+96%, one of 0.9 with 99%, an equal pair always. Defined results: null, empty
+and short texts have no paragraphs; repeated rows of one doc_id count as one
+text at the same places; words are compared as in ``words``.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brisa.llm.jaccard_join import short_sketch
-from brisa.llm.links import groups, shared_buckets
+from brisa.llm.components import connected
+from brisa.llm.links import overlap_enough
 from brisa.llm.tables import RunTables
 from brisa.llm.words import SHINGLE, long_lists, longs, mix, sequence_hashes, texts_of, word_hashes
 
 LENGTH = 25
 PERCENT = 80
-BANDS, ROWS = 3, 2
+BANDS = 2
+#: Sets of at most 21 shingles that reach 0.8 differ in at most this many.
+APART = 4
+#: A bucket compares its members with so many dissimilar ones. Members like
+#: none of these go on to finer buckets.
+LEADERS = 256
 
 
 def starts_of(shingles: np.ndarray) -> np.ndarray:
@@ -52,11 +58,16 @@ def _paragraph_sets(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def band_keys(sets: np.ndarray) -> np.ndarray:
     """One row of keys per paragraph, one column per band."""
-    factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    lowest = np.stack([(sets * f).min(axis=1) for f in factors], axis=1)
-    keys = np.stack([mix(lowest[:, b * ROWS:(b + 1) * ROWS] + np.uint64(b)).sum(axis=1, dtype=np.uint64)
-                     for b in range(BANDS)], axis=1)
-    return mix(keys) & ~np.uint64(1)
+    factors = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+    return np.stack([mix((sets * f).min(axis=1) + np.uint64(b)) for b, f in enumerate(factors)], axis=1)
+
+
+def parity(sets: np.ndarray) -> np.ndarray:
+    """64 bits per paragraph; each distinct shingle flips one."""
+    ordered = np.sort(sets, axis=1)
+    flips = np.uint64(1) << (ordered & np.uint64(63))
+    flips[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
+    return np.bitwise_xor.reduce(flips, axis=1)
 
 
 def _classes(sets: np.ndarray) -> np.ndarray:
@@ -80,18 +91,89 @@ def _paragraphs(batches):
 
 def _bands(batches):
     for batch in batches:
-        classes, keys = [np.empty(0, np.uint64)], [np.empty((0, BANDS), np.uint64)]
+        classes, sketches, keys = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty((0, BANDS), np.uint64)]
         for text in texts_of(batch.column(0)):
             shingles = sequence_hashes(word_hashes(text), SHINGLE)
             starts = starts_of(shingles)
             if len(starts):
                 sets = _paragraph_sets(shingles, starts)
                 classes.append(_classes(sets))
+                sketches.append(parity(sets))
                 keys.append(band_keys(sets))
         # Equal paragraphs give equal rows: once per batch is enough.
         found, first = np.unique(np.concatenate(classes), return_index=True)
-        yield pa.RecordBatch.from_arrays([longs(np.repeat(found, BANDS)), longs(np.concatenate(keys)[first].ravel())],
-                                         ["class", "key"])
+        yield pa.RecordBatch.from_arrays(
+            [longs(np.concatenate(keys)[first].ravel()), longs(np.repeat(found, BANDS)),
+             longs(np.repeat(np.concatenate(sketches)[first], BANDS))], _MEMBER)
+
+
+_MEMBER = ["key", "class", "sketch"]
+
+
+def near_in_buckets(key: np.ndarray, name: np.ndarray, sketch: np.ndarray, most: int | None):
+    """Compares the members of many buckets at once; rows are sorted by key.
+
+    In each turn the first member that is like no earlier leader leads its
+    bucket, and all members are compared with it. Returns the pairs found, the
+    leaders' rows, and the rows left when every bucket has had ``most`` leaders.
+    """
+    rows = np.arange(len(key))
+    free = np.ones(len(key), bool)
+    pairs, leaders = [], []
+    while len(rows) and (most is None or len(leaders) < most):
+        here = key[rows]
+        able = np.flatnonzero(free[rows])
+        first = able[np.flatnonzero(np.diff(here[able], prepend=~here[able[:1]]))]
+        leaders.append(rows[first])
+        # Buckets in which all have a leader are done.
+        at = np.searchsorted(here[first], here)
+        open_ = here[first][np.minimum(at, len(first) - 1)] == here
+        rows, lead = rows[open_], rows[first][at[open_]]
+        near = np.bitwise_count(sketch[rows] ^ sketch[lead]) <= APART
+        free[rows[near]] = False
+        linked = near & (name[rows] != name[lead])
+        pairs.append(np.stack([name[lead[linked]], name[rows[linked]]], axis=1))
+        _, bucket = np.unique(key[rows], return_inverse=True)
+        rows = rows[np.bincount(bucket, free[rows])[bucket] > 0]
+    return (np.concatenate([np.empty((0, 2), np.uint64), *pairs]),
+            np.concatenate([np.empty(0, np.int64), *leaders]), rows[free[rows]])
+
+
+def _meet(most: int | None):
+    """Reads members sorted by key as a stream; of a bucket that goes on in the
+    next batch only the leaders are held. Gives (a, b) for each pair and
+    (key, class, sketch) for each member left over."""
+    def run(batches):
+        held = np.empty((3, 0), np.uint64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = np.stack([c.to_numpy().view(np.uint64) for c in batch.columns])
+            rows = np.concatenate([held[:, held[0] == new[0, 0]], new], axis=1)
+            pairs, leaders, left = near_in_buckets(*rows, most)
+            leaders = leaders[rows[0, leaders] == rows[0, -1]]
+            held = rows[:, leaders]
+            none = lambda n: np.zeros(n, np.uint64)
+            joined = [np.concatenate(c) for c in
+                      [(pairs[:, 0], none(len(left))), (pairs[:, 1], none(len(left))),
+                       *((none(len(pairs)), column[left]) for column in rows)]]
+            over = pa.array(np.arange(len(joined[0])) >= len(pairs))
+            yield pa.RecordBatch.from_arrays([*map(longs, joined), over], ["a", "b", *_MEMBER, "left_over"])
+    return run
+
+
+def _candidates(members: DataFrame, run: RunTables) -> DataFrame:
+    """(a, b) for paragraphs that share a bucket and have like sketches."""
+    kind = "a long, b long, key long, class long, sketch long, left_over boolean"
+    sort = lambda df: df.repartition("key").sortWithinPartitions("key", "class")
+    found = run.keep(sort(members).mapInArrow(_meet(LEADERS), kind), "met")
+    # Sketches that differ in four bits agree on one of five parts.
+    part = lambda i: F.shiftrightunsigned("sketch", 13 * i).bitwiseAND(8191)
+    finer = F.explode(F.array(*(F.xxhash64("key", F.lit(i), part(i)) for i in range(APART + 1))))
+    rest = found.where("left_over").select(finer.alias("key"), "class", "sketch")
+    more = sort(rest).mapInArrow(_meet(None), kind)
+    pair = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return run.keep(found.where("NOT left_over").select(*pair).union(more.select(*pair)).distinct(), "candidates")
 
 
 def _sets(batches):
@@ -101,11 +183,12 @@ def _sets(batches):
         for text, wanted in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
             shingles = sequence_hashes(word_hashes(text), SHINGLE)
             for unit in wanted:
-                classes.append(unit["class"])
-                sets.append(np.unique(shingles[unit["start"]:unit["start"] + LENGTH - SHINGLE + 1]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(classes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-             long_lists([short_sketch(s) for s in sets]), long_lists(sets)], ["class", "n", "sketch", "set"])
+                found = shingles[unit["start"]:unit["start"] + LENGTH - SHINGLE + 1]
+                # Of repeated rows with different texts only one holds the paragraph.
+                if len(found) == LENGTH - SHINGLE + 1 and _classes(found[None]).view(np.int64)[0] == unit["class"]:
+                    classes.append(unit["class"])
+                    sets.append(np.unique(found))
+        yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int64()), long_lists(sets)], ["class", "set"])
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -117,17 +200,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     units = run.keep(texts.mapInArrow(_paragraphs, "doc_id long, start long, class long"), "paragraphs")
 
-    buckets = shared_buckets(texts.select("text").mapInArrow(_bands, "class long, key long"), run)
-    met = buckets.select("class").union(buckets.select("head")).distinct()
-    wanted = (units.join(met, "class", "left_semi").groupBy("class").agg(F.min(F.struct("doc_id", "start")).alias("at"))
+    pairs = _candidates(texts.select("text").mapInArrow(_bands, "key long, class long, sketch long"), run)
+    met = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    wanted = (units.join(met, "class").groupBy("class").agg(F.min(F.struct("doc_id", "start")).alias("at"))
               .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "class")).alias("starts")))
     one_text = texts.join(wanted, "doc_id").select("text", "starts")
-    sets = run.keep(one_text.mapInArrow(_sets, "class long, n long, sketch array<long>, set array<long>")
-                    .dropDuplicates(["class"]), "sets")
-    roots = groups(buckets, sets, run, PERCENT)
+    sets = run.keep(one_text.mapInArrow(_sets, "class long, set array<long>").dropDuplicates(["class"]), "sets")
+    side = lambda x: sets.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}"))
+    links = pairs.join(side("a"), "a").join(side("b"), "b").where(overlap_enough(PERCENT)).select("a", "b")
+    roots = connected(links, run)
 
     named = units.join(roots, F.col("class") == F.col("node"), "left").select(
-        "doc_id", "start", F.coalesce("root", "class").alias("cluster")).distinct()
+        "doc_id", "start", F.coalesce("root", "class").alias("cluster"))
     place = F.struct("doc_id", "start")
     clusters = (named.groupBy("cluster").agg(F.min(place).alias("kept"), F.max("doc_id").alias("last"))
                 .where("kept.doc_id <> last").drop("last"))
