@@ -36,12 +36,21 @@ class Rule:
     flags: int = re.ASCII
 
 
+#: A key from its first line through its last. Where the last is missing, or
+#: belongs to something else, the header lines and base64 that follow the first.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----|"
+    r"(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+    r"(?:(?:[\s\"'>#*+]|\\[nr])++(?:[A-Za-z0-9+/]{32,}+={0,2}|[A-Za-z0-9+/]++={1,2})|"
+    r"[\x20\t\r]*+\n[\x20\t>#*]*+[A-Za-z0-9+/]++(?=[\x20\t\r]*(?:\n|\Z)))*+)")
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          2, 12, re.ASCII | re.IGNORECASE),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
