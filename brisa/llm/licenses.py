@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences in bare words, by identifier.
+#: Known licence sentences in bare words, by identifier, as ``SENTENCE_END``
+#: cuts them. Of a notice only the licence's name stands here.
 SENTENCES = {
-    "mit-notice": ["released under the mit license", "licensed under the mit license",
-                   "this project is licensed under the mit license", "distributed under the mit license"],
+    "mit-notice": ["under the mit license"],
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction including without limitation "
@@ -28,31 +28,23 @@ SENTENCES = {
                       "substantial portions of the software"],
     "as-is": ["the software is provided as is without warranty of any kind express or implied including but not "
               "limited to the warranties of merchantability fitness for a particular purpose and noninfringement"],
-    "apache-notice": ["licensed under the apache license version 2 0", "released under the apache license version 2 0",
-                      "licensed under the apache license version 2 0 the license"],
+    "apache-notice": ["under the apache license version 2 0", "under the apache license 2 0"],
     "apache-comply": ["you may not use this file except in compliance with the license"],
-    "gpl3-notice": ["this work is licensed under the gnu general public license version 3",
-                    "licensed under the gnu general public license version 3",
-                    "this program is licensed under the gnu general public license version 3"],
+    "gpl3-notice": ["under the gnu general public license version 3"],
     "gpl-redistribute": [
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "you can redistribute it and or modify it under the terms of the gnu general "
         "public license as published by the free software foundation either version 3 of the license or at your "
         "option any later version"],
-    "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty without even "
-                 "the implied warranty of merchantability or fitness for a particular purpose"],
+    "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted "
                   "provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and "
                    "the following disclaimer"],
     "bsd-names": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                   "promote products derived from this software without specific prior written permission"],
-    "cc-by-notice": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0",
-                     "this work is licensed under a creative commons attribution 4 0 international license"],
-    "cc-by-sa-notice": ["licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0",
-                        "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
-    "cc-by-nc-notice": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0",
-                        "this work is licensed under a creative commons attribution noncommercial 4 0 international "
-                        "license"],
+    "cc-by-notice": ["under cc by 4 0", "under a creative commons attribution 4 0 international license"],
+    "cc-by-sa-notice": ["under cc by sa 4 0", "under a creative commons attribution sharealike 4 0 international license"],
+    "cc-by-nc-notice": ["under cc by nc 4 0", "under a creative commons attribution noncommercial 4 0 international license"],
 }
 
 #: Licence, what it asks of users, and its sentences in order.
@@ -73,6 +65,11 @@ RULES = [
 #: capital and a small letter. A point inside a number ends nothing.
 SENTENCE_END = r"[.;:!?]+[^\p{L}\p{N}\s]*\s+|\n+(?=\P{L}*\p{Lu}\p{Ll})"
 
+#: What stands around the licence's name in a notice, in bare words.
+NOTICE = (r"^(?:(?:this|the|all|our) (?:[a-z0-9]+ ){1,5}?(?:is|are) |it is |is |are )?(?:(?:dual|also|hereby) )?"
+          r"(?:licensed|released|distributed|available|made available|published|provided) (?:to you )?"
+          r"under (?:the terms (?:and conditions )?of )?((?:the|a|cc) .*?)(?: the license| (?:please )?see .*)?$")
+
 
 def bare_words(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
@@ -85,7 +82,8 @@ def sentence_ids(text: Column) -> Column:
     # All known sentences hold one of a few words, which spares most of the rest.
     likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(
         r"(?i)licen[sc]|permi|warrant|redistribut|copyright"))
-    return F.array_compact(F.transform(likely, lambda s: F.try_element_at(known, bare_words(s))))
+    return F.array_compact(F.transform(likely, lambda s: F.try_element_at(
+        known, F.regexp_replace(bare_words(s), NOTICE, "under $1"))))
 
 
 def matched_rules(ids: Column) -> Column:
