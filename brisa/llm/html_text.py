@@ -44,6 +44,7 @@ _BESIDE_NAME = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|outbrain|pager|pagination|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:[-_].*)?", re.I)
 _ARTICLE = {"article", "main"}
+_TEXT = {"p", "pre", "blockquote"}
 
 
 class _Page:
@@ -155,7 +156,7 @@ class _Page:
         for owner, text, linked in self.blocks:
             if not self.beside[owner]:
                 worth = (min(1.0, len(text) / 25) + text.count(",") + min(3.0, len(text) / 100)) * (1 - linked)
-                holder = self.parent[owner] if self.tag[owner] in ("p", "pre", "li", "blockquote") else owner
+                holder = self.parent[owner] if self.tag[owner] in _TEXT or self.tag[owner] == "li" else owner
                 points[holder] += worth
                 if holder:
                     points[self.parent[holder]] += worth / 2
@@ -172,14 +173,26 @@ class _Page:
         if around:
             chosen = [around]
         else:
-            # No element is marked as the article: neighbours with text join.
-            siblings = [i for i in range(1, len(points)) if self.parent[i] == self.parent[best]] if best else [0]
-            chosen = [i for i in siblings if i == best or self._reads_like_text(i, points[best])]
+            # No element is marked as the article: neighbours with text join, at
+            # each level up to the element that holds every paragraph.
+            chosen, at, top = [best], best, self._holder_of_paragraphs(self.parent[best])
+            while at != top:
+                chosen += [i for i in range(1, len(points)) if self.parent[i] == self.parent[at] and i != at
+                           and self._reads_like_text(i)]
+                at = self.parent[at]
         inside = [(i, self.last[i]) for i in chosen]
         return "\n".join(text for owner, text, _ in self.blocks
                          if not self.beside[owner] and any(a <= owner < b for a, b in inside))
 
-    def _reads_like_text(self, element: int, best: float) -> bool:
+    def _holder_of_paragraphs(self, element: int) -> int:
+        """The lowest element around ``element`` that holds all paragraphs of text."""
+        for owner, text, linked in self.blocks:
+            if self.tag[owner] in _TEXT and len(text) >= 25 and linked < 0.33 and not self.beside[owner]:
+                while not element <= owner < self.last[element]:
+                    element = self.parent[element]
+        return element
+
+    def _reads_like_text(self, element: int) -> bool:
         held = [(len(t), linked) for owner, t, linked in self.blocks if element <= owner < self.last[element]]
         size = sum(n for n, _ in held)
         return size > 0 and sum(n * linked for n, linked in held) / size < 0.33
