@@ -35,7 +35,7 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 _PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "object"})
 
-BESIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
+BESIDE = {"nav", "footer", "aside", "button", "menu", "dialog"}
 BESIDE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alertdialog", "alert",
                 "menu", "menubar", "form"}
 _BESIDE_NAME = re.compile(
@@ -81,9 +81,24 @@ class _Page:
         self._flush()
         while self._open:
             self.last[self._open.pop()] = len(self.tag)
+        self._cut_forms()
+
+    def _cut_forms(self) -> None:
+        """A form stands beside the article unless it holds one, or most of the
+        page's text: some pages are written inside a single form."""
+        forms = [i for i, tag in enumerate(self.tag) if tag == "form"]
+        size = lambda first, last: sum(len(text) * (1 - linked) for owner, text, linked in self.blocks
+                                       if first <= owner < last and not self.beside[owner])
+        whole = size(0, len(self.tag)) if forms else 0
+        for form in forms:
+            inside = range(form, self.last[form])
+            if not any(self.tag[i] in _ARTICLE and not self.beside[i] for i in inside) and (
+                    2 * size(form, self.last[form]) <= whole):
+                for i in inside:
+                    self.beside[i] = True
 
     def _add(self, text: str) -> None:
-        if text:
+        if text and not {"form", "label"} <= {self.tag[i] for i in self._open}:
             text = unescape(text) if "&" in text else text
             self._text.append(text)
             if not text.isspace():
