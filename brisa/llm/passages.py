@@ -117,6 +117,8 @@ def near_in_buckets(key: np.ndarray, name: np.ndarray, sketch: np.ndarray, most:
     bucket, and all members are compared with it. Returns the pairs found, the
     leaders' rows, and the rows left when every bucket has had ``most`` leaders.
     """
+    # Buckets are numbered by position, as keys may be sorted signed or unsigned.
+    key = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
     rows = np.arange(len(key))
     free = np.ones(len(key), bool)
     pairs, leaders = [], []
