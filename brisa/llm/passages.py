@@ -5,9 +5,9 @@ Line breaks are no guide to what was copied, so a paragraph here is a run of
 surroundings. Copied text has the same starts wherever it was pasted: any
 shared passage of 50 words holds at least one whole common paragraph.
 
-Paragraphs meet where a MinHash value is equal. In each such bucket they are
-compared by parity sketches of 64 bits, those that may be similar then by
-their exact word shingles, and linked ones form clusters. The first paragraph
+Paragraphs meet where a MinHash value is equal. Parity sketches of 64 bits tell
+which have a similar one in their bucket; of those, few in most texts, the exact
+word shingles are compared until the clusters are complete. The first paragraph
 of a cluster, by document and position, stays; the others are for removal.
 
 With two bands of one value a pair of 0.8 similarity meets with a chance of
@@ -18,14 +18,15 @@ text at the same places; words are compared as in ``words``.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brisa.llm.components import connected
-from brisa.llm.links import overlap_enough
+from brisa.llm.links import groups, shared_buckets
 from brisa.llm.tables import RunTables
 from brisa.llm.words import SHINGLE, long_lists, longs, mix, sequence_hashes, texts_of, word_hashes
 
@@ -34,9 +35,8 @@ PERCENT = 80
 BANDS = 2
 #: Sets of at most 21 shingles that reach 0.8 differ in at most this many.
 APART = 4
-#: A bucket compares its members with so many dissimilar ones. Members like
-#: none of these go on to finer buckets.
-LEADERS = 256
+#: Larger buckets are split into finer ones before sketches are compared.
+MOST = 256
 
 
 def starts_of(shingles: np.ndarray) -> np.ndarray:
@@ -110,78 +110,65 @@ def _bands(batches):
 _MEMBER = ["key", "class", "sketch"]
 
 
-def near_in_buckets(key: np.ndarray, name: np.ndarray, sketch: np.ndarray, most: int | None):
-    """Compares the members of many buckets at once; rows are sorted by key.
-
-    In each turn the first member that is like no earlier leader leads its
-    bucket, and all members are compared with it. Returns the pairs found, the
-    leaders' rows, and the rows left when every bucket has had ``most`` leaders.
-    """
-    # Buckets are numbered by position, as keys may be sorted signed or unsigned.
-    key = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
-    rows = np.arange(len(key))
-    free = np.ones(len(key), bool)
-    pairs, leaders = [], []
-    while len(rows) and (most is None or len(leaders) < most):
-        here = key[rows]
-        able = np.flatnonzero(free[rows])
-        first = able[np.flatnonzero(np.diff(here[able], prepend=~here[able[:1]]))]
-        leaders.append(rows[first])
-        # Buckets in which all have a leader are done.
-        at = np.searchsorted(here[first], here)
-        open_ = here[first][np.minimum(at, len(first) - 1)] == here
-        rows, lead = rows[open_], rows[first][at[open_]]
-        near = np.bitwise_count(sketch[rows] ^ sketch[lead]) <= APART
-        free[rows[near]] = False
-        linked = near & (name[rows] != name[lead])
-        pairs.append(np.stack([name[lead[linked]], name[rows[linked]]], axis=1))
-        _, bucket = np.unique(key[rows], return_inverse=True)
-        rows = rows[np.bincount(bucket, free[rows])[bucket] > 0]
-    return (np.concatenate([np.empty((0, 2), np.uint64), *pairs]),
-            np.concatenate([np.empty(0, np.int64), *leaders]), rows[free[rows]])
-
-
-def _meet(most: int | None):
-    """Reads members sorted by key as a stream; of a bucket that goes on in the
-    next batch only the leaders are held. Gives (a, b) for each pair and
-    (key, class, sketch) for each member left over."""
-    def run(batches):
-        held = np.empty((3, 0), np.uint64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = np.stack([c.to_numpy().view(np.uint64) for c in batch.columns])
-            rows = np.concatenate([held[:, held[0] == new[0, 0]], new], axis=1)
-            pairs, leaders, left = near_in_buckets(*rows, most)
-            leaders = leaders[rows[0, leaders] == rows[0, -1]]
-            held = rows[:, leaders]
-            none = lambda n: np.zeros(n, np.uint64)
-            joined = [np.concatenate(c) for c in
-                      [(pairs[:, 0], none(len(left))), (pairs[:, 1], none(len(left))),
-                       *((none(len(pairs)), column[left]) for column in rows)]]
-            over = pa.array(np.arange(len(joined[0])) >= len(pairs))
-            yield pa.RecordBatch.from_arrays([*map(longs, joined), over], ["a", "b", *_MEMBER, "left_over"])
-    return run
-
-
-def _candidates(members: DataFrame, run: RunTables) -> DataFrame:
-    """(a, b) for paragraphs that share a bucket and have like sketches."""
-    kind = "a long, b long, key long, class long, sketch long, left_over boolean"
-    sort = lambda df: df.repartition("key").sortWithinPartitions("key", "class")
-    found = run.keep(sort(members).mapInArrow(_meet(LEADERS), kind), "met")
+def near_another(bucket: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Which members have one in their bucket with a like sketch. Buckets are
+    numbered from 0 and stand one after another."""
+    end = np.cumsum(np.bincount(bucket))[bucket]
+    near = np.zeros(len(bucket), bool)
+    rows, step = np.arange(len(bucket)), 1
+    while len(rows := rows[rows + step < end[rows]]):
+        like = rows[np.bitwise_count(sketch[rows] ^ sketch[rows + step]) <= APART]
+        near[like] = near[like + step] = True
+        step += 1
+    return near
+
+
+def _meet(batches):
+    """Reads members sorted by key and class as a stream and gives those with a
+    like one in their bucket. All members of a bucket of more than ``MOST`` are
+    given unseen, with large = true."""
+    held, passed = np.empty((3, 0), np.int64), None
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+        bucket = np.cumsum(np.diff(rows[0], prepend=rows[0, :1]) != 0)
+        large = np.bincount(bucket)[bucket] > MOST
+        if passed is not None:
+            large |= rows[0] == passed
+        # The last bucket may go on in the next batch.
+        wait = (bucket == bucket[-1]) & ~large & (batch is not None)
+        passed = rows[0, -1] if large[-1] else None
+        held = rows[:, wait]
+        given = large.copy()
+        small = np.flatnonzero(~large & ~wait)
+        if len(small):
+            _, number = np.unique(bucket[small], return_inverse=True)
+            given[small] = near_another(number, rows[2, small].view(np.uint64))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, rows[:, given]), pa.array(large[given])], [*_MEMBER, "large"])
+
+
+def _shared_keys(members: DataFrame, run: RunTables) -> DataFrame:
+    """(key, class) such that similar paragraphs that share a bucket share a
+    key. Keys that may have very many members are odd."""
+    meet = lambda df: df.repartition("key").sortWithinPartitions("key", "class").mapInArrow(
+        _meet, "key long, class long, sketch long, large boolean")
+    found = run.keep(meet(members), "met")
     # Sketches that differ in four bits agree on one of five parts.
     part = lambda i: F.shiftrightunsigned("sketch", 13 * i).bitwiseAND(8191)
     finer = F.explode(F.array(*(F.xxhash64("key", F.lit(i), part(i)) for i in range(APART + 1))))
-    rest = found.where("left_over").select(finer.alias("key"), "class", "sketch")
-    more = sort(rest).mapInArrow(_meet(None), kind)
-    pair = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return run.keep(found.where("NOT left_over").select(*pair).union(more.select(*pair)).distinct(), "candidates")
+    more = meet(found.where("large").select(finer.alias("key"), "class", "sketch"))
+    key = F.col("key").bitwiseAND(-2).bitwiseOR(F.col("large").cast("long"))
+    return run.keep(found.where("NOT large").union(more).select(key.alias("key"), "class"), "near")
 
 
 def _sets(batches):
     """The shingle sets of the paragraphs listed in ``starts``."""
     for batch in batches:
-        classes, sets = [], []
+        classes, sketches, sets = [], [], []
         for text, wanted in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
             shingles = sequence_hashes(word_hashes(text), SHINGLE)
             for unit in wanted:
@@ -189,8 +176,11 @@ def _sets(batches):
                 # Of repeated rows with different texts only one holds the paragraph.
                 if len(found) == LENGTH - SHINGLE + 1 and _classes(found[None]).view(np.int64)[0] == unit["class"]:
                     classes.append(unit["class"])
+                    sketches.append(parity(found[None]))
                     sets.append(np.unique(found))
-        yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int64()), long_lists(sets)], ["class", "set"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(classes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+             long_lists(sketches), long_lists(sets)], ["class", "n", "sketch", "set"])
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -202,15 +192,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     units = run.keep(texts.mapInArrow(_paragraphs, "doc_id long, start long, class long"), "paragraphs")
 
-    pairs = _candidates(texts.select("text").mapInArrow(_bands, "key long, class long, sketch long"), run)
-    met = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    near = _shared_keys(texts.select("text").mapInArrow(_bands, "key long, class long, sketch long"), run)
+    met = near.select("class").distinct()
     wanted = (units.join(met, "class").groupBy("class").agg(F.min(F.struct("doc_id", "start")).alias("at"))
               .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "class")).alias("starts")))
     one_text = texts.join(wanted, "doc_id").select("text", "starts")
-    sets = run.keep(one_text.mapInArrow(_sets, "class long, set array<long>").dropDuplicates(["class"]), "sets")
-    side = lambda x: sets.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(overlap_enough(PERCENT)).select("a", "b")
-    roots = connected(links, run)
+    sets = run.keep(one_text.mapInArrow(_sets, "class long, n long, sketch array<long>, set array<long>")
+                    .dropDuplicates(["class"]), "sets")
+    roots = groups(shared_buckets(near, run), sets, run, PERCENT)
 
     named = units.join(roots, F.col("class") == F.col("node"), "left").select(
         "doc_id", "start", F.coalesce("root", "class").alias("cluster"))
