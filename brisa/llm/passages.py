@@ -183,6 +183,51 @@ def _sets(batches):
              long_lists(sketches), long_lists(sets)], ["class", "n", "sketch", "set"])
 
 
+def _surroundings(batches):
+    """The words before, nearest first, and after the paragraphs in ``starts``."""
+    for batch in batches:
+        ids, starts, before, after = [], [], [], []
+        for doc_id, text, wanted in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), batch.column(2).to_pylist()):
+            words = word_hashes(text)
+            for start in wanted:
+                ids.append(doc_id)
+                starts.append(start)
+                before.append(words[max(0, start - LENGTH + 1):start][::-1])
+                after.append(words[start + LENGTH:start + 2 * LENGTH - 1])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), long_lists(before),
+                                          long_lists(after)], ["doc_id", "start", "before", "after"])
+
+
+def _extensions(found: DataFrame, texts: DataFrame, run: RunTables) -> DataFrame:
+    """(doc_id, first, end, removed): the equal words on both sides of equal
+    paragraphs, where no further paragraph covers them. Each occurrence is
+    compared with the first of its class, whose words stay."""
+    place = F.struct("doc_id", "start")
+    near = Window.partitionBy("doc_id", "removed").orderBy("start")
+    covered = (F.col("start") - F.lag("start").over(near) <= LENGTH) & (F.lead("start").over(near) - F.col("start") <= LENGTH)
+    marked = found.withColumn("open", ~F.coalesce(covered, F.lit(False)))
+    first = marked.groupBy("class").agg(F.min(F.struct("doc_id", "start", "open")).alias("one"))
+    pairs = run.keep(marked.join(first, "class").where("(open OR one.open) AND (doc_id <> one.doc_id OR start <> one.start)")
+                     .select(place.alias("x"), F.struct("one.doc_id", "one.start").alias("y")).distinct(), "pairs")
+    wanted = (pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
+              .groupBy("at.doc_id").agg(F.collect_list("at.start").alias("starts")))
+    around = run.keep(texts.join(wanted, "doc_id").select("doc_id", "text", "starts").mapInArrow(
+        _surroundings, "doc_id long, start long, before array<long>, after array<long>")
+        .dropDuplicates(["doc_id", "start"]), "around")
+    side = lambda x: around.select(place.alias(x), F.col("before").alias(f"before_{x}"), F.col("after").alias(f"after_{x}"))
+    differs = lambda c: F.array_position(F.zip_with(f"{c}_x", f"{c}_y", lambda a, b: a.eqNullSafe(b)), False)
+    # Two occurrences in one text share at most the words between them.
+    room = F.when(F.col("x.doc_id") == F.col("y.doc_id"), F.greatest(F.lit(0), F.col("x.start") - F.col("y.start") - LENGTH))
+    equal = lambda c: F.least(F.when(differs(c) == 0, F.size(f"{c}_x")).otherwise(differs(c) - 1), room).cast("long")
+    sized = pairs.join(side("x"), "x").join(side("y"), "y").select("x", "y", equal("before").alias("l"), equal("after").alias("r"))
+    piece = lambda at, first, end, removed: F.struct(
+        F.col(f"{at}.doc_id").alias("doc_id"), (F.col(f"{at}.start") + first).alias("first"),
+        (F.col(f"{at}.start") + end).alias("end"), F.lit(removed).alias("removed"))
+    sides = [piece(at, a, b, at == "x") for at in "xy" for a, b in
+             ((-F.col("l"), F.lit(0)), (F.lit(LENGTH), F.col("r") + LENGTH))]
+    return sized.select(F.explode(F.array(*sides)).alias("p")).select("p.*").where("first < end").distinct()
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, first_word, end_word, removed): spans of words that also stand
     in other documents. Of each cluster one occurrence has removed = false. Overlapping
@@ -202,19 +247,23 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     roots = groups(shared_buckets(near, run), sets, run, PERCENT)
 
     named = units.join(roots, F.col("class") == F.col("node"), "left").select(
-        "doc_id", "start", F.coalesce("root", "class").alias("cluster"))
+        "doc_id", "start", "class", F.coalesce("root", "class").alias("cluster"))
     place = F.struct("doc_id", "start")
     clusters = (named.groupBy("cluster").agg(F.min(place).alias("kept"), F.max("doc_id").alias("last"))
                 .where("kept.doc_id <> last").drop("last"))
     # Neighbouring paragraphs of one text overlap and may be linked: they are
     # one occurrence.
     other = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.start") + LENGTH)
-    found = named.join(clusters, "cluster").select("doc_id", "start", other.alias("removed"))
-    before = Window.partitionBy("doc_id", "removed").orderBy("start")
-    opens = F.coalesce(F.col("start") > F.lag("start").over(before) + LENGTH, F.lit(True)).cast("int")
-    spans = found.withColumn("opens", opens).withColumn("span", F.sum("opens").over(before))
+    found = run.keep(named.join(clusters, "cluster").select("doc_id", "start", "class", other.alias("removed")), "found")
+    parts = found.select("doc_id", F.col("start").alias("first"), (F.col("start") + LENGTH).alias("end"), "removed").union(
+        _extensions(found, texts, run))
+    by_place = Window.partitionBy("doc_id", "removed").orderBy("first", "end")
+    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")
+    spans = parts.withColumn("opens", opens).withColumn("span", F.sum("opens").over(
+        by_place.rowsBetween(Window.unboundedPreceding, 0)))
     result = run.keep(spans.groupBy("doc_id", "removed", "span").agg(
-        F.min("start").alias("first_word"), (F.max("start") + LENGTH).alias("end_word"))
+        F.min("first").alias("first_word"), F.max("end").alias("end_word"))
         .select("doc_id", "first_word", "end_word", "removed"), "result")
     run.drop(keep_last=1)
     return result
