@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from brisa.llm import decontaminate, html_text, jaccard_join, licenses, mixing, passages, quality, secrets
+from brisa.llm import (decontaminate, html_text, jaccard_join, lexical_search, licenses, mixing, passages, quality,
+                       repeated_lines, secrets, token_alignment)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +52,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that many documents repeat."""
+    return repeated_lines.line_report(_table(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens match in every document; their files lie in
+    ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return token_alignment.alignment_report(_table(spark, tables_dir, "documents"),
+                                            tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
