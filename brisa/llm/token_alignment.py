@@ -37,11 +37,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brisa.llm.tables import RunTables
+from brisa.llm.words import distinct
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 #: Characters of text aligned at a time; a longer text is a block of its own.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 3_000_000
 
 #: How byte-level vocabularies cut a text before they join bytes to tokens.
 _CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -139,61 +140,75 @@ class AlignedWords:
     links: np.ndarray
 
 
-def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in one array, and how many each word has."""
-    counts = np.fromiter(map(len, rows), np.int64, len(rows))
-    return np.fromiter(chain.from_iterable(rows), np.int64, int(counts.sum())), counts
+class _Side:
+    """One tokenizer's tokens of some words, one after the other."""
+
+    def __init__(self, tokenizer, words: list[str], text: list[bytes]):
+        rows = tokenizer.encode(words)
+        self.count = np.fromiter(map(len, rows), np.int64, len(rows))
+        self.ids = np.fromiter(chain.from_iterable(rows), np.int64, int(self.count.sum()))
+        self.size = np.fromiter(map(len, tokenizer.token_bytes), np.int64)[self.ids]
+        given = [tokenizer.token_bytes[i] for i in self.ids.tolist()]
+        self.word = np.repeat(np.arange(len(words)), self.count)
+        # Words of the right lengths are right if all of them together are.
+        fits = np.bincount(self.word, self.size, len(words)) == np.fromiter(map(len, text), np.int64, len(text))
+        self.whole = fits
+        if not fits.all() or b"".join(given) != b"".join(text):
+            last = np.cumsum(self.count)
+            self.whole = np.array([b"".join(given[i:j]) == t for i, j, t in zip(last - self.count, last, text)], bool)
+
+    def keep(self, whole: np.ndarray) -> None:
+        """Leave out the tokens of all other words, and place the rest."""
+        stays = whole[self.word]
+        self.ids, self.size, self.word = self.ids[stays], self.size[stays], self.word[stays]
+        self.count = np.where(whole, self.count, 0)
+        self.end = np.cumsum(self.size)
+        self.start = self.end - self.size
 
 
 def align_words(words: list[str], a, b) -> AlignedWords:
     """Align the tokens of each word with a space before it. A link is written
     as one number, its A id times the size of B's vocabulary plus its B id."""
     text = [(" " + w).encode() for w in words]
-    ids, word, start, end, whole = [], [], [], [], np.ones(len(words), bool)
-    size = np.fromiter(map(len, text), np.int64, len(text))
-    for tokenizer in (a, b):
-        rows = tokenizer.encode(words)
-        given = tokenizer.token_bytes
-        whole &= np.fromiter((b"".join([given[i] for i in row]) == t for row, t in zip(rows, text)), bool, len(text))
-        ids.append(rows)
+    left, right = _Side(a, words, text), _Side(b, words, text)
     # Words that a tokenizer changes have no tokens.
-    rows_of = [[row if ok else [] for row, ok in zip(rows, whole.tolist())] for rows in ids]
-    size = np.where(whole, size, 0)
-    before = np.cumsum(size) - size
-    ids, counts = [], []
-    for tokenizer, rows in zip((a, b), rows_of):
-        flat, n = _flat(rows)
-        length = np.fromiter(map(len, tokenizer.token_bytes), np.int64)[flat]
-        ids.append(flat)
-        counts.append(n)
-        word.append(np.repeat(np.arange(len(words)), n))
-        end.append(np.cumsum(length))
-        start.append(end[-1] - length)
-    side = np.repeat([0, 1], [len(ids[0]), len(ids[1])])
-    order = np.lexsort((side, np.concatenate(end)))
+    whole = left.whole & right.whole
+    left.keep(whole)
+    right.keep(whole)
+    side = np.repeat([0, 1], [len(left.ids), len(right.ids)])
+    end = np.concatenate([left.end, right.end])
+    order = np.lexsort((side, end))
     last = np.empty(len(order), np.int64)
-    last[order] = last_of_groups(np.concatenate(start)[order], np.concatenate(end)[order], side[order])
+    last[order] = last_of_groups(np.concatenate([left.start, right.start])[order], end[order], side[order])
 
     # B tokens from the first that ends after an A token's start to the last that starts before its end.
-    first_b = np.searchsorted(end[1], start[0], "right")
-    n_linked = np.searchsorted(start[1], end[0]) - first_b
-    linked_b = np.arange(n_linked.sum()) + np.repeat(first_b - np.cumsum(n_linked) + n_linked, n_linked)
-    links = np.repeat(ids[0], n_linked) * len(b.token_bytes) + ids[1][linked_b]
+    first = np.searchsorted(right.end, left.start, "right")
+    n_linked = np.searchsorted(right.start, left.end) - first
+    linked = np.arange(n_linked.sum()) + np.repeat(first - np.cumsum(n_linked) + n_linked, n_linked)
+    links = np.repeat(left.ids, n_linked) * len(b.token_bytes) + right.ids[linked]
 
-    group_a, group_b = np.split(last, [len(ids[0])])
-    tops, first_a, in_a = np.unique(group_a, return_index=True, return_counts=True)
-    in_b = np.unique(group_b, return_counts=True)[1]
-    per_word = lambda owner, weight=None: np.bincount(owner, weight, len(words)).astype(np.int64)
-    return AlignedWords(whole, *counts, per_word(word[0][first_a]), per_word(word[0], n_linked),
-                        _as_text(ids, in_a, in_b, per_word(word[0][first_a])), links)
+    new_group = np.diff(last[:len(left.ids)], prepend=-1) != 0
+    per_word = lambda weight: np.bincount(left.word, weight, len(words)).astype(np.int64)
+    groups = _as_text(np.concatenate([left.ids, right.ids]), np.concatenate([left.word, right.word]), last, side)
+    texts = np.full(len(words), "", object)
+    texts[np.flatnonzero(whole)] = groups
+    return AlignedWords(whole, left.count, right.count, per_word(new_group), per_word(n_linked), texts.tolist(), links)
+
+
+@cache
+def _names(size: int) -> np.ndarray:
+    """Each id below ``size`` as text, with each mark that may follow it."""
+    return np.array([f"{i}{mark}" for mark in ",|;\n" for i in range(size)], object)
 
 
-def _as_text(ids: list[np.ndarray], in_a: np.ndarray, in_b: np.ndarray, groups: np.ndarray) -> list[str]:
-    """Each word's groups as ``a1,a2|b1;a3|b2``."""
-    a, b = (iter(map(str, side.tolist())) for side in ids)
-    take = lambda side, n: ",".join([next(side) for _ in range(n)])
-    pieces = (f"{take(a, m)}|{take(b, n)}" for m, n in zip(in_a.tolist(), in_b.tolist()))
-    return [";".join([next(pieces) for _ in range(n)]) for n in groups.tolist()]
+def _as_text(ids: np.ndarray, word: np.ndarray, group: np.ndarray, side: np.ndarray) -> list[str]:
+    """The groups of each word that has tokens, as ``a1,a2|b1;a3|b2``."""
+    order = np.lexsort((side, group))
+    ids, word, group, side = ids[order], word[order], group[order], side[order]
+    differs = lambda values: np.append(values[1:] != values[:-1], True)[:len(ids)]
+    mark = np.where(differs(word), 3, np.where(differs(group), 2, np.where(differs(side), 1, 0)))
+    size = int(ids.max(initial=0)) // 10_000 * 10_000 + 10_000
+    return "".join(_names(size)[mark * size + ids].tolist()).split("\n")[:-1]
 
 
 def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
@@ -251,10 +266,10 @@ def _profile(folder: str):
                                       total(aligned.n_links), digests))], fields=list(_DOCS.value_type))
 
             pairs, links = np.unique(aligned.links, return_inverse=True)
-            doc, word = np.divmod(np.unique(doc * len(aligned.whole) + words), len(aligned.whole))
+            doc, word = np.divmod(distinct(doc * len(aligned.whole) + words), len(aligned.whole))
             n = aligned.n_links[word]
             at = np.arange(n.sum()) + np.repeat((np.cumsum(aligned.n_links) - aligned.n_links)[word] - np.cumsum(n) + n, n)
-            held = np.unique(np.repeat(doc, n) * len(pairs) + links[at]) % max(len(pairs), 1)
+            held = distinct(np.repeat(doc, n) * len(pairs) + links[at]) % max(len(pairs), 1)
             ints = lambda values: pa.array([values], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([next(blocks)]), "docs": pa.ListArray.from_arrays([0, len(docs)], docs),

@@ -83,6 +83,13 @@ def sequence_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return mix(run)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting is many times faster
+    here than the hash table that numpy's own function builds."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def shingle_set(text: np.ndarray, k: int = SHINGLE) -> np.ndarray:
     """The text's distinct shingles as sorted hashes."""
     return np.unique(sequence_hashes(word_hashes(text), k))
