@@ -20,10 +20,12 @@ from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality
 from brisa.plans import gold as gold_plan
 from brisa.plans import daily, incremental, refresh, retract
 from brisa.plans.steps import side_by_side
-from brisa.schemas import BALANCE, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER, WEATHER_FIELDS
+from brisa.schemas import (BALANCE, BALANCE_BRONZE_KEY, BRONZE_BALANCE_COLUMNS, FACT_WEATHER_COLUMNS, WEATHER,
+                           WEATHER_BRONZE_KEY, WEATHER_FIELDS)
 from brisa.session import new_run_dir
 from brisa.sinks import raw as raw_sink
 from brisa.sinks.tables import Warehouse
+from brisa.sources.listing import qualified
 from brisa.sources.tables import InputTables
 
 
@@ -334,9 +336,10 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.validate_payloads(InputTables(spark, tables_dir).downloads())
 
 
-def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data files of the feeds found in the bucket listing."""
-    inputs = InputTables(spark, tables_dir)
+def _inventory(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Data files of the feeds found in the bucket listing, or in the folder of
+    a real lake when ``lake_root`` names one."""
+    inputs = InputTables(spark, tables_dir, lake_root)
     return lake.raw_inventory(inputs.lake_objects(), inputs.feeds())
 
 
@@ -356,26 +359,27 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validated(spark, tables_dir).drop("downloaded_at", "payload")
 
 
-def raw_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_inventory(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Data files present per feed, scope and day, leaving out manifests, leftovers and impossible dates."""
-    return _inventory(spark, tables_dir)
+    return _inventory(spark, tables_dir, lake_root)
 
 
-def latest_raw_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_raw_date(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Latest day with a data file per feed; NULL for a feed with none."""
-    return lake.latest_raw_date(_inventory(spark, tables_dir), InputTables(spark, tables_dir).feeds())
+    return lake.latest_raw_date(_inventory(spark, tables_dir, lake_root), InputTables(spark, tables_dir).feeds())
 
 
-def next_run_date(spark: SparkSession, tables_dir: str) -> dt.date:
+def next_run_date(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> dt.date:
     """The morning after the newest raw file: when the next daily run happens."""
-    return _day_span(_inventory(spark, tables_dir), "raw_date")[1] + dt.timedelta(days=1)
+    return _day_span(_inventory(spark, tables_dir, lake_root), "raw_date")[1] + dt.timedelta(days=1)
 
 
-def pending_ranges(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+def pending_ranges(spark: SparkSession, tables_dir: str, today: dt.date | None = None,
+                   lake_root: str | None = None) -> DataFrame:
     """Next day range to download per active feed, as of the morning after the newest file by default."""
     inputs = InputTables(spark, tables_dir)
-    inventory = _inventory(spark, tables_dir)
-    today = today or next_run_date(spark, tables_dir)
+    inventory = _inventory(spark, tables_dir, lake_root)
+    today = today or next_run_date(spark, tables_dir, lake_root)
     return lake.pending_ranges(inputs.feeds(), lake.latest_raw_date(inventory, inputs.feeds()), today)
 
 
@@ -386,24 +390,41 @@ def lookback_window(spark: SparkSession, tables_dir: str, run_date: dt.date | No
 
 
 def backfill_gaps(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None,
-                  feed: tuple[str, str] | None = None, overwrite: bool = False) -> DataFrame:
+                  feed: tuple[str, str] | None = None, overwrite: bool = False,
+                  lake_root: str | None = None) -> DataFrame:
     """Days still to land per feed scope; the range defaults to the span of
     the lake."""
-    inventory = _inventory(spark, tables_dir)
+    inventory = _inventory(spark, tables_dir, lake_root)
     if start is None or end is None:
         start, end = _day_span(inventory, "raw_date")
     return lake.backfill_gaps(inventory, InputTables(spark, tables_dir).feeds(), start, end, feed, overwrite)
 
 
-def feed_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_gap_report(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Runs of missing days per feed scope between its first and last landed day."""
-    return lake.feed_gap_report(_inventory(spark, tables_dir))
+    return lake.feed_gap_report(_inventory(spark, tables_dir, lake_root))
 
 
-def stray_objects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stray_objects_report(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Bucket objects that are neither a feed data file nor its manifest, with the reason."""
-    inputs = InputTables(spark, tables_dir)
-    return lake.stray_objects(inputs.lake_objects(), _inventory(spark, tables_dir), inputs.feeds())
+    inputs = InputTables(spark, tables_dir, lake_root)
+    return lake.stray_objects(inputs.lake_objects(), _inventory(spark, tables_dir, lake_root), inputs.feeds(),
+                              lake_root and qualified(spark, lake_root))
+
+
+def rebuild_manifests(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write the missing manifest of every landed data file and return what was
+    written. Data files come from the folder ``lake_root``, whose manifests then
+    stand beside them; without it from the bucket listing, and the manifests go
+    to a fresh folder."""
+    inputs = InputTables(spark, tables_dir, lake_root)
+    run_dir = new_run_dir(spark, "rebuild-manifests")
+    # Kept as a table, since a folder with its manifests lists as complete.
+    missing = Warehouse(spark, f"{run_dir}/warehouse").overwrite(
+        lake.missing_manifests(inputs.lake_objects(), inputs.feeds()), "missing_manifests")
+    root = f"{run_dir}/raw" if lake_root is None else qualified(spark, lake_root)
+    raw_sink.write_manifests(missing, root).where("written").count()
+    return missing
 
 
 def download_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -587,10 +608,10 @@ def merge_bronze_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.overwrite(target, "bronze_weather", period_from=iso_date("fecha"))
     later = records.where(F.col("file_day") >= split)
     batch = merge.dedupe_batch(bronze.flatten_weather(later, T1).withColumn("file_day", path_day("source_file")),
-                               incremental.WEATHER_BRONZE_KEY,
+                               WEATHER_BRONZE_KEY,
                                [F.col("file_day").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
                                + [F.col(c).desc_nulls_last() for c in WEATHER_FIELDS]).drop("file_day")
-    merged = wh.upsert(batch, "bronze_weather", incremental.WEATHER_BRONZE_KEY, ["loaded_at"],
+    merged = wh.upsert(batch, "bronze_weather", WEATHER_BRONZE_KEY, ["loaded_at"],
                        period_from=iso_date("fecha"))
     return merged.select("source_file", "fecha", "indicativo", "nombre", "provincia", "altitud", "tmed", "prec",
                          "tmin", "tmax", "velmedia", "racha", "sol", "dir", "hrMedia", "hrMax", "hrMin", "loaded_at")
@@ -605,9 +626,9 @@ def merge_bronze_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.overwrite(bronze.flatten_balance(docs.where(F.col("file_day") < split), T0), "bronze_balance",
                  period_from=leading_date("datetime"))
     batch = merge.dedupe_batch(
-        bronze.flatten_balance(docs.where(F.col("file_day") >= split), T1), incremental.BALANCE_BRONZE_KEY,
-        [F.col(c).asc_nulls_last() for c in BRONZE_BALANCE_COLUMNS if c not in incremental.BALANCE_BRONZE_KEY])
-    merged = wh.upsert(batch, "bronze_balance", incremental.BALANCE_BRONZE_KEY, ["loaded_at"],
+        bronze.flatten_balance(docs.where(F.col("file_day") >= split), T1), BALANCE_BRONZE_KEY,
+        [F.col(c).asc_nulls_last() for c in BRONZE_BALANCE_COLUMNS if c not in BALANCE_BRONZE_KEY])
+    merged = wh.upsert(batch, "bronze_balance", BALANCE_BRONZE_KEY, ["loaded_at"],
                        period_from=leading_date("datetime"))
     return merged.select("source_file", "technology_id", "datetime", "group_id", "technology_title", "is_composite",
                          "value", "percentage", "loaded_at")

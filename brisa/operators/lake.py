@@ -9,6 +9,7 @@ loop over feeds and days.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,14 +77,17 @@ def landing_selection(validated: DataFrame) -> DataFrame:
     )
 
 
+def _utc_text(moment: str) -> Column:
+    """ISO-8601 text of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(moment, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def raw_manifest(selection: DataFrame) -> DataFrame:
     """One audit row per landed file; the length counts UTF-8 bytes."""
     return selection.select(
         "source", "dataset", "scope",
         F.date_format("requested_date", "yyyy-MM-dd").alias("requested_date"),
-        # Rendered in UTC whatever the session's time zone.
-        F.date_format(F.to_utc_timestamp("downloaded_at", F.current_timezone()),
-                      "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("downloaded_at"),
+        _utc_text("downloaded_at").alias("downloaded_at"),
         F.octet_length("document").cast("bigint").alias("content_length"),
     )
 
@@ -143,11 +147,8 @@ def download_reliability(validated: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bucket listing
 
 
-def raw_inventory(objects: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Data files of the feeds, with their day and scope.
-
-    The feed table holds a handful of rows, so it is broadcast.
-    """
+def _data_files(objects: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The objects that are a feed's data files, with what their path says."""
     path = F.col("path")
     name = F.regexp_extract(path, _DATA_PATH, 6)
     is_data = path.rlike(_DATA_PATH) & (
@@ -155,14 +156,17 @@ def raw_inventory(objects: DataFrame, feeds: DataFrame) -> DataFrame:
         | (name.startswith("data-") & name.endswith(".json") & ~name.endswith(".metadata.json")))
     day = iso_date(F.concat_ws("-", *[F.regexp_extract(path, _DATA_PATH, i) for i in (3, 4, 5)]))
     files = objects.where(is_data).select(
-        F.regexp_extract(path, _DATA_PATH, 1).alias("source"),
+        "*", F.regexp_extract(path, _DATA_PATH, 1).alias("source"),
         F.regexp_extract(path, _DATA_PATH, 2).alias("dataset"),
         F.when(name.startswith("data-"), F.regexp_extract(name, r"^data-(.*)\.json$", 1)).alias("scope"),
         day.alias("raw_date"),
-        "path",
     ).where(F.col("raw_date").isNotNull())
-    return files.join(F.broadcast(feeds.select("source", "dataset")), ["source", "dataset"], "inner").select(
-        "source", "dataset", "scope", "raw_date", "path")
+    return files.join(feeds.select("source", "dataset"), ["source", "dataset"])
+
+
+def raw_inventory(objects: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Data files of the feeds, with their day and scope."""
+    return _data_files(objects, feeds).select("source", "dataset", "scope", "raw_date", "path")
 
 
 def latest_raw_date(inventory: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -171,9 +175,32 @@ def latest_raw_date(inventory: DataFrame, feeds: DataFrame) -> DataFrame:
     return feeds.select("source", "dataset").join(latest, ["source", "dataset"], "left")
 
 
-def stray_objects(objects: DataFrame, inventory: DataFrame, feeds: DataFrame) -> DataFrame:
+def missing_manifests(objects: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Data files without a manifest beside them, with the manifest to write.
+
+    A manifest has its data file's name with .metadata.json for .json; beside a
+    data.json, a metadata.json counts too and is the one to write.
+    """
+    path = F.col("path")
+    plain = path.endswith("/data.json")
+    stem = F.regexp_replace(path, r"\.json$", "")
+    files = (_data_files(objects, feeds)
+             .withColumn("manifest_path", F.when(plain, F.regexp_replace(path, r"data\.json$", "metadata.json"))
+                         .otherwise(F.concat(stem, F.lit(".metadata.json"))))
+             .withColumn("other_path", F.when(plain, F.concat(stem, F.lit(".metadata.json"))).otherwise(F.col("manifest_path"))))
+    present = objects.where(path.endswith("metadata.json")).select("path")
+    for name in ("manifest_path", "other_path"):
+        files = files.join(present.withColumnRenamed("path", name), name, "left_anti")
+    return files.select(
+        "path", "manifest_path", "source", "dataset", "scope", F.date_format("raw_date", "yyyy-MM-dd").alias("requested_date"),
+        _utc_text("modified_at").alias("downloaded_at"), F.col("size_bytes").alias("content_length"))
+
+
+def stray_objects(objects: DataFrame, inventory: DataFrame, feeds: DataFrame, lake_root: str | None = None) -> DataFrame:
     """Objects that are neither a feed data file nor the manifest beside one,
-    with the reason: 'other_feed', 'bad_date' or 'not_data'."""
+    with the reason: 'other_feed', 'bad_date' or 'not_data'. Feed folders stand
+    at the top of ``lake_root``, by default of their bucket."""
+    root_feed = _ROOT_FEED if lake_root is None else f"^{re.escape(lake_root.rstrip('/'))}/([^/]+)/([^/]+)/"
     path = F.col("path")
     kept = inventory.select(F.col("path").alias("_data_path"), F.lit(True).alias("_kept"))
     data_of_manifest = (F.when(path.endswith(".metadata.json"),
@@ -186,8 +213,8 @@ def stray_objects(objects: DataFrame, inventory: DataFrame, feeds: DataFrame) ->
     strays = with_data.where(F.col("_kept").isNull())
     active = feeds.where("active").select(F.col("source").alias("_s"), F.col("dataset").alias("_d"),
                                           F.lit(True).alias("_active"))
-    strays = strays.withColumn("_s", F.regexp_extract(path, _ROOT_FEED, 1)).withColumn(
-        "_d", F.regexp_extract(path, _ROOT_FEED, 2)).join(F.broadcast(active), ["_s", "_d"], "left")
+    strays = strays.withColumn("_s", F.regexp_extract(path, root_feed, 1)).withColumn(
+        "_d", F.regexp_extract(path, root_feed, 2)).join(active, ["_s", "_d"], "left")
     bad_day = path.rlike(_DAY_PARTS) & iso_date(F.concat_ws(
         "-", *[F.regexp_extract(path, _DAY_PARTS, i) for i in (1, 2, 3)])).isNull()
     reason = (F.when(F.col("_active").isNull(), F.lit("other_feed"))
@@ -266,8 +293,7 @@ def backfill_gaps(inventory: DataFrame, feeds: DataFrame, start: dt.date, end: d
     active = feeds.where("active").select("source", "dataset")
     if feed is not None:
         active = active.where((F.col("source") == feed[0]) & (F.col("dataset") == feed[1]))
-    scopes = inventory.select("source", "dataset", "scope").distinct().join(
-        F.broadcast(active), ["source", "dataset"], "inner")
+    scopes = inventory.select("source", "dataset", "scope").distinct().join(active, ["source", "dataset"])
     days = scopes.select("source", "dataset", "scope",
                          F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("day"))
     if overwrite:
@@ -309,7 +335,7 @@ def landed_file_trace(inventory: DataFrame, files: DataFrame, bronze: list[DataF
     ).select("path", F.col("at").isNotNull().alias("listed"), "at.*", "bronze_rows", "silver_rows")
 
 
-def feed_freshness(inventory: DataFrame,feeds: DataFrame, fact_days: DataFrame, run_date: dt.date) -> DataFrame:
+def feed_freshness(inventory: DataFrame, feeds: DataFrame, fact_days: DataFrame, run_date: dt.date) -> DataFrame:
     """Per active feed: the newest raw file day, the newest day in its
     silver fact, the day the next run expects to have (run date minus lag)
     and how many days each falls behind it. ``fact_days`` has (source,

@@ -7,6 +7,8 @@ so a table is scanned once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,42 +111,52 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _share_fails() -> Column:
+    share = F.col("porcentaje_renovable")
+    return share.isNull() | (share < 0) | (share > 1)
+
+
+def _additive_gap() -> Column:
+    return F.abs(F.col("generacion_pura_mwh") - F.col("generacion_renovable_mwh") - F.col("generacion_no_renovable_mwh"))
+
+
 def check_share_range(mart: DataFrame) -> DataFrame:
     """Days whose share is NULL, below 0 or above 1."""
-    s = F.col("porcentaje_renovable")
-    return mart.where(s.isNull() | (s < 0) | (s > 1)).select("fecha", "porcentaje_renovable")
+    return mart.where(_share_fails()).select("fecha", "porcentaje_renovable")
 
 
 def check_additive(mart: DataFrame, tolerance: float = ADDITIVE_TOLERANCE) -> DataFrame:
     """Days where pure generation is not renewable plus non-renewable;
     a NULL on any side passes."""
-    gap = F.abs(F.col("generacion_pura_mwh") - F.col("generacion_renovable_mwh") - F.col("generacion_no_renovable_mwh"))
-    return mart.where(gap > tolerance).select(
+    return mart.where(_additive_gap() > tolerance).select(
         "fecha", "generacion_pura_mwh", "generacion_renovable_mwh", "generacion_no_renovable_mwh")
 
 
+def _failure_counts(table: str) -> dict[tuple[str, str], Column]:
+    """(check, column) to the aggregate that counts its failures in a table."""
+    counts = {("not_null", c): F.count_if(F.col(c).isNull()) for t, c in REQUIRED if t == table}
+    counts |= {("unique", c): F.count(c) - F.count_distinct(c) for t, c in UNIQUE if t == table}
+    if table == MART:
+        counts["share_range", "porcentaje_renovable"] = F.count_if(_share_fails())
+        counts["additive", "generacion_pura_mwh"] = F.count_if(_additive_gap() > ADDITIVE_TOLERANCE)
+    return counts
+
+
+def table_checks(table: str, df: DataFrame) -> DataFrame:
+    """All checks of one table as (table_name, check_name, column_name,
+    failures, passed), counted together in one scan."""
+    counts = _failure_counts(table)
+    wide = df.agg(*[count.alias(str(i)) for i, count in enumerate(counts.values())])
+    checks = F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.col(str(i)).alias("failures"))
+        for i, (check, column) in enumerate(counts)])).alias("check")
+    return wide.select(F.lit(table).alias("table_name"), checks).select(
+        "table_name", "check.*", (F.col("check.failures") == 0).alias("passed"))
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """All eighteen checks as (table_name, check_name, column_name, failures, passed)."""
-    not_null = check_not_null(tables).select(
-        "table_name", F.lit("not_null").alias("check_name"), "column_name", F.col("nulls").alias("failures"))
-    unique = []
-    for table, col in UNIQUE:
-        key = F.col(col)
-        unique.append(tables[table].agg(
-            (F.count(key) - F.count_distinct(key)).alias("failures")
-        ).select(F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"),
-                 F.lit(col).alias("column_name"), "failures"))
-    mart = tables[MART]
-    share = check_share_range(mart).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(MART).alias("table_name"), F.lit("share_range").alias("check_name"),
-        F.lit("porcentaje_renovable").alias("column_name"), "failures")
-    additive = check_additive(mart).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(MART).alias("table_name"), F.lit("additive").alias("check_name"),
-        F.lit("generacion_pura_mwh").alias("column_name"), "failures")
-    out = not_null
-    for p in [*unique, share, additive]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    """The checks of all given tables; silver and the mart have eighteen."""
+    return reduce(DataFrame.unionByName, [table_checks(name, df) for name, df in tables.items()])
 
 
 def date_coverage(tables: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -190,7 +202,7 @@ def unexpected_file_sizes(docs: DataFrame, bronze_balance: DataFrame, feeds: Dat
     expected = feeds.where((F.col("source") == feed[0]) & (F.col("dataset") == feed[1])).select(
         "source", "dataset", F.col("expected_rows_per_file").alias("expected"))
     files = docs.select("source_file", F.lit(feed[0]).alias("source"), F.lit(feed[1]).alias("dataset"))
-    sized = (files.join(counts, "source_file", "left").join(F.broadcast(expected), ["source", "dataset"], "inner")
+    sized = (files.join(counts, "source_file", "left").join(expected, ["source", "dataset"])
              .select("source_file", F.coalesce("rows", F.lit(0)).alias("rows"), "expected"))
     return sized.where(F.col("rows") != F.col("expected")).select("source_file", "rows")
 
@@ -200,103 +212,14 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.select(key).distinct().join(parent.select(key), key, "left_anti")
 
 
-def silver_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """The checks on silver keys alone (NULL keys, repeated dimension ids),
-    run before gold is built from them."""
-    parts = []
-    for table, col in REQUIRED:
-        if table == MART:
-            continue
-        parts.append(tables[table].agg(F.count_if(F.col(col).isNull()).alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"), F.lit(col).alias("column_name"),
-            "failures"))
-    for table, col in UNIQUE:
-        if table == MART:
-            continue
-        parts.append(tables[table].agg((F.count(col) - F.count_distinct(col)).alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"), F.lit(col).alias("column_name"),
-            "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
-
-
 # ---------------------------------------------------------------- generic listings and checks
 
 
-def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct combinations of ``columns`` (files, dates, catalogues)."""
-    return df.select(*columns).distinct()
-
-
 def row_count(df: DataFrame) -> DataFrame:
     """Rows of a table, as a one-row DataFrame."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def group_counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per key (file, composite flag, day, energy group...)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-
-
-def group_size_histogram(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Count of counts: how many groups have n rows."""
-    return group_counts(df, keys).groupBy(F.col("count").alias("size")).agg(F.count(F.lit(1)).alias("groups"))
-
-
-def value_range(df: DataFrame, column: str) -> DataFrame:
-    """Smallest and largest value of a measure."""
-    return df.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"))
-
-
-def null_ratios(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Total rows and the NULL fraction of each column, one row, one pass."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), *[
-        F.try_divide(F.count_if(F.col(c).isNull()).cast("double"), F.count(F.lit(1))).alias(f"{c}_null_ratio")
-        for c in columns])
-
-
-def null_profile_by_period(df: DataFrame, date_column: str, period: str, columns: list[str]) -> DataFrame:
-    """Rows and NULL counts per day, month or year of a date column."""
-    d = F.col(date_column)
-    keys = {"day": [d.alias("day")],
-            "month": [F.year(d).alias("year"), F.month(d).alias("month")],
-            "year": [F.year(d).alias("year")]}[period]
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                 *[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in columns])
-
-
-def unexpected_group_sizes(df: DataFrame, key: str, expected: int) -> DataFrame:
-    """Groups whose row count is not the expected one."""
-    return group_counts(df, [key]).where(F.col("count") != expected)
-
-
-def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Repeated keys (NULL keys ignored), with their count."""
-    present = df
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    return group_counts(present, keys).where(F.col("count") > 1)
-
-
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows with a NULL in a required column."""
-    return df.where(F.col(column).isNull())
-
-
-def out_of_range_rows(df: DataFrame, column: str, low: float, high: float, keys: list[str]) -> DataFrame:
-    """Rows whose value is NULL or outside [low, high]."""
-    v = F.col(column)
-    return df.where(v.isNull() | (v < low) | (v > high)).select(*keys, column)
-
-
 def ordered_report(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
     """A listing of ``columns`` in ascending order of ``keys``."""
     return df.select(*columns).orderBy(*keys)
-
-
-def ordered_preview(df: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ascending order of ``keys`` (a top-k, so
-    each task keeps only its own first ``n`` before they are merged)."""
-    return df.orderBy(*keys).limit(n)

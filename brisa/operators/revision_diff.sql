@@ -1,25 +1,35 @@
 -- uses: weather_days
 WITH v AS (
   SELECT DISTINCT * FROM weather_days WHERE fecha_day IS NOT NULL AND indicativo IS NOT NULL
+), n AS (
+  SELECT *, CASE WHEN tmed = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(tmed, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(tmed, ',', '.')) AS DOUBLE) END AS n_tmed,
+    CASE WHEN tmin = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(tmin, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(tmin, ',', '.')) AS DOUBLE) END AS n_tmin,
+    CASE WHEN tmax = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(tmax, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(tmax, ',', '.')) AS DOUBLE) END AS n_tmax,
+    CASE WHEN prec = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(prec, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(prec, ',', '.')) AS DOUBLE) END AS n_prec,
+    CASE WHEN velmedia = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(velmedia, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(velmedia, ',', '.')) AS DOUBLE) END AS n_velmedia,
+    CASE WHEN racha = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(racha, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(racha, ',', '.')) AS DOUBLE) END AS n_racha,
+    CASE WHEN sol = 'Ip' THEN 0.0 WHEN regexp_full_match(trim(replace(sol, ',', '.')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(trim(replace(sol, ',', '.')) AS DOUBLE) END AS n_sol, CASE WHEN regexp_full_match(trim(hrMedia), '[+-]?[0-9]+') THEN TRY_CAST(trim(hrMedia) AS INTEGER) END AS n_hrMedia,
+    CASE WHEN regexp_full_match(trim(hrMin), '[+-]?[0-9]+') THEN TRY_CAST(trim(hrMin) AS INTEGER) END AS n_hrMin,
+    CASE WHEN regexp_full_match(trim(hrMax), '[+-]?[0-9]+') THEN TRY_CAST(trim(hrMax) AS INTEGER) END AS n_hrMax FROM v
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY fecha_day, indicativo) AS versions,
+    row_number() OVER (PARTITION BY fecha_day, indicativo ORDER BY file_day NULLS FIRST, source_file NULLS FIRST, n_tmed NULLS FIRST, n_tmin NULLS FIRST, n_tmax NULLS FIRST, n_prec NULLS FIRST, n_velmedia NULLS FIRST, n_racha NULLS FIRST, dir NULLS FIRST, n_hrMedia NULLS FIRST, n_hrMin NULLS FIRST, n_hrMax NULLS FIRST, n_sol NULLS FIRST, tmed NULLS FIRST, tmin NULLS FIRST, tmax NULLS FIRST, prec NULLS FIRST, velmedia NULLS FIRST, racha NULLS FIRST, sol NULLS FIRST, hrMedia NULLS FIRST, hrMin NULLS FIRST, hrMax NULLS FIRST) AS nth
+  FROM n
 ), k AS (
-  SELECT fecha_day, indicativo, count(*) AS versions,
-    arg_min({'tmed': tmed, 'tmin': tmin, 'tmax': tmax, 'prec': prec, 'velmedia': velmedia, 'racha': racha, 'sol': sol, 'hrMedia': hrMedia, 'hrMin': hrMin, 'hrMax': hrMax},
-            {'d': {'n': file_day IS NOT NULL, 'v': file_day}, 's': {'n': source_file IS NOT NULL, 'v': source_file}, 'a': {'n': tmed IS NOT NULL, 'v': tmed}, 'b': {'n': tmin IS NOT NULL, 'v': tmin}, 'c': {'n': tmax IS NOT NULL, 'v': tmax}, 'e': {'n': prec IS NOT NULL, 'v': prec}, 'f': {'n': velmedia IS NOT NULL, 'v': velmedia}, 'g': {'n': racha IS NOT NULL, 'v': racha}, 'h': {'n': sol IS NOT NULL, 'v': sol}, 'i': {'n': hrMedia IS NOT NULL, 'v': hrMedia}, 'j': {'n': hrMin IS NOT NULL, 'v': hrMin}, 'k': {'n': hrMax IS NOT NULL, 'v': hrMax}}) AS first,
-    arg_max({'tmed': tmed, 'tmin': tmin, 'tmax': tmax, 'prec': prec, 'velmedia': velmedia, 'racha': racha, 'sol': sol, 'hrMedia': hrMedia, 'hrMin': hrMin, 'hrMax': hrMax},
-            {'d': {'n': file_day IS NOT NULL, 'v': file_day}, 's': {'n': source_file IS NOT NULL, 'v': source_file}, 'a': {'n': tmed IS NOT NULL, 'v': tmed}, 'b': {'n': tmin IS NOT NULL, 'v': tmin}, 'c': {'n': tmax IS NOT NULL, 'v': tmax}, 'e': {'n': prec IS NOT NULL, 'v': prec}, 'f': {'n': velmedia IS NOT NULL, 'v': velmedia}, 'g': {'n': racha IS NOT NULL, 'v': racha}, 'h': {'n': sol IS NOT NULL, 'v': sol}, 'i': {'n': hrMedia IS NOT NULL, 'v': hrMedia}, 'j': {'n': hrMin IS NOT NULL, 'v': hrMin}, 'k': {'n': hrMax IS NOT NULL, 'v': hrMax}}) AS last
-  FROM v GROUP BY 1, 2 HAVING count(*) > 1
+  SELECT a.fecha_day, a.indicativo, a.versions, unnest([
+    {'field': 'tmed', 'first_value': a.tmed, 'last_value': b.tmed},
+    {'field': 'tmin', 'first_value': a.tmin, 'last_value': b.tmin},
+    {'field': 'tmax', 'first_value': a.tmax, 'last_value': b.tmax},
+    {'field': 'prec', 'first_value': a.prec, 'last_value': b.prec},
+    {'field': 'velmedia', 'first_value': a.velmedia, 'last_value': b.velmedia},
+    {'field': 'racha', 'first_value': a.racha, 'last_value': b.racha},
+    {'field': 'sol', 'first_value': a.sol, 'last_value': b.sol},
+    {'field': 'hrMedia', 'first_value': a.hrMedia, 'last_value': b.hrMedia},
+    {'field': 'hrMin', 'first_value': a.hrMin, 'last_value': b.hrMin},
+    {'field': 'hrMax', 'first_value': a.hrMax, 'last_value': b.hrMax}
+  ], recursive := true)
+  FROM r a JOIN r b ON a.fecha_day = b.fecha_day AND a.indicativo = b.indicativo AND a.nth = 1 AND b.nth = b.versions
+  WHERE a.versions > 1
 )
-SELECT fecha_day AS fecha, indicativo, field, first_value, last_value, versions FROM (
-  SELECT fecha_day, indicativo, versions, unnest([
-    {'field': 'tmed', 'first_value': first.tmed, 'last_value': last.tmed},
-    {'field': 'tmin', 'first_value': first.tmin, 'last_value': last.tmin},
-    {'field': 'tmax', 'first_value': first.tmax, 'last_value': last.tmax},
-    {'field': 'prec', 'first_value': first.prec, 'last_value': last.prec},
-    {'field': 'velmedia', 'first_value': first.velmedia, 'last_value': last.velmedia},
-    {'field': 'racha', 'first_value': first.racha, 'last_value': last.racha},
-    {'field': 'sol', 'first_value': first.sol, 'last_value': last.sol},
-    {'field': 'hrMedia', 'first_value': first.hrMedia, 'last_value': last.hrMedia},
-    {'field': 'hrMin', 'first_value': first.hrMin, 'last_value': last.hrMin},
-    {'field': 'hrMax', 'first_value': first.hrMax, 'last_value': last.hrMax}
-  ], recursive := true) FROM k
-) WHERE first_value IS DISTINCT FROM last_value
+SELECT fecha_day AS fecha, indicativo, field, first_value, last_value, versions
+FROM k WHERE first_value IS DISTINCT FROM last_value

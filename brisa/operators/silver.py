@@ -127,18 +127,19 @@ def normalize_weather_measures(records: DataFrame) -> DataFrame:
     return records.select("source_file", "fecha", "indicativo", *[decimal_comma(m).alias(m) for m in measures])
 
 
+def weather_values() -> list[Column]:
+    """The fact's measures of a raw record, typed. Of two records that one file
+    has for a station-day the fact takes the greater, compared in this order."""
+    measures = [decimal_comma(raw).alias(name) for raw, name in WEATHER_MEASURES.items()]
+    humidity = [whole_number(raw).alias(name) for raw, name in HUMIDITY.items()]
+    return [*measures[:6], F.col("dir").alias("direccion_viento"), *humidity, *measures[6:]]
+
+
 def weather_typed(records: DataFrame) -> DataFrame:
     """Weather records typed for the fact, keeping the file day."""
     recs = with_file_day(records)
-    cols = [iso_date("fecha").alias("fecha"), F.col("indicativo").alias("estacion_id")]
-    cols += [decimal_comma(raw).alias(name) for raw, name in list(WEATHER_MEASURES.items())[:6]]
-    cols.append(F.col("dir").alias("direccion_viento"))
-    cols += [whole_number(raw).alias(name) for raw, name in HUMIDITY.items()]
-    cols.append(decimal_comma("sol").alias("horas_sol"))
-    cols += [F.col("source_file"), F.col("file_day")]
-    if "loaded_at" in recs.columns:
-        cols.append(F.col("loaded_at"))
-    return recs.select(*cols)
+    lineage = [c for c in ("source_file", "file_day", "loaded_at") if c in recs.columns]
+    return recs.select(iso_date("fecha").alias("fecha"), F.col("indicativo").alias("estacion_id"), *weather_values(), *lineage)
 
 
 def fact_weather(records: DataFrame) -> DataFrame:
@@ -188,17 +189,6 @@ def quarantine_weather(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- generic steps
 
 
-def filter_date_range(df: DataFrame, date_text: str, start, end, leading: bool = False) -> DataFrame:
-    """Rows whose own date (not their file's) lies in [start, end]."""
-    day = leading_date(date_text) if leading else iso_date(date_text)
-    return df.where(day.between(F.lit(start), F.lit(end)))
-
-
-def normalize_measures(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Decimal-comma text columns turned into doubles in place."""
-    return df.withColumns({c: decimal_comma(c) for c in columns})
-
-
 def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
     """One row per key: the first by ``order``, or any when none is given."""
     return df.dropDuplicates(keys) if order is None else latest_per_key(df, keys, order)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.text import decimal_comma, iso_date, whole_number
-from brisa.operators.silver import latest_per_key, with_file_day
+from brisa.operators.silver import latest_per_key, weather_values, with_file_day
 
 
 def with_province(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
@@ -76,11 +76,17 @@ REVISED_FIELDS = ["tmed", "tmin", "tmax", "prec", "velmedia", "racha", "sol", "h
 
 def revision_diff(records: DataFrame) -> DataFrame:
     """First and winning text of each measure that changed between the
-    earliest and the latest delivery of a station-day."""
+    earliest and the latest delivery of a station-day.
+
+    The last version is the one that the weather fact holds. Of versions in one
+    file the fact takes the greatest by value, so '9,5' comes before '10,2';
+    versions of equal values are ordered by their texts.
+    """
     recs = with_file_day(records).withColumn("fecha_day", iso_date("fecha")).where(
         F.col("fecha_day").isNotNull() & F.col("indicativo").isNotNull())
-    versions = recs.dropDuplicates()
-    order = F.struct("file_day", "source_file", *REVISED_FIELDS)
+    # Dealt by key first, so that dropping repeats and grouping share the exchange.
+    versions = recs.repartition("fecha_day", "indicativo").dropDuplicates()
+    order = F.struct("file_day", "source_file", *weather_values(), *REVISED_FIELDS)
     payload = F.struct(*REVISED_FIELDS)
     per_key = versions.groupBy("fecha_day", "indicativo").agg(
         F.count(F.lit(1)).alias("versions"),

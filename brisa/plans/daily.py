@@ -49,7 +49,7 @@ def backfill_raw(wh: Warehouse, lake_root: str, feeds: DataFrame, inventory: Dat
     scopes = (validated.select("source", "dataset", "scope")
               .unionByName(inventory.select("source", "dataset", "scope"))
               .where(F.col("scope").isNotNull()).distinct()
-              .join(F.broadcast(active), ["source", "dataset"], "inner"))
+              .join(active, ["source", "dataset"]))
     days = scopes.select("source", "dataset", "scope",
                          F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("day"))
     present = inventory.select("source", "dataset", "scope", F.col("raw_date").alias("day"), F.lit(True).alias("_present"))
@@ -132,8 +132,9 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
                           validated: DataFrame, docs: DataFrame, records: DataFrame, run_date: dt.date,
                           loaded_at: dt.datetime | None = None) -> DataFrame:
     """The scheduled run: plan pending ranges, land new downloads, run both
-    incremental jobs over their lookback windows, then rebuild gold.
-    Returns one summary row per feed."""
+    incremental jobs over their lookback windows, then test silver and publish
+    the models, which SQL finds by name afterwards. A failed check fails the
+    run. Returns one summary row per feed."""
     spark = wh.spark
     pending = lake.pending_ranges(feeds, lake.latest_raw_date(inventory, feeds), run_date)
     wanted = lake.landing_selection(validated).join(
@@ -160,7 +161,7 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
         results[feed] = job(wh, data, start, end, loaded_at)
 
     side_by_side(*[lambda f=f: run(f) for f in jobs if f in windows])
-    gold = gold_plan.build_gold(wh)
+    models = wh.overwrite(gold_plan.publish_models(wh), "published_models")
     summary = spark.createDataFrame([(f[0], f[1], *windows[f]) for f in results],
                                     "source string, dataset string, window_start date, window_end date")
     gaps = None
@@ -168,7 +169,9 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
         g = res.missing_days.select(F.lit(feed[0]).alias("source"), F.lit(feed[1]).alias("dataset"), "day")
         gaps = g if gaps is None else gaps.unionByName(g)
     gap_counts = gaps.groupBy("source", "dataset").agg(F.count(F.lit(1)).alias("missing_days"))
-    failed_checks = gold.report.where(~F.col("passed")).count()
+    # One small row per model.
+    mart_rows, failed_checks = models.agg(F.max(F.when(F.col("layer") == "gold", F.col("row_count"))),
+                                          F.sum("failed_checks")).first()
     return (summary.join(pending.select("source", "dataset", "start_date", "end_date", "has_work"),
                          ["source", "dataset"], "left")
             .join(landed, ["source", "dataset"], "left").join(gap_counts, ["source", "dataset"], "left")
@@ -177,7 +180,7 @@ def daily_incremental_run(wh: Warehouse, lake_root: str, feeds: DataFrame, inven
                     F.coalesce("landed_files", F.lit(0)).cast("bigint").alias("landed_files"),
                     "window_start", "window_end",
                     F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days"),
-                    F.lit(gold.mart.count()).cast("bigint").alias("mart_rows"),
+                    F.lit(mart_rows).cast("bigint").alias("mart_rows"),
                     F.lit(failed_checks).cast("bigint").alias("failed_checks")))
 
 

@@ -37,19 +37,31 @@ def _failures(report: DataFrame) -> list[tuple]:
         "table_name", "check_name", "column_name", "failures").collect()]
 
 
-def build_gold(wh: Warehouse, fail_on_violation: bool = True) -> GoldResult:
-    """Test the silver keys, rebuild the mart and the calendar, write the
-    quality report, then fail on any violation (after the writes, so the
-    failing tables can be inspected)."""
+def _checked_silver(wh: Warehouse, fail_on_violation: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The silver tables and their check results, kept as a table. Bad silver
+    stops the run before anything is built from it."""
     tables = {name: wh.read(table) for name, table in SILVER.items()}
-    key_failures = _failures(quality.silver_key_checks(tables))
-    if key_failures and fail_on_violation:
-        raise QualityCheckFailed(f"silver key checks failed: {key_failures}")
+    report = wh.overwrite(quality.quality_report(tables), "silver_report")
+    if fail_on_violation:
+        fail_on_violations(report)
+    return tables, report
+
+
+def _full_report(wh: Warehouse, silver_report: DataFrame, mart: DataFrame) -> DataFrame:
+    """The silver results with those of the mart, stored; silver is not scanned again."""
+    return wh.overwrite(silver_report.unionByName(quality.table_checks(quality.MART, mart)), "quality_report")
+
+
+def build_gold(wh: Warehouse, fail_on_violation: bool = True) -> GoldResult:
+    """Test silver, rebuild the mart and the calendar, write the quality report,
+    then fail on any violation (after the writes, so the failing tables can be
+    inspected)."""
+    tables, silver_report = _checked_silver(wh, fail_on_violation)
     enriched = gold.enrich_generation(tables[quality.FACT_GENERATION], tables[quality.DIM_TECHNOLOGY])
     mart_rows = gold.daily_mart(gold.daily_energy(enriched), gold.daily_weather(tables[quality.FACT_WEATHER]))
     mart = wh.overwrite(mart_rows, "mart")
     calendar = wh.overwrite(gold.dim_date(mart), "dim_date")
-    report = wh.overwrite(quality.quality_report({**tables, quality.MART: mart}), "quality_report")
+    report = _full_report(wh, silver_report, mart)
     if fail_on_violation:
         fail_on_violations(report)
     return GoldResult(mart, calendar, report)
@@ -64,10 +76,7 @@ def publish_models(wh: Warehouse, fail_on_violation: bool = True) -> DataFrame:
     written all the same, for inspection, and then fails the run.
     """
     spark = wh.spark
-    tables = {name: wh.read(table) for name, table in SILVER.items()}
-    failures = _failures(quality.silver_key_checks(tables))
-    if failures:
-        raise QualityCheckFailed(f"silver key checks failed: {failures}")
+    tables, silver_report = _checked_silver(wh)
     staged = {name: publish_model(wh, silver.staging_projection(df, name), "staging", f"stg_{name}")
               for name, df in tables.items()}
     enriched = gold.enrich_generation(staged[quality.FACT_GENERATION], staged[quality.DIM_TECHNOLOGY])
@@ -75,7 +84,8 @@ def publish_models(wh: Warehouse, fail_on_violation: bool = True) -> DataFrame:
     weather = publish_model(wh, gold.daily_weather(staged[quality.FACT_WEATHER]), "intermediate", "int_clima_diario")
     mart = publish_model(wh, gold.daily_mart(energy, weather), "gold", quality.MART)
 
-    report = wh.overwrite(quality.quality_report({**tables, quality.MART: mart}), "quality_report")
+    wh.overwrite(gold.dim_date(mart), "dim_date")
+    report = _full_report(wh, silver_report, mart)
     failed = [table for table, *_ in _failures(report)]
     if fail_on_violation:
         fail_on_violations(report)

@@ -25,7 +25,7 @@ def retract_weather_files(wh: Warehouse, first_day: dt.date, last_day: dt.date)
     check_range(first_day, last_day)
     withdrawn = F.coalesce(F.col("file_day").between(F.lit(first_day), F.lit(last_day)), F.lit(False))
     stored = silver.with_file_day(wh.read("bronze_weather"))
-    periods = wh.touched(stored.where(withdrawn), iso_date("fecha"))
+    periods = wh.touched(stored.where(withdrawn), "bronze_weather", iso_date("fecha"))
     if periods:
         kept = silver.with_file_day(wh.read("bronze_weather", periods)).where(~withdrawn)
         wh.replace_periods(silver.fact_weather(kept).select(*FACT_WEATHER_COLUMNS), "fact_weather", F.col("fecha"), periods)

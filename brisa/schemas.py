@@ -100,6 +100,11 @@ MART_COLUMNS = ["fecha", *ENERGY_COLUMNS, *WEATHER_DAY_COLUMNS]
 DIM_DATE_COLUMNS = ["fecha_id", "fecha", "anio", "mes", "dia", "trimestre", "semana_anio",
                     "dia_semana_num", "es_fin_de_semana"]
 
+# Keys of bronze rows. Rows without a date are dealt to parts by them.
+BALANCE_BRONZE_KEY = ["source_file", "technology_id", "datetime"]
+WEATHER_BRONZE_KEY = ["fecha", "indicativo"]
+UNDATED_KEYS = {"bronze_balance": BALANCE_BRONZE_KEY, "bronze_weather": WEATHER_BRONZE_KEY}
+
 # Table names in the warehouse, as layer/table folders.
 TABLES = {
     "bronze_balance": "bronze/ree_balance_electrico",

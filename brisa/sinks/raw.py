@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_documents(docs: DataFrame, lake_root: str, overwrite: bool = False) -> DataFrame:
@@ -59,3 +62,13 @@ def land_raw(selection: DataFrame, lake_root: str, inventory: DataFrame | None =
         present = inventory.select("source", "dataset", "scope", inventory["raw_date"].alias("requested_date"))
         selection = selection.join(present, ["source", "dataset", "scope", "requested_date"], "left_anti")
     return write_documents(selection, lake_root, overwrite)
+
+
+def write_manifests(missing: DataFrame, lake_root: str) -> DataFrame:
+    """Write the manifests that ``operators.lake.missing_manifests`` found, one
+    JSON file each: beside the data file if it lies under ``lake_root``, else
+    in a folder there named after its bucket."""
+    inside = f"^(?:{re.escape(lake_root.rstrip('/'))}/|[^:/]+:/+)"
+    document = F.to_json(F.struct("source", "dataset", "scope", "requested_date", "downloaded_at", "content_length"))
+    return write_documents(missing.select(F.regexp_replace("manifest_path", inside, "").alias("path"),
+                                          document.alias("document")), lake_root)

@@ -7,7 +7,8 @@ write leaves the table as it was. Recovery is a rerun; merges are idempotent.
 
 Facts and bronze are cut into periods (month or day, the store's grain) derived
 from their key, so an upsert reads and rewrites only the periods its batch
-touches. Months suit small lakes; with days a run over a lookback window
+touches. Rows without a date are dealt to parts by a hash of their key, so one
+such row rewrites a small share of them. Months suit small lakes; with days a run over a lookback window
 rewrites only the window's days however large each month has grown. A table has
 one writing process at a time.
 
@@ -29,16 +30,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brisa.operators.merge import upsert
-from brisa.schemas import TABLES
+from brisa.schemas import TABLES, UNDATED_KEYS
 
 PARTITION = "period"
+UNDATED_PARTS = 64
 _PUBLISH = threading.Lock()
 _FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def period_of(day: Column, grain: str = "month") -> Column:
-    """Partition value of a date: yyyy-MM (or yyyy-MM-dd), 'none' for NULL."""
-    return F.coalesce(F.date_format(day, _FORMATS[grain]), F.lit("none"))
+def period_of(day: Column, grain: str = "month", keys: list[str] | None = None) -> Column:
+    """Partition value of a date: yyyy-MM (or yyyy-MM-dd). A NULL gives 'none',
+    followed by a part that depends on ``keys`` when they are given."""
+    undated = F.lit("none")
+    if keys:
+        undated = F.format_string("none-%02d", F.pmod(F.xxhash64(*keys), F.lit(UNDATED_PARTS)))
+    return F.coalesce(F.date_format(day, _FORMATS[grain]), undated)
 
 
 def periods_between(start, end, grain: str = "month") -> list[str]:
@@ -64,15 +70,15 @@ class Warehouse:
     _replaced: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
     _made: set[str] = field(default_factory=set, compare=False, repr=False)
 
-    def period_of(self, day: Column) -> Column:
-        return period_of(day, self.grain)
+    def period_of(self, table: str, day: Column) -> Column:
+        return period_of(day, self.grain, UNDATED_KEYS.get(table))
 
     def periods_between(self, start, end) -> list[str]:
         return periods_between(start, end, self.grain)
 
-    def touched(self, df: DataFrame, day: Column) -> list[str]:
-        """The periods a batch touches: a few values."""
-        return [r[0] for r in df.select(self.period_of(day)).distinct().collect()]
+    def touched(self, df: DataFrame, table: str, day: Column) -> list[str]:
+        """The periods of a table that a batch touches: a few values."""
+        return [r[0] for r in df.select(self.period_of(table, day)).distinct().collect()]
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{TABLES.get(table, table)}"
@@ -160,7 +166,7 @@ class Warehouse:
         if stored is not None and sorted(stored.dtypes) != sorted(df.dtypes):
             changed = sorted({name for name, _ in set(stored.dtypes) ^ set(df.dtypes)})
             raise SchemaChanged(f"{table} is stored with other columns: {changed}")
-        rows = df if period_from is None else df.withColumn(PARTITION, self.period_of(period_from))
+        rows = df if period_from is None else df.withColumn(PARTITION, self.period_of(table, period_from))
         self._publish(table, df.schema, self._write(rows, table, period_from is not None), None)
         return self.read(table)
 
@@ -172,7 +178,7 @@ class Warehouse:
 
     def replace_periods(self, df: DataFrame, table: str, period_from: Column, periods: list[str]) -> DataFrame:
         """Replace all rows of some periods."""
-        rows = df.withColumn(PARTITION, self.period_of(period_from))
+        rows = df.withColumn(PARTITION, self.period_of(table, period_from))
         self._publish(table, df.schema, self._write(rows, table, True), periods)
         return self.read(table)
 
@@ -187,16 +193,37 @@ class Warehouse:
         if period_from is None:
             return self.overwrite(upsert(self.read(table), source, keys, preserve), table)
         if periods is None:
-            periods = self.touched(source, period_from)
+            periods = self.touched(source, table, period_from)
         merged = upsert(self.read(table, periods), source, keys, preserve)
         return self.replace_periods(merged, table, period_from, periods)
 
 
+def register_table(wh: Warehouse, table: str, name: str) -> DataFrame:
+    """Make a stored table known to SQL as ``name``, where it now lies.
+
+    The catalog entry only points to the store's files. An entry of that name
+    that points elsewhere, or holds data of its own, is not replaced.
+    """
+    spark = wh.spark
+    _, version = wh._version(table)
+    if version is None or len(version["parts"]) != 1:
+        raise ValueError(f"{table} is not stored as one folder")
+    if spark.catalog.tableExists(name):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").collect()}
+        if about.get("Type") != "EXTERNAL" or f"/{TABLES.get(table, table)}/data/" not in about.get("Location", ""):
+            raise ValueError(f"the catalog has another table or view named {name}")
+        spark.sql(f"DROP TABLE `{name}`")
+    (folder,) = version["parts"].values()
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=StructType.fromJson(version["schema"]))
+    return spark.table(name)
+
+
 def publish_model(wh: Warehouse, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Publish a model the way its layer is served: staging and
-    intermediate models as session views (lazy, recomputed on read), gold
-    models as stored tables."""
+    """Publish a model the way its layer is served, so that SQL finds it by
+    name: staging and intermediate models as session views (lazy, recomputed on
+    read), gold models as stored tables."""
     if layer in ("staging", "intermediate"):
         df.createOrReplaceTempView(name)
         return df
-    return wh.overwrite(df, f"{layer}/{name}")
+    wh.overwrite(df, f"{layer}/{name}")
+    return register_table(wh, f"{layer}/{name}", name)

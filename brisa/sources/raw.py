@@ -43,19 +43,29 @@ def read_raw(spark: SparkSession, lake_root: str, feed: tuple[str, str], start:
     return df.withColumn("file_day", day)
 
 
-def read_weather_records(spark: SparkSession, lake_root: str, start: dt.date | None = None,
-                         end: dt.date | None = None) -> DataFrame:
-    """Weather records of the landed files, one row per record, with
-    ``source_file`` and ``file_day``."""
-    check_range(start or dt.date.min, end or dt.date.max)
+def read_documents(spark: SparkSession, lake_root: str, feed: tuple[str, str], start: dt.date | None = None,
+                   end: dt.date | None = None) -> DataFrame:
+    """(source_file, file_day, document) of each landed file, its text as
+    written; only days in [start, end] when given. Manifests are skipped."""
     files = (spark.read.schema(StructType([StructField("value", StringType()), *_PARTS])).option("wholetext", True)
-             .option("pathGlobFilter", "data*.json").text(f"{lake_root.rstrip('/')}/{WEATHER[0]}/{WEATHER[1]}"))
+             .option("pathGlobFilter", "data*.json").text(f"{lake_root.rstrip('/')}/{feed[0]}/{feed[1]}"))
     day = day_from_parts("year", "month", "day")
     if start is not None or end is not None:
-        files = files.where(day.between(F.lit(start or dt.date.min), F.lit(end or dt.date.max)))
+        start, end = start or dt.date.min, end or dt.date.max
+        check_range(start, end)
+        files = files.where(day.between(F.lit(start), F.lit(end)))
     rows = files.select(F.col("_metadata.file_path").alias("source_file"), day.alias("file_day"),
-                        F.explode(weather_elements(F.col("value"))).alias("r"))
-    return rows.where(~F.col("source_file").endswith(".metadata.json")).select("source_file", "r.*", "file_day")
+                        F.col("value").alias("document"))
+    return rows.where(~F.col("source_file").endswith(".metadata.json"))
+
+
+def read_weather_records(spark: SparkSession, lake_root: str, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    """Weather records of the landed files, one row per record, with
+    ``source_file`` and ``file_day``."""
+    return read_documents(spark, lake_root, WEATHER, start, end).select(
+        "source_file", "file_day", F.explode(weather_elements(F.col("document"))).alias("r"),
+    ).select("source_file", "r.*", "file_day")
 
 
 def read_raw_day(spark: SparkSession, lake_root: str, feed: tuple[str, str], day: dt.date,
@@ -71,12 +81,8 @@ def read_raw_month(spark: SparkSession, lake_root: str, feed: tuple[str, str], y
     return df.where((F.col("year") == year) & (F.col("month") == month))
 
 
-def read_raw_history(spark: SparkSession, lake_root: str, feed: tuple[str, str], schema: StructType | None = None,
-                     sample_day: dt.date | None = None) -> DataFrame:
-    """Every day of a feed under one schema: the declared one, or, given
-    ``sample_day``, the schema inferred from that day's file."""
-    if schema is None and sample_day is not None:
-        y, m, d = sample_day.year, sample_day.month, sample_day.day
-        sample = (f"{lake_root.rstrip('/')}/{feed[0]}/{feed[1]}/year={y:04d}/month={m:02d}/day={d:02d}")
-        schema = spark.read.option("multiLine", True).option("pathGlobFilter", "data*.json").json(sample).schema
+def read_raw_history(spark: SparkSession, lake_root: str, feed: tuple[str, str],
+                     schema: StructType | None = None) -> DataFrame:
+    """Every day of a feed under one declared schema. Where there is none,
+    ``structure.read_by_sample`` reads all days as one sample day is built."""
     return read_raw(spark, lake_root, feed, schema=schema)

@@ -3,7 +3,8 @@
 ``balance_docs`` holds one nested row per landed balance file,
 ``weather_records`` one row per record of a landed weather file,
 ``downloads`` the download log, ``lake_objects`` the bucket listing and
-``feeds`` the feed settings.
+``feeds`` the feed settings. Given the folder of a real raw lake, the listing is
+taken from there instead.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from brisa.functions.text import day_from_parts, path_day
+from brisa.sources.listing import list_objects
 
 
 @dataclass(frozen=True)
 class InputTables:
     spark: SparkSession
     root: str
+    lake_root: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
@@ -39,4 +42,4 @@ class InputTables:
         return self.table("downloads")
 
     def lake_objects(self) -> DataFrame:
-        return self.table("lake_objects")
+        return self.table("lake_objects") if self.lake_root is None else list_objects(self.spark, self.lake_root)

@@ -43,7 +43,7 @@ def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[st
                  date_column: str = "fecha") -> None:
     """Merge newly arrived rows into a partitioned table, rewriting only the
     periods they touch (a few values per micro-batch)."""
-    periods = wh.touched(candidates, F.col(date_column))
+    periods = wh.touched(candidates, table, F.col(date_column))
     if not periods:
         return
     current = wh.read(table, periods)
@@ -53,8 +53,16 @@ def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[st
 
 
 def append_batch(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> None:
-    """Each batch owns one part, so a replayed batch replaces its own rows."""
-    wh.put(df, table, f"batch-{batch_id}")
+    """Add a batch to a plain Parquet table with a folder per batch. A replayed
+    batch replaces its own folder, and a batch costs the same however many
+    there have been."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(wh.path(table)))
+
+
+def read_batches(wh: Warehouse, table: str) -> DataFrame:
+    """All rows that batches have added to a table."""
+    return wh.spark.read.parquet(wh.path(table)).drop("batch")
 
 
 def _weather_order() -> list[Column]:
@@ -106,7 +114,7 @@ def stream_weather_fact(spark: SparkSession, landing_dir: str, wh: Warehouse, ch
 def refresh_daily_weather(wh: Warehouse, days: DataFrame) -> None:
     """Recompute the daily means of the given days from the stored fact, so
     a revision replaces its station's contribution instead of adding to it."""
-    fact = wh.read("fact_weather", wh.touched(days, F.col("fecha")))
+    fact = wh.read("fact_weather", wh.touched(days, "fact_weather", F.col("fecha")))
     rows = fact.join(days, "fecha", "left_semi").drop("file_day")
     wh.upsert(gold.daily_weather(rows), "daily_weather", ["fecha"], period_from=F.col("fecha"))
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brisa import api
-from brisa.operators import bronze, lake, quality, silver
+from brisa.operators import bronze, lake, silver
 from brisa.schemas import BALANCE
 from brisa.sinks.raw import land_raw
 from brisa.sources import raw
+from brisa.sources.structure import read_by_sample
 
 BALANCE_BODY = {"data": {"type": "Balance", "id": "b", "attributes": {"title": "Balance", "last-update": "x"}},
                 "included": [{"id": "Renovable", "type": "Renovable", "attributes": {"title": "Renovable", "content": [
@@ -50,7 +51,8 @@ def test_window_read_prunes_days(spark, landed):
 def test_day_month_and_history_reads(spark, landed):
     assert raw.read_raw_day(spark, landed, BALANCE, dt.date(2024, 1, 4)).count() == 1
     assert raw.read_raw_month(spark, landed, BALANCE, 2024, 1).count() == 3
-    history = raw.read_raw_history(spark, landed, BALANCE, sample_day=dt.date(2024, 1, 1))
+    assert raw.read_raw_history(spark, landed, BALANCE).count() == 3
+    history = read_by_sample(spark, landed, BALANCE, dt.date(2024, 1, 1))
     rows = bronze.flatten_balance(history).collect()
     assert sorted(r.datetime[:10] for r in rows) == ["2024-01-01", "2024-01-02", "2024-01-04"]
 
@@ -69,16 +71,6 @@ def test_land_raw_skips_present_days(spark, scratch, landed):
     assert land_raw(selection, f"{scratch}/other", inventory).where("written").count() == 5
 
 
-def test_generic_listings(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "k string, v double")
-    assert quality.row_count(df).first()[0] == 3
-    assert sorted(tuple(r) for r in quality.group_size_histogram(df, ["k"]).collect()) == [(1, 1), (2, 1)]
-    assert tuple(quality.value_range(df, "v").first()) == (1.0, 2.0)
-    assert [tuple(r) for r in quality.check_unique(df, ["k"]).collect()] == [("a", 2)]
-    assert quality.unexpected_group_sizes(df, "k", 2).count() == 1
-    assert [r.k for r in quality.ordered_preview(df, ["v"], 1).collect()] == ["b"]
-
-
 def test_model_plans_stay_in_the_jvm(spark, data_root):
     for name in ("daily_mart", "quality_report", "province_daily_weather", "revision_diff", "validate_payloads"):
         plan = getattr(api, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()

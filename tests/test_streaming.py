@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brisa.sinks.tables import Warehouse
 from brisa.streaming import landing
+from brisa.streaming.facts import read_batches
 
 DDL = ("download_id bigint, source string, dataset string, scope string, requested_date string, "
        "downloaded_at timestamp, payload string")
@@ -38,14 +39,14 @@ def test_later_valid_attempt_replaces_the_landed_file(spark, scratch):
     assert row.download_id == 3
     with open(os.path.join(scratch, "raw", row.path), encoding="utf-8") as f:
         assert json.load(f)["data"] == {"v": 3}
-    quarantined = wh.read("quarantine_downloads")
+    quarantined = read_batches(wh, "quarantine_downloads")
     assert [r.download_id for r in quarantined.collect()] == [2]
-    manifests = wh.read("manifest_stream").count()
+    manifests = read_batches(wh, "manifest_stream").count()
     # A restart with nothing new lands nothing again.
     again = landing.stream_landing(spark, landing_dir, schema, wh, f"{scratch}/raw", f"{scratch}/ck",
                                    files_per_batch=1)
     assert [r.download_id for r in again.collect()] == [3]
-    assert wh.read("manifest_stream").count() == manifests == 2
+    assert read_batches(wh, "manifest_stream").count() == manifests == 2
 
 
 def test_balance_stream_equals_batch_fact_and_dimension(spark, data_root, scratch):

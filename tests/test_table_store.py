@@ -5,11 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from brisa.functions.text import iso_date
 from brisa.operators import lake
 from brisa.operators.weather import station_reading_anomalies
 from brisa.plans import incremental, refresh
 from brisa.schemas import WEATHER_FIELDS
-from brisa.sinks.tables import Warehouse
+from brisa.sinks.tables import Warehouse, publish_model
+from tests.builders import weather_path, weather_records
 
 
 def test_failed_overwrite_keeps_the_table(spark, scratch):
@@ -90,3 +92,36 @@ def test_anomalies_carry_the_value_that_breaks_the_rule(spark):
     stations = spark.createDataFrame([("A", "Lugo")], "estacion_id string, provincia string")
     found = {r.detail: r.value for r in station_reading_anomalies(fact, stations).collect()}
     assert found == {"humidity_above_100": 130.0, "negative_wind": -2.0}
+
+
+def test_an_undated_row_rewrites_few_of_the_undated_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.range(2000).select(F.lit(None).cast("string").alias("fecha"), F.concat(F.lit("S"), "id").alias("indicativo"),
+                                    F.lit("a").alias("v"))
+    day = iso_date("fecha")
+    wh.overwrite(rows, "bronze_weather", period_from=day)
+    before = set(wh.read("bronze_weather").inputFiles())
+    batch = rows.where("indicativo = 'S7'").withColumn("v", F.lit("b"))
+    merged = wh.upsert(batch, "bronze_weather", ["fecha", "indicativo"], period_from=day)
+    assert merged.count() == 2000 and [r.indicativo for r in merged.where("v = 'b'").collect()] == ["S7"]
+    kept = before & set(merged.inputFiles())
+    assert spark.read.parquet(*kept).count() > 1900
+
+
+def test_sql_finds_a_stored_table_where_it_now_lies(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for n in (3, 5, 4):
+        publish_model(wh, spark.range(n), "gold", "stored_by_name")
+        assert spark.sql("SELECT count(*) FROM stored_by_name").first()[0] == n
+    spark.range(1).createOrReplaceTempView("taken_name")
+    with pytest.raises(ValueError, match="taken_name"):
+        publish_model(wh, spark.range(2), "gold", "taken_name")
+    spark.catalog.dropTempView("taken_name")
+
+
+def test_increments_keep_their_days_without_a_file(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    records = weather_records(spark, [{"source_file": weather_path(f"2024-01-0{d}"), "fecha": f"2024-01-0{d}",
+                                       "indicativo": "A"} for d in (1, 2, 4)])
+    incremental.incremental_weather(wh, records, dt.date(2024, 1, 2), dt.date(2024, 1, 5))
+    assert sorted(r.day.day for r in wh.read("weather_days_without_file").collect()) == [3, 5]
