@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from brisa.llm.links import groups, shared_buckets
 from brisa.llm.tables import RunTables
-from brisa.llm.words import SHINGLE, long_lists, longs, mix, sequence_hashes, texts_of, word_hashes
+from brisa.llm.words import SHINGLE, longs, mix, sequence_hashes, texts_of, word_hashes
 
 LENGTH = 25
 PERCENT = 80
@@ -49,7 +49,9 @@ def starts_of(shingles: np.ndarray) -> np.ndarray:
     if room <= LENGTH:
         return np.array([room - 1 - int(np.argmin(order[::-1]))])
     windows = sliding_window_view(order, LENGTH)[:, ::-1]
-    return np.unique(np.arange(len(windows)) + LENGTH - 1 - windows.argmin(axis=1))
+    # The lowest of a window never stands before that of the window before it.
+    lowest = np.arange(len(windows)) + LENGTH - 1 - windows.argmin(axis=1)
+    return lowest[np.diff(lowest, prepend=-1) != 0]
 
 
 def _paragraph_sets(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -165,37 +167,55 @@ def _shared_keys(members: DataFrame, run: RunTables) -> DataFrame:
     return run.keep(found.where("NOT large").union(more).select(key.alias("key"), "class"), "near")
 
 
+def _wanted(column: pa.Array, field: str | None = None):
+    """The values of each row's list, or of a field of its items."""
+    values = column.values if field is None else column.values.field(field)
+    ends = column.offsets.to_numpy()
+    values = values.to_numpy()
+    for first, end in zip(ends[:-1], ends[1:]):
+        yield values[first:end]
+
+
 def _sets(batches):
     """The shingle sets of the paragraphs listed in ``starts``."""
     for batch in batches:
-        classes, sketches, sets = [], [], []
-        for text, wanted in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
+        classes, sketches, sets = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty((0, LENGTH - SHINGLE + 1), np.uint64)]
+        for text, starts, named in zip(texts_of(batch.column(0)), _wanted(batch.column(1), "start"), _wanted(batch.column(1), "class")):
             shingles = sequence_hashes(word_hashes(text), SHINGLE)
-            for unit in wanted:
-                found = shingles[unit["start"]:unit["start"] + LENGTH - SHINGLE + 1]
-                # Of repeated rows with different texts only one holds the paragraph.
-                if len(found) == LENGTH - SHINGLE + 1 and _classes(found[None]).view(np.int64)[0] == unit["class"]:
-                    classes.append(unit["class"])
-                    sketches.append(parity(found[None]))
-                    sets.append(np.unique(found))
+            inside = starts + LENGTH - SHINGLE < len(shingles)
+            found = _paragraph_sets(shingles, starts[inside])
+            # Of repeated rows with different texts only one holds the paragraph.
+            there = _classes(found) == named[inside].view(np.uint64)
+            classes.append(named[inside][there].view(np.uint64))
+            sketches.append(parity(found[there]))
+            sets.append(found[there])
+        ordered = np.sort(np.concatenate(sets), axis=1)
+        first = np.ones(ordered.shape, bool)
+        first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+        size = first.sum(axis=1)
+        lists = lambda counts, values: pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(counts)), pa.int32()), longs(values))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(classes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-             long_lists(sketches), long_lists(sets)], ["class", "n", "sketch", "set"])
+            [longs(np.concatenate(classes)), pa.array(size), lists(np.ones(len(size), int), np.concatenate(sketches)),
+             lists(size, ordered[first])], ["class", "n", "sketch", "set"])
 
 
 def _surroundings(batches):
     """The words before, nearest first, and after the paragraphs in ``starts``."""
+    steps = np.arange(LENGTH - 1)
     for batch in batches:
-        ids, starts, before, after = [], [], [], []
-        for doc_id, text, wanted in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), batch.column(2).to_pylist()):
+        sides = {"before": [], "after": []}
+        for text, starts in zip(texts_of(batch.column(1)), _wanted(batch.column(2))):
             words = word_hashes(text)
-            for start in wanted:
-                ids.append(doc_id)
-                starts.append(start)
-                before.append(words[max(0, start - LENGTH + 1):start][::-1])
-                after.append(words[start + LENGTH:start + 2 * LENGTH - 1])
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), long_lists(before),
-                                          long_lists(after)], ["doc_id", "start", "before", "after"])
+            for side, at in (("before", starts[:, None] - 1 - steps), ("after", starts[:, None] + LENGTH + steps)):
+                there = (at >= 0) & (at < len(words))
+                sides[side].append((there.sum(axis=1), words[at[there]]))
+        starts = batch.column(2)
+        columns = {"doc_id": batch.column(0).take(starts.value_parent_indices()), "start": starts.flatten()}
+        for side, found in sides.items():
+            ends = np.append(0, np.cumsum(np.concatenate([n for n, _ in found])))
+            columns[side] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), longs(np.concatenate([w for _, w in found])))
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _extensions(found: DataFrame, texts: DataFrame, run: RunTables) -> DataFrame:
