@@ -42,7 +42,7 @@ from brisa.llm.words import distinct
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 #: Characters of text aligned at a time; a longer text is a block of its own.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_500_000
 
 #: How byte-level vocabularies cut a text before they join bytes to tokens.
 _CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
