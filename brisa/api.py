@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.text import iso_date, leading_date, path_day
-from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality, silver, weather
+from brisa.operators import bronze, energy, forecast, gold, lake, merge, quality, revisions, silver, weather
 from brisa.plans import gold as gold_plan
 from brisa.plans import daily, incremental, refresh, retract
 from brisa.plans.steps import side_by_side
@@ -843,6 +843,34 @@ def renewable_weather_effects(spark: SparkSession, tables_dir: str) -> DataFrame
     return gold.renewable_weather_effects(Model(spark, tables_dir).mart())
 
 
+def weather_adjusted_growth(spark: SparkSession, tables_dir: str, base_year: int = 2024, year: int = 2025) -> DataFrame:
+    """How much of the change in wind, solar and renewable output between two years the weather explains."""
+    mart = _warehouse(spark, "adjusted-growth").overwrite(Model(spark, tables_dir).mart(), "mart")
+    return gold.weather_adjusted_growth(mart, base_year, year)
+
+
+def mart_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each figure of the mart as first published and as it stands now."""
+    m = Model(spark, tables_dir)
+    return revisions.mart_revisions(m.inputs.balance_docs(), m.inputs.weather_records(), m.mart())
+
+
+def fill_weather_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's daily mean temperature, missing days estimated from its province."""
+    m = Model(spark, tables_dir)
+    return weather.fill_weather_gaps(m.fact_weather(), m.dim_station())
+
+
+def fill_generation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every technology's daily generation, missing days filled from the days around them."""
+    return energy.fill_generation_gaps(Model(spark, tables_dir).fact_generation())
+
+
+def subtotal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance groups whose published subtotal is not the sum of their technologies."""
+    return energy.subtotal_reconciliation(InputTables(spark, tables_dir).balance_docs())
+
+
 def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh of silver, then its models published and counted. Failed
     mart checks are reported in ``failed_checks`` rather than raised here."""

@@ -75,3 +75,53 @@ def system_summary(system_daily: DataFrame) -> DataFrame:
         F.avg("porcentaje_renovable").alias("mean_daily_share"),
     ).withColumn("share_of_totals", gold.share(F.col("renewable_mwh"), F.col("pure_mwh"))).select(
         "system", "days", "pure_mwh", "renewable_mwh", "share_of_totals", "mean_daily_share")
+
+
+def subtotal_reconciliation(docs: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Groups whose published subtotal is not the sum of their technologies, per
+    file and day: energy that the fact, which takes the technologies, lacks or
+    misreads. ``silent_entries`` counts the entries that add nothing to the sum.
+
+    Each entry is summed by day before it leaves its file's row, so that one
+    exchange brings a group's few rows together.
+    """
+    day = lambda m: leading_date(m["datetime"])
+    total = lambda values: F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda s, v: s + v))
+    # A day without any value still counts as one of the group's days.
+    by_day = F.transform(
+        F.array_compact(F.array_distinct(F.transform("measurements", day))),
+        lambda d: F.struct(d.alias("fecha"), total(F.transform(
+            F.filter("measurements", lambda m: (day(m) == d) & m["value"].isNotNull()), lambda m: m["value"])).alias("mwh")))
+    group = ["source_file", F.col("group_id").alias("grupo_energia_id")]
+    is_total, is_leaf = (F.coalesce(F.col("is_composite") == flag, F.lit(False)) for flag in (True, False))
+    entries = balance_entries(docs, with_measurements=True).select(*group, is_total.alias("total"), is_leaf.alias("leaf"), by_day.alias("days"))
+    # The entry itself goes on as a row without a day, to be counted in its group.
+    rows = entries.select("source_file", "grupo_energia_id", "total", "leaf", F.explode(F.concat(
+        F.array(F.struct(F.lit(None).cast("date").alias("fecha"), F.lit(None).cast("double").alias("mwh"))),
+        F.coalesce("days", F.array()))).alias("d")).select("*", "d.fecha", "d.mwh")
+    per_day = rows.groupBy("source_file", "grupo_energia_id", "fecha").agg(
+        F.sum(F.when(F.col("total"), F.col("mwh"))).alias("subtotal_mwh"),
+        F.sum(F.when(F.col("leaf"), F.col("mwh"))).alias("technologies_mwh"),
+        F.count(F.when(F.col("leaf"), F.col("mwh"))).alias("_adding"), F.count_if(~F.col("total")).alias("_entries"))
+    all_entries = F.max(F.when(F.col("fecha").isNull(), F.col("_entries"))).over(Window.partitionBy("source_file", "grupo_energia_id"))
+    gap = F.abs(F.col("subtotal_mwh") - F.col("technologies_mwh"))
+    one_missing = F.col("subtotal_mwh").isNull() != F.col("technologies_mwh").isNull()
+    return per_day.withColumn("silent_entries", all_entries - F.col("_adding")).where(
+        F.col("fecha").isNotNull() & (one_missing | (gap > tolerance))).select(
+        "source_file", "grupo_energia_id", "fecha", "subtotal_mwh", "technologies_mwh", "silent_entries")
+
+
+def fill_generation_gaps(fact: DataFrame) -> DataFrame:
+    """Each technology's days from its first to its last measured one, those
+    without a value on the straight line between the measured days around them."""
+    by_day = Window.partitionBy("tecnologia_id").orderBy("fecha")
+    measured = fact.where(F.col("generacion_mwh").isNotNull()).select(
+        "tecnologia_id", "fecha", "generacion_mwh", F.lead("fecha").over(by_day).alias("_next"),
+        F.lead("generacion_mwh").over(by_day).alias("_after"))
+    length = F.coalesce(F.datediff("_next", "fecha"), F.lit(1))
+    days = measured.withColumn("_days", length).select("*", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)).alias("_i"))
+    between = F.col("generacion_mwh") + (F.col("_after") - F.col("generacion_mwh")) * F.col("_i") / F.col("_days")
+    return days.select(
+        F.date_add("fecha", F.col("_i")).alias("fecha"), "tecnologia_id",
+        F.when(F.col("_i") == 0, F.col("generacion_mwh")).otherwise(between).alias("generacion_mwh"),
+        F.when(F.col("_i") == 0, F.lit(0)).otherwise(F.col("_days") - 1).cast("int").alias("gap_days"))

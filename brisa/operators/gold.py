@@ -295,6 +295,59 @@ def renewable_weather_effects(mart: DataFrame) -> DataFrame:
         [(m, float(coefficient[i]), float(effect[i]), float(lost[i]), r2, row["n"]) for i, m in enumerate(measures)], schema)
 
 
+GROWTH_OUTPUTS = ["generacion_eolica_mwh", "generacion_solar_fotovoltaica_mwh", "generacion_renovable_mwh"]
+GROWTH_MEASURES = ["temperatura_media_espana_c", "velocidad_media_viento", "horas_sol_media"]
+
+
+def _weather_fit(days: DataFrame) -> dict[str, list[float]]:
+    """Per output the least-squares effect of each weather measure, from one
+    small row of variances per output. An output that is constant, or whose
+    measures do not tell their effects apart, is left out."""
+    names = [*GROWTH_MEASURES, "value"]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    rows = days.groupBy("output").agg(*[F.avg(c).alias(c) for c in names],
+                                      *[F.covar_pop(a, b).alias(f"{a}*{b}") for a, b in pairs]).collect()
+    fits = {}
+    for row in rows:
+        size = np.sqrt([max(row[f"{c}*{c}"], 0.0) for c in names])
+        # Rounding leaves a constant column a deviation of this order.
+        if any(size <= 1e-12 * np.abs([row[c] for c in names])):
+            continue
+        together = np.array([[row[f"{a}*{b}" if (a, b) in pairs else f"{b}*{a}"] for b in names] for a in names])
+        together /= np.outer(size, size)
+        if np.linalg.eigvalsh(together[:-1, :-1])[0] >= 1e-10:
+            fits[row["output"]] = (np.linalg.solve(together[:-1, :-1], together[:-1, -1]) * size[-1] / size[:-1]).tolist()
+    return fits
+
+
+def weather_adjusted_growth(mart: DataFrame, base_year: int, year: int) -> DataFrame:
+    """Per output and calendar month the change of its mean daily value between
+    two years, and how much of it the weather explains.
+
+    A fit over the base year gives the output that a day's weather lets expect.
+    It is linear, so the expected change is that of the month's mean weather.
+    ``mart`` is read twice and best given as a stored table.
+    """
+    long = mart.where(F.year("fecha").isin(base_year, year)).select(
+        F.month("fecha").alias("mes"), (F.year("fecha") == year).alias("later"), *GROWTH_MEASURES,
+        F.explode(F.array(*[F.struct(F.lit(o).alias("output"), F.col(o).alias("value")) for o in GROWTH_OUTPUTS])).alias("o"),
+    ).select("mes", "later", *GROWTH_MEASURES, "o.*").dropna(subset=[*GROWTH_MEASURES, "value"])
+    fits = _weather_fit(long.where(~F.col("later")))
+    mean = lambda c, later: F.avg(F.when(F.col("later") == later, F.col(c)))
+    months = long.groupBy("output", "mes").agg(
+        F.count_if(~F.col("later")).alias("base_days"), F.count_if("later").alias("days"),
+        mean("value", False).alias("base_mwh"), mean("value", True).alias("actual_mwh"),
+        *[(mean(m, True) - mean(m, False)).alias(m) for m in GROWTH_MEASURES]).where("base_days > 0 AND days > 0")
+    expected = F.lit(None).cast("double")
+    for output, effects in fits.items():
+        change = sum((F.col(m) * e for m, e in zip(GROWTH_MEASURES, effects)), F.lit(0.0))
+        expected = F.when(F.col("output") == output, change).otherwise(expected)
+    change = F.col("actual_mwh") - F.col("base_mwh")
+    return months.withColumn("weather_mwh", expected).select(
+        "output", "mes", "base_days", "days", "base_mwh", "actual_mwh", change.alias("change_mwh"), "weather_mwh",
+        (change - F.col("weather_mwh")).alias("other_mwh"))
+
+
 def renewable_share_calendar_profile(mart: DataFrame) -> DataFrame:
     """Seasonal profile of the mart: per calendar month and weekday (Sunday
     = 1), the days, mean renewable share, mean wind and solar output and

@@ -182,13 +182,19 @@ def station_history(records: DataFrame) -> DataFrame:
         "days_reported")
 
 
-def split_stations(fact: DataFrame) -> DataFrame:
-    """Station ids that differ from a more frequent one only in case or outer
-    spaces, with the days on which joining the two would fill a gap or clash."""
+def main_spellings(fact: DataFrame) -> DataFrame:
+    """(estacion_id, main_id, days_reported) of every station id, the main one
+    being the most frequent of those that differ only in case or outer spaces."""
     spellings = fact.groupBy("estacion_id").agg(F.count(F.lit(1)).alias("days_reported")).withColumn(
         "_station", F.lower(F.trim("estacion_id")))
     main = spellings.groupBy("_station").agg(F.max(F.struct("days_reported", "estacion_id"))["estacion_id"].alias("main_id"))
-    others = spellings.join(main, "_station").where(F.col("estacion_id") != F.col("main_id")).select("estacion_id", "main_id")
+    return spellings.join(main, "_station").select("estacion_id", "main_id", "days_reported")
+
+
+def split_stations(fact: DataFrame) -> DataFrame:
+    """Station ids that are another's spelling, with the days on which joining
+    the two would fill a gap or clash."""
+    others = main_spellings(fact).where(F.col("estacion_id") != F.col("main_id")).select("estacion_id", "main_id")
     main_days = fact.select("fecha", F.col("estacion_id").alias("main_id"), F.lit(1).alias("_both"))
     return fact.select("fecha", "estacion_id").join(others, "estacion_id").join(
         main_days, ["fecha", "main_id"], "left").groupBy("estacion_id", "main_id").agg(
@@ -196,6 +202,37 @@ def split_stations(fact: DataFrame) -> DataFrame:
         F.count("_both").alias("clash_days"))
 
 
+def fill_weather_gaps(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """Each station's daily mean temperature from its first to its last measured
+    day. A missing day takes the station's normal for the month plus that day's
+    average departure from normal in its province, or in the country where no
+    station of the province measured."""
+    t = F.col("temperatura_media_c")
+    own = fact.where(t.isNotNull()).select("fecha", "estacion_id", t).join(
+        main_spellings(fact).drop("days_reported"), "estacion_id")
+    measured = latest_per_key(own, ["main_id", "fecha"], [(F.col("estacion_id") == F.col("main_id")).desc(), t.desc()]).select(
+        F.col("main_id").alias("estacion_id"), "fecha", t)
+    place = dim_station.select("estacion_id", F.struct("provincia").alias("place"))
+    month = Window.partitionBy("estacion_id", F.month("fecha"))
+    known = (measured.withColumn("_normal", F.avg(t).over(month)).withColumn("_off", t - F.col("_normal"))
+             .join(place, "estacion_id", "left"))
+    normals = known.groupBy("estacion_id", F.month("fecha").alias("_month")).agg(F.first("_normal").alias("_normal"))
+    # Sums and counts per province give the country's average too.
+    local = known.groupBy("fecha", "place").agg(F.avg("_off").alias("_local"), F.sum("_off").alias("_sum"), F.count("_off").alias("_n"))
+    national = local.groupBy("fecha").agg((F.sum("_sum") / F.sum("_n")).alias("_national"))
+
+    following = F.lead("fecha").over(Window.partitionBy("estacion_id").orderBy("fecha"))
+    gaps = known.select("estacion_id", "place", F.date_add("fecha", 1).alias("_first"), F.date_sub(following, 1).alias("_last")).where(
+        F.col("_first") <= F.col("_last")).select("estacion_id", "place", F.explode(F.sequence("_first", "_last")).alias("fecha"))
+    filled = (gaps.withColumn("_month", F.month("fecha")).join(normals, ["estacion_id", "_month"], "left")
+              .join(local.select("fecha", "place", "_local"), ["fecha", "place"], "left").join(national, "fecha", "left"))
+    off = F.coalesce("_local", "_national")
+    method = (F.when(F.col("_normal").isNull() | off.isNull(), "none").when(F.col("_local").isNotNull(), "province")
+              .otherwise("national"))
+    return measured.select("fecha", "estacion_id", t, F.lit("measured").alias("method")).unionByName(
+        filled.select("fecha", "estacion_id", (F.col("_normal") + off).alias("temperatura_media_c"), method.alias("method")))
+
+
 # Thresholds of the reading checks: how many standard deviations from a
 # station's own mean, or how far from its province's median that day, make
 # a reading suspicious.
