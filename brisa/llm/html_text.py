@@ -1,9 +1,11 @@
 """Extracts the main text of web pages by scoring their element tree.
 
-Each paragraph passes points for its length and commas to the elements around
-it, less the share of its text that is links. The element with the most points
-holds the article; neighbours that read like text join it. What pages carry
-beside an article is cut out by element, role and class name.
+Each paragraph passes points for its length and commas to all elements around
+it, half as many with each step up, less the share of its text that is links.
+The element with the most points holds the article; neighbours that read like
+text join it, and an ``article`` or ``main`` around it shows where it ends. What
+pages carry beside an article is cut out by element, role and class name, but no
+name can cut out most of a page.
 
 Defined results: null, empty and text-free pages give an empty string; broken
 or cut-off markup is read as far as it goes, as browsers do; a page of one
@@ -13,7 +15,9 @@ short line is that line; repeated pages give repeated rows.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,11 +42,16 @@ _PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "object"})
 BESIDE = {"nav", "footer", "aside", "button", "menu", "dialog"}
 BESIDE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alertdialog", "alert",
                 "menu", "menubar", "form"}
+_PREFIX = (r"(?:(?:site|page|main|top|global|primary|secondary|left|right|user|reader|article|post|blog|google|text|box)"
+           r"[-_]?)?")
+_COMMENTS_NAME = re.compile(_PREFIX + r"(?:comments?|commentlist|disqus|replies|respond)(?:[-_].*)?", re.I)
+_ADVERT_NAME = re.compile(_PREFIX + r"(?:ads?|adsense|advert\w*|outbrain|promo\w*|sponsor\w*|taboola)(?:[-_].*)?", re.I)
 _BESIDE_NAME = re.compile(
-    r"(?:(?:site|page|main|top|global|primary|secondary|left|right|user|reader|article|post|blog|google|text|box)[-_]?)?"
-    r"(?:ads?|adsense|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|outbrain|pager|pagination|popup|promo\w*|"
-    r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:[-_].*)?", re.I)
+    _PREFIX + r"(?:banner|breadcrumbs?|consent|cookies?|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notice|notification|pager|pagination|popup|related|share|sharing|sidebar|social|subscribe|toolbar|"
+    r"widget)(?:[-_].*)?", re.I)
+#: Names of the part that holds an article's own title.
+_TITLE_NAME = re.compile(r"(?:article|post|blog)[-_]?header(?:[-_].*)?", re.I)
 _ARTICLE = {"article", "main"}
 _TEXT = {"p", "pre", "blockquote"}
 
@@ -51,9 +60,10 @@ class _Page:
     """The element tree as parallel lists in opening order, and its text blocks."""
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.beside, self.last = ["#page"], [0], [False], [0]
+        self.tag, self.parent, self.beside, self.hidden, self.last = ["#page"], [0], [False], [False], [0]
+        self.doubtful: list[tuple[int, int]] = []  # forms and elements named like a side part; articles around them
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of links
-        self._open = [0]
+        self._open, self._held = [0], Counter()  # open elements, and how many of each tag
         self._text: list[str] = []
         self._linked, self._length = 0, 0
         self._read(html)
@@ -79,31 +89,42 @@ class _Page:
             else:
                 self._start(name, token[3])
         self._flush()
-        while self._open:
-            self.last[self._open.pop()] = len(self.tag)
-        self._cut_forms()
-
-    def _cut_forms(self) -> None:
-        """A form stands beside the article unless it holds one, or most of the
-        page's text: some pages are written inside a single form."""
-        forms = [i for i, tag in enumerate(self.tag) if tag == "form"]
-        size = lambda first, last: sum(len(text) * (1 - linked) for owner, text, linked in self.blocks
-                                       if first <= owner < last and not self.beside[owner])
-        whole = size(0, len(self.tag)) if forms else 0
-        for form in forms:
-            inside = range(form, self.last[form])
-            if not any(self.tag[i] in _ARTICLE and not self.beside[i] for i in inside) and (
-                    2 * size(form, self.last[form]) <= whole):
-                for i in inside:
-                    self.beside[i] = True
+        self._pop_to(0)
+        self._settle_doubts()
+
+    def _settle_doubts(self) -> None:
+        """A form or a part with a telling name stands beside the article unless
+        it holds most of the page's text and no article stands outside of it, or
+        is a form that holds an article. Some pages are written inside a single
+        form, or a single widget."""
+        own = self._sums(lambda text, linked: len(text) * (1 - linked))
+        articles = [0, *accumulate(tag in _ARTICLE and not aside for tag, aside in zip(self.tag, self.beside))]
+        end = 0
+        for i, around in self.doubtful:
+            last = self.last[i]
+            inside = articles[last] - articles[i]
+            most = 2 * (own[last] - own[i]) > own[-1] and articles[-1] == inside + around
+            if i < end or most or (self.tag[i] == "form" and inside):
+                continue
+            end = last
+            self.beside[i:last] = [True] * (last - i)
+
+    def _sums(self, worth) -> list[float]:
+        """Running sums over the elements of what their text outside side parts is worth."""
+        own = [0.0] * len(self.tag)
+        for owner, text, linked in self.blocks:
+            if not self.beside[owner]:
+                own[owner] += worth(text, linked)
+        return [0.0, *accumulate(own)]
 
     def _add(self, text: str) -> None:
-        if text and not {"form", "label"} <= {self.tag[i] for i in self._open}:
+        held = self._held
+        if text and not self.hidden[self._open[-1]] and not (held["form"] and held["label"]):
             text = unescape(text) if "&" in text else text
             self._text.append(text)
             if not text.isspace():
                 self._length += len(text)
-                if any(self.tag[i] == "a" for i in self._open):
+                if held["a"]:
                     self._linked += len(text)
 
     def _flush(self) -> None:
@@ -115,15 +136,19 @@ class _Page:
 
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            self.last[self._open.pop()] = len(self.tag)
+            element = self._open.pop()
+            self.last[element] = len(self.tag)
+            self._held[self.tag[element]] -= 1
 
     def _end_open(self, ended: set[str], owners: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
+        depth = len(self._open) - 1
+        while depth > 0 and any(self._held[tag] for tag in ended):
             tag = self.tag[self._open[depth]]
             if tag in ended:
                 self._pop_to(depth)
             elif tag in owners:
                 return
+            depth -= 1
 
     def _start(self, name: str, attributes: str) -> None:
         if name not in INLINE:
@@ -135,46 +160,59 @@ class _Page:
             self._text.append(" ")
         if name in VOID:
             return
-        parent = self._open[-1]
+        parent, element = self._open[-1], len(self.tag)
+        sure, doubtful, advert = self._standing(name, attributes)
         self.tag.append(name)
         self.parent.append(parent)
-        self.beside.append(self.beside[parent] or self._is_beside(name, attributes))
+        self.beside.append(self.beside[parent] or sure)
+        self.hidden.append(self.hidden[parent] or (advert and name in INLINE))
         self.last.append(0)
-        self._open.append(len(self.tag) - 1)
+        if doubtful:
+            self.doubtful.append((element, self._held["article"] + self._held["main"]))
+        self._open.append(element)
+        self._held[name] += 1
 
-    def _is_beside(self, name: str, attributes: str) -> bool:
+    def _standing(self, name: str, attributes: str) -> tuple[bool, bool, bool]:
+        """Whether an element surely stands beside the article, whether it may,
+        and whether it is an advert."""
+        in_article = self._held["article"] or self._held["main"]
         if name in BESIDE:
-            return True
+            return True, False, False
         if name == "header":  # an article's own header holds its title
-            return not any(self.tag[i] in _ARTICLE for i in self._open)
+            return not in_article, False, False
         if name in _ARTICLE or name in ("html", "body") or not attributes.strip():
-            return name == "article" and bool(re.search(r"comment", attributes, re.I))
+            return name == "article" and bool(re.search(r"comment", attributes, re.I)), name == "form", False
+        named = False
         for key, value in _NAMED.findall(attributes):
             words = value.strip("\"'").split()
             if key.lower() == "role":
                 if BESIDE_ROLES.intersection(w.lower() for w in words):
-                    return True
-            elif any(_BESIDE_NAME.fullmatch(w) for w in words):
-                return True
-        return False
+                    return True, False, False
+            elif any(_COMMENTS_NAME.fullmatch(w) for w in words):
+                return True, False, False
+            elif any(_ADVERT_NAME.fullmatch(w) for w in words):
+                return True, False, True
+            else:
+                named |= any(_BESIDE_NAME.fullmatch(w) and not _TITLE_NAME.fullmatch(w) for w in words)
+        return False, named or name == "form", False
 
     def _close(self, name: str) -> None:
         if name not in INLINE:
             self._flush()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.tag[self._open[depth]] == name:
-                self._pop_to(depth)
-                return
+        if self._held[name]:
+            depth = len(self._open) - 1
+            while self.tag[self._open[depth]] != name:
+                depth -= 1
+            self._pop_to(depth)
 
     def _points(self) -> list[float]:
         points = [0.0] * len(self.tag)
         for owner, text, linked in self.blocks:
             if not self.beside[owner]:
                 worth = (min(1.0, len(text) / 25) + text.count(",") + min(3.0, len(text) / 100)) * (1 - linked)
-                holder = self.parent[owner] if self.tag[owner] in _TEXT or self.tag[owner] == "li" else owner
-                points[holder] += worth
-                if holder:
-                    points[self.parent[holder]] += worth / 2
+                points[self.parent[owner] if self.tag[owner] in _TEXT or self.tag[owner] == "li" else owner] += worth
+        for element in range(len(points) - 1, 0, -1):
+            points[self.parent[element]] += points[element] / 2
         return points
 
     def article(self) -> str:
@@ -182,22 +220,36 @@ class _Page:
         best = max(range(len(points)), key=lambda i: (points[i], i))
         if not points[best]:
             return "\n".join(text for owner, text, linked in self.blocks if not self.beside[owner] and linked < 1)
-        around = best
-        while around and self.tag[around] not in _ARTICLE:
-            around = self.parent[around]
-        if around:
-            chosen = [around]
-        else:
-            # No element is marked as the article: neighbours with text join, at
-            # each level up to the element that holds every paragraph.
-            chosen, at, top = [best], best, self._holder_of_paragraphs(self.parent[best])
-            while at != top:
-                chosen += [i for i in range(1, len(points)) if self.parent[i] == self.parent[at] and i != at
-                           and self._reads_like_text(i)]
-                at = self.parent[at]
-        inside = [(i, self.last[i]) for i in chosen]
-        return "\n".join(text for owner, text, _ in self.blocks
-                         if not self.beside[owner] and any(a <= owner < b for a, b in inside))
+        inside = [False] * len(points)
+        for i in self._chosen(best):
+            inside[i:self.last[i]] = [True] * (self.last[i] - i)
+        return "\n".join(text for owner, text, _ in self.blocks if inside[owner] and not self.beside[owner])
+
+    def _chosen(self, best: int) -> list[int]:
+        """The elements whose text makes the article."""
+        children = defaultdict(list)
+        for element in range(1, len(self.tag)):
+            children[self.parent[element]].append(element)
+        size, linked = self._sums(lambda text, share: len(text)), self._sums(lambda text, share: len(text) * share)
+
+        def reads_like_text(element: int) -> bool:
+            n = size[self.last[element]] - size[element]
+            return n > 0 and (linked[self.last[element]] - linked[element]) / n < 0.33
+
+        marked, at = 0, best
+        while at:
+            marked = at if self.tag[at] in _ARTICLE else marked
+            at = self.parent[at]
+        if marked:
+            # Several articles may stand side by side, as posts do.
+            return [marked, *(i for i in children[self.parent[marked]] if self.tag[i] == "article" and reads_like_text(i))]
+        # No element is marked as the article: neighbours with text join, at
+        # each level up to the element that holds every paragraph.
+        chosen, at, top = [best], best, self._holder_of_paragraphs(self.parent[best])
+        while at != top:
+            chosen += [i for i in children[self.parent[at]] if i != at and reads_like_text(i)]
+            at = self.parent[at]
+        return chosen
 
     def _holder_of_paragraphs(self, element: int) -> int:
         """The lowest element around ``element`` that holds all paragraphs of text."""
@@ -207,11 +259,6 @@ class _Page:
                     element = self.parent[element]
         return element
 
-    def _reads_like_text(self, element: int) -> bool:
-        held = [(len(t), linked) for owner, t, linked in self.blocks if element <= owner < self.last[element]]
-        size = sum(n for n, _ in held)
-        return size > 0 and sum(n * linked for n, linked in held) / size < 0.33
-
 
 def main_text(html: str | None) -> str:
     return _Page(html).article() if html else ""

@@ -121,10 +121,12 @@ def mix_report(documents: DataFrame) -> DataFrame:
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix with their own columns and ``times``, how often
-    each is to be read. Texts are not shuffled."""
+    each is to be read, in the place of a column of that name. Texts are not
+    shuffled."""
     _, plan = plan_mix(documents, RunTables(documents.sparkSession, "mixing"))
     rows = documents.select(F.struct("*").alias("row"))
     kept = rows.join(plan.select(F.col("source").alias("of"), "cuts"),
                      F.col("row.source").cast("string").eqNullSafe(F.col("of")))
     return (kept.withColumn("times", times_taken(place(F.col("row.doc_id"), F.col("row.text"))))
-            .where((F.col("times") > 0) & (size_in_words(F.col("row.text")) > 0)).select("row.*", "times"))
+            .where((F.col("times") > 0) & (size_in_words(F.col("row.text")) > 0))
+            .select(*[F.col("row")[c].alias(c) for c in documents.columns if c.lower() != "times"], "times"))

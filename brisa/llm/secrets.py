@@ -56,7 +56,8 @@ RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@"),
+    # A scheme has a bounded length, so that a long run of letters is searched in linear time.
+    Rule("url_login", r"[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\s:/@]+:[^\s:/@]+@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 SEGMENT = 1 << 22

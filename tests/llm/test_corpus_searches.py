@@ -205,3 +205,28 @@ def test_pointers_reach_the_last_token_of_a_long_group():
     side = np.repeat([0, 1], [n, n + 1])
     order = np.lexsort((side, end))
     assert set(token_alignment.last_of_groups(start[order], end[order], side[order]).tolist()) == {2 * n}
+
+
+# ---------------------------------------------------------------- edge cases of stages
+
+
+def test_a_long_run_beside_an_address_is_searched_quickly():
+    import time
+
+    from brisa.llm import secrets
+
+    rule = next(r for r in secrets.RULES if r.kind == "url_login")
+    # A made-up login.
+    text = "see https://example.org and " + "a1" * 500_000 + " ftp://user:pass@example.org"
+    start = time.monotonic()
+    assert [m.group() for m in re.finditer(rule.pattern, text, rule.flags)] == ["ftp://user:pass@"]
+    assert time.monotonic() - start < 5
+
+
+def test_a_mix_of_documents_that_have_a_column_of_times(spark):
+    from brisa.llm import mixing
+
+    frame = documents(spark, [" ".join(prose(s, 20)) for s in range(9)], {i: "abc"[i % 3] for i in range(9)})
+    mixed = mixing.mix_documents(frame.withColumn("Times", F.lit("own")))
+    assert mixed.columns == [*frame.columns, "times"]
+    assert {r.doc_id: r.times for r in mixed.collect()} == {r.doc_id: r.times for r in mixing.mix_documents(frame).collect()}
