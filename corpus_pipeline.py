@@ -3,6 +3,11 @@
 Each stage is a function of (spark, docs, sf_dir) that returns a DataFrame. Its
 result is written as Parquet and read again as the next stage's documents, so a
 lost executor never costs more than one stage.
+
+Defined results: documents without text go with the source mix, as they have no
+words to take; of repeated rows one stays; a missing source is a source of its
+own; ties are broken by hashes of id and text, so reruns agree; other columns are
+kept, but ``times`` is replaced; empty tables give an empty mix.
 """
 
 from __future__ import annotations
