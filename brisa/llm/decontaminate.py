@@ -5,32 +5,41 @@ worth there, as a share of the item's whole score. Every passage of every
 text is a query. Items lie in blocks, and each word knows its highest worth
 per block, so a passage skips all blocks in which even those highest worths
 stay under the threshold. Items that score enough are then compared by their
-word shingles, question and answer apart.
+word shingles, question and answer apart: a text holds an item if it holds its
+question, whatever became of the answer, or most of both together. A question
+under ``QUESTION`` words is too common to count without its answer.
 
 Defined results: null and empty texts or items match nothing; repeated
-documents are each searched; of items with equal text each is reported; items
-shorter than a shingle are compared as one.
+documents are each searched; of items with equal text each is reported, of
+items repeated with their id one; items shorter than a shingle are compared as
+one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brisa.llm.tables import RunTables
 from brisa.llm.words import SHINGLE, sequence_hashes, texts_of, word_hashes
 
 #: BM25's usual constants, and the share of an item's score that makes it a candidate.
 K1, B, SCORE = 1.2, 0.75, 0.6
 #: Share of an item's five-word shingles that a leak holds.
 OVERLAP = 0.8
+#: Words from which a question is a leak without its answer.
+QUESTION = 8
 #: Words per part of an item, and per half of a passage: a part lies whole in one passage.
 PART = 64
 BLOCKS = 64
-#: Characters of items per index. Larger benchmarks are searched index by index.
+#: Characters of items per index. Larger benchmarks are searched index after
+#: index, so that one at a time is in memory.
 INDEX_CHARS = 16_000_000
 
 
@@ -54,7 +63,9 @@ class ItemIndex:
         as_words = lambda text: word_hashes(np.frombuffer((text or "").encode(), np.uint8))
         questions = [as_words(q) for _, q, _ in items]
         whole = [np.concatenate([q, as_words(a)]) for q, (_, _, a) in zip(questions, items)]
-        parts = [(i, w[at:at + PART]) for i, w in enumerate(whole) for at in range(0, len(w), PART)]
+        # A question is scored alone too, as a long answer would outweigh it.
+        alone = [(i, q) for i, q in enumerate(questions) if QUESTION <= len(q) < len(whole[i])]
+        parts = [(i, w[at:at + PART]) for i, w in [*enumerate(whole), *alone] for at in range(0, len(w), PART)]
         # Parts of like length share a block, which keeps its highest worths close.
         parts.sort(key=lambda p: len(p[1]))
         words = [w for _, w in parts]
@@ -113,10 +124,10 @@ class ItemIndex:
             if size not in held:
                 held[size] = np.unique(sequence_hashes(words, size))
             there = np.isin(sequence_hashes(self.whole[item], size), held[size])
-            if there.mean() >= OVERLAP:
-                # A shingle that reaches into the answer is the answer's.
-                asked = max(0, self.asked[item] - size + 1)
-                share = lambda part: float(part.mean()) if len(part) else None
+            # A shingle that reaches into the answer is the answer's.
+            asked = max(0, self.asked[item] - size + 1)
+            share = lambda part: float(part.mean()) if len(part) else None
+            if there.mean() >= OVERLAP or self.asked[item] >= QUESTION and share(there[:asked]) >= OVERLAP:
                 out.append({"item_id": self.ids[item], "score": min(1.0, score),
                             "question_overlap": share(there[:asked]), "answer_overlap": share(there[asked:])})
         return out
@@ -135,25 +146,30 @@ def _searcher(index):
     return F.arrow_udf(search, LEAKS).asNondeterministic()
 
 
-def with_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents with a column ``leaks``: the benchmark items in each text.
+def _searches(documents: DataFrame, items: DataFrame) -> Iterator[tuple[Column, bool]]:
+    """For one share of the items after another, the column of leaks in ``text``
+    and whether more shares follow.
 
-    ``items`` has item_id and text, or item_id, question and answer.
+    ``items`` has item_id and text, or item_id, question and answer. A share's
+    index is deleted when the next is asked for, so its results must be written
+    by then.
     """
     spark = documents.sparkSession
     if "question" not in items.columns:
         items = split_items(items)
     items = items.select(F.col("item_id").cast("long"), F.lower("question").alias("question"),
-                         F.lower("answer").alias("answer"))
+                         F.lower("answer").alias("answer")).distinct()
     chars = items.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
     shares = chars // INDEX_CHARS + 1
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    found = []
     for share in range(shares):
-        held = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shares)) == share)
-        index = ItemIndex.build(sorted(((r[0], r[1] or "", r[2] or "") for r in held.collect()), key=str))
-        found.append(_searcher(spark.sparkContext.broadcast(index))(text))
-    return documents.withColumn("leaks", F.concat(*found) if shares > 1 else found[0])
+        held = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(shares)) == share)
+        index = spark.sparkContext.broadcast(
+            ItemIndex.build(sorted(((r[0], r[1] or "", r[2] or "") for r in held.collect()), key=str)))
+        more = share < shares - 1
+        yield _searcher(index)(text), more
+        if more:
+            index.destroy()
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -166,11 +182,18 @@ def split_items(items: DataFrame) -> DataFrame:
 
 def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and item found in it."""
-    found = with_leaks(documents.select("doc_id", "text"), items)
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    tables = RunTables(documents.sparkSession, "leaks")
+    found = []
+    for leaks, more in _searches(documents, items):
+        rows = documents.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+        found.append(tables.keep(rows, "found") if more else rows)
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    rows = documents.select(F.struct("*").alias("row"), F.col("text"))
-    return with_leaks(rows, items).where(F.size("leaks") == 0).select("row.*")
+    tables = RunTables(documents.sparkSession, "leak-free")
+    for leaks, more in _searches(documents, items):
+        documents = documents.where(F.size(leaks) == 0)
+        documents = tables.keep(documents, "documents") if more else documents
+    return documents
