@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brisa.functions.text import iso_date, leading_date
 from brisa.operators import bronze, quality, silver
 from brisa.plans.steps import side_by_side
-from brisa.schemas import BALANCE, FACT_GENERATION_COLUMNS, FACT_WEATHER_COLUMNS
+from brisa.schemas import BALANCE, FACT_GENERATION_COLUMNS, FACT_WEATHER_COLUMNS, PERIOD
 from brisa.sinks.tables import Warehouse
 
 
@@ -54,10 +54,10 @@ def full_refresh_weather(wh: Warehouse, records: DataFrame, loaded_at: dt.dateti
     and the weather fact from every weather record."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     flat = bronze.flatten_weather(records, loaded_at, keep_extra=keep_extra)
-    stored = wh.overwrite(flat, "bronze_weather", period_from=iso_date("fecha"))
-    fact_rows = silver.fact_weather(stored).select(*FACT_WEATHER_COLUMNS)
+    stored = wh.overwrite(flat, "bronze_weather", period_from=iso_date("fecha"), arranged=True)
+    fact_rows = silver.fact_weather(stored, wh.period_of("fact_weather", F.col("fecha"))).select(*FACT_WEATHER_COLUMNS, PERIOD)
     fact, dim, quarantine = side_by_side(
-        lambda: wh.overwrite(fact_rows, "fact_weather", period_from=F.col("fecha")),
+        lambda: wh.overwrite(fact_rows, "fact_weather", period_from=F.col("fecha"), arranged=True),
         lambda: wh.overwrite(silver.dim_station(stored), "dim_station"),
         lambda: wh.overwrite(silver.quarantine_weather(stored), "quarantine_weather"),
     )
