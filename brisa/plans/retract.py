@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brisa.functions.text import iso_date
 from brisa.operators import silver
 from brisa.operators.lake import check_range
-from brisa.schemas import FACT_WEATHER_COLUMNS
+from brisa.schemas import FACT_WEATHER_COLUMNS, PERIOD
 from brisa.sinks.tables import Warehouse
 
 
@@ -28,7 +28,9 @@ def retract_weather_files(wh: Warehouse, first_day: dt.date, last_day: dt.date)
     periods = wh.touched(stored.where(withdrawn), "bronze_weather", iso_date("fecha"))
     if periods:
         kept = silver.with_file_day(wh.read("bronze_weather", periods)).where(~withdrawn)
-        wh.replace_periods(silver.fact_weather(kept).select(*FACT_WEATHER_COLUMNS), "fact_weather", F.col("fecha"), periods)
+        fact = silver.fact_weather(kept, wh.period_of("fact_weather", F.col("fecha"))).select(*FACT_WEATHER_COLUMNS, PERIOD)
+        wh.replace_periods(fact, "fact_weather", F.col("fecha"), periods, arranged=True)
         wh.overwrite(silver.dim_station(stored.where(~withdrawn)), "dim_station")
-        wh.replace_periods(kept.drop("file_day"), "bronze_weather", iso_date("fecha"), periods)
+        # Stored periods are read one after the other, so their rows can stay where they are.
+        wh.replace_periods(kept.drop("file_day"), "bronze_weather", iso_date("fecha"), periods, arranged=True)
     return wh.read("fact_weather")
