@@ -15,9 +15,10 @@ from brisa.schemas import (
     DIM_TECHNOLOGY_COLUMNS,
     FACT_GENERATION_COLUMNS,
     FACT_WEATHER_COLUMNS,
+    PERIOD,
     WEATHER_RECORD,
 )
-from brisa.sinks.tables import Warehouse
+from brisa.sinks.tables import DAY, Warehouse
 
 # Rows of a landing folder carry the day of the file they came in.
 FILE_DAY = StructField("file_day", DateType())
@@ -29,10 +30,12 @@ def _now() -> dt.datetime:
 
 
 def keep_latest(existing: DataFrame | None, candidates: DataFrame, keys: list[str], order: list[Column],
-                first_seen: str = "loaded_at") -> DataFrame:
+                first_seen: str = "loaded_at", dealt_by: list[str] | None = None) -> DataFrame:
     """One row per key from the stored and the newly arrived rows: the first
     by ``order``, carrying the earliest ``first_seen`` of the key."""
     rows = candidates if existing is None else existing.unionByName(candidates)
+    if dealt_by:
+        rows = rows.repartition(*dealt_by)
     by_key = Window.partitionBy(*keys)
     ranked = (rows.withColumn("_first", F.min(first_seen).over(by_key))
               .withColumn("_r", F.row_number().over(by_key.orderBy(*order))))
@@ -40,16 +43,19 @@ def keep_latest(existing: DataFrame | None, candidates: DataFrame, keys: list[st
 
 
 def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[str], order: list[Column],
-                 date_column: str = "fecha") -> None:
-    """Merge newly arrived rows into a partitioned table, rewriting only the
-    periods they touch (a few values per micro-batch)."""
-    periods = wh.touched(candidates, table, F.col(date_column))
+                 days: DataFrame, date_column: str = "fecha") -> None:
+    """Merge newly arrived rows, which fall on ``days``, into a partitioned
+    table, rewriting only the periods they touch (a few values per micro-batch)."""
+    day = F.col(date_column)
+    periods = wh.touched(days, table, day)
     if not periods:
         return
     current = wh.read(table, periods)
     if current is not None:
         current = current.select(*candidates.columns)
-    wh.replace_periods(keep_latest(current, candidates, keys, order), table, F.col(date_column), periods)
+        current = wh.by_day(current, table, day)
+    latest = keep_latest(current, wh.by_day(candidates, table, day), [PERIOD, DAY, *keys], order, dealt_by=[PERIOD, DAY])
+    wh.replace_periods(latest.drop(DAY), table, day, periods, arranged=True)
 
 
 def append_batch(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> None:
@@ -80,8 +86,9 @@ def apply_weather_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataF
     append_batch(wh, silver.quarantine_weather(batch), "quarantine_weather_stream", batch_id)
     facts = silver.fact_weather(batch).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
     candidates = facts.select(*FACT_WEATHER_COLUMNS).withColumn("file_day", path_day("source_file"))
-    merge_latest(wh, "fact_weather", candidates, ["fecha", "estacion_id"], _weather_order())
-    days = facts.select("fecha").distinct()
+    # Every day with a usable record has a winner, so days need no winners.
+    days = silver.weather_typed(batch).where(F.col("fecha").isNotNull() & F.col("estacion_id").isNotNull()).select("fecha").distinct()
+    merge_latest(wh, "fact_weather", candidates, ["fecha", "estacion_id"], _weather_order(), days)
     batch.unpersist()
     return days
 
@@ -147,7 +154,7 @@ def apply_balance_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     append_batch(wh, flat, "bronze_balance_stream", batch_id)
     facts = (silver.fact_generation(flat).select(*FACT_GENERATION_COLUMNS)
              .withColumn("file_day", path_day("source_file")))
-    merge_latest(wh, "fact_generation", facts, ["fecha", "tecnologia_id"], _generation_order())
+    merge_latest(wh, "fact_generation", facts, ["fecha", "tecnologia_id"], _generation_order(), facts.select("fecha"))
     # The dimension keeps the lineage of the entry it took its attributes
     # from, so a later file can be told from an earlier one.
     entries = silver.leaf_technologies(bronze.balance_entries(batch).withColumn("file_day", path_day("source_file")))
