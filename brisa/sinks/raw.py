@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ def write_documents(docs: DataFrame, lake_root: str, overwrite: bool = False) ->
     """
     root = lake_root.rstrip("/")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
         import pyarrow.fs as pafs
@@ -34,10 +34,11 @@ def write_documents(docs: DataFrame, lake_root: str, overwrite: bool = False) ->
         # Hadoop writes local addresses with one slash, Arrow needs three.
         local = root.removeprefix("file:") if "://" not in root else None
         fs, base = pafs.FileSystem.from_uri(f"file://{local}" if local else root)
-        for pdf in batches:
+        for batch in batches:
             written = []
-            for path, document in zip(pdf["path"], pdf["document"]):
-                target = f"{base}/{path}"
+            # Documents are written from the batch's own memory, not copied.
+            for path, document in zip(batch.column("path"), batch.column("document")):
+                target = f"{base}/{path.as_py()}"
                 if not overwrite and fs.get_file_info(target).type != pafs.FileType.NotFound:
                     written.append(False)
                     continue
@@ -45,12 +46,12 @@ def write_documents(docs: DataFrame, lake_root: str, overwrite: bool = False) ->
                 fs.create_dir(folder, recursive=True)
                 temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
                 with fs.open_output_stream(temporary) as out:
-                    out.write(document.encode("utf-8"))
+                    out.write(document.as_buffer())
                 fs.move(temporary, target)
                 written.append(True)
-            yield pd.DataFrame({"path": pdf["path"], "written": written})
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(written, pa.bool_())], ["path", "written"])
 
-    return docs.select("path", "document").mapInPandas(write, "path string, written boolean")
+    return docs.select("path", "document").mapInArrow(write, "path string, written boolean")
 
 
 def land_raw(selection: DataFrame, lake_root: str, inventory: DataFrame | None = None,

@@ -23,6 +23,7 @@ from brisa.sources.raw import read_documents
 _COUNTS = "file_day date, field string, type string, filled long"
 _VALUES = "array<struct<field:string,place:string,type:string,value:string>>"
 _VALUE_LISTS = pa.list_(pa.struct([(n, pa.string()) for n in ("field", "place", "type", "value")]))
+DOCUMENTS_AT_ONCE = 100
 
 
 class _Number(str):
@@ -89,10 +90,16 @@ def fields_of_day(spark: SparkSession, lake_root: str, feed: tuple[str, str], da
 
 def _outside(known: set[tuple[str, str]]):
     """Lists a document's values whose field and type are not in ``known``."""
-    def outside(documents: pa.Array) -> pa.Array:
+    def found(documents: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(("field", "place", "type", "value"), leaf)) for leaf in leaves(d.as_py())
                           if (leaf[0], leaf[2]) not in known] for d in documents], _VALUE_LISTS)
 
+    def outside(documents: pa.Array) -> pa.Array:
+        # Values take many times as much memory in Python as in Arrow, so only
+        # those of a few documents are there at once.
+        return pa.concat_arrays([found(documents[i:i + DOCUMENTS_AT_ONCE])
+                                 for i in range(0, max(len(documents), 1), DOCUMENTS_AT_ONCE)])
+
     outside.__annotations__ = {"documents": pa.Array, "return": pa.Array}
     return F.arrow_udf(outside, _VALUES)
 

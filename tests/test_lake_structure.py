@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,16 @@ def test_rebuilt_manifests_complete_a_folder(spark, scratch, data_root):
         assert json.load(manifest)["requested_date"] == "2025-07-02"
     assert api.rebuild_manifests(spark, tables, root).count() == 0
     assert api.latest_raw_date(spark, tables, root).agg(F.max("latest_raw_date")).first()[0] == dt.date(2025, 7, 5)
+
+
+def test_values_beyond_a_sample_are_listed_a_few_documents_at_a_time(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(structure.F, "arrow_udf", lambda function, kind: function)
+    monkeypatch.setattr(structure, "DOCUMENTS_AT_ONCE", 2)
+    listed = pa.array
+    monkeypatch.setattr(structure.pa, "array", lambda rows, kind: sizes.append(len(rows)) or listed(rows, kind))
+    outside = structure._outside({("a", "number")})
+    found = outside(listed(['{"a": 1, "b": 2}', None, '{"a": 1}', '{"b": "x"}', "{"]))
+    assert [[v["value"] for v in row] for row in found.to_pylist()] == [["2"], [], [], ["x"], ["{"]]
+    assert sizes == [2, 2, 1]
+    assert len(outside(listed([], pa.string()))) == 0
