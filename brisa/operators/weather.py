@@ -195,7 +195,9 @@ def split_stations(fact: DataFrame) -> DataFrame:
     """Station ids that are another's spelling, with the days on which joining
     the two would fill a gap or clash."""
     others = main_spellings(fact).where(F.col("estacion_id") != F.col("main_id")).select("estacion_id", "main_id")
-    main_days = fact.select("fecha", F.col("estacion_id").alias("main_id"), F.lit(1).alias("_both"))
+    # Only stations with a second spelling count, so the others' days stay out of the join.
+    main_days = fact.select("fecha", F.col("estacion_id").alias("main_id"), F.lit(1).alias("_both")).join(
+        others.select("main_id"), "main_id", "left_semi")
     return fact.select("fecha", "estacion_id").join(others, "estacion_id").join(
         main_days, ["fecha", "main_id"], "left").groupBy("estacion_id", "main_id").agg(
         F.count(F.lit(1)).alias("days_reported"), F.count_if(F.col("_both").isNull()).alias("gap_days"),
