@@ -21,3 +21,9 @@ def test_split_stations_reads_stored_station_days(spark, tables):
     split = api.split_stations(spark, tables)
     assert [tuple(r) for r in split.collect()] == [("a1", "A1", 2, 1, 1)]
     assert all("/station_days/" in f for f in split.inputFiles())
+
+
+def test_gaps_are_filled_from_stored_station_days(spark, tables):
+    filled = api.fill_weather_gaps(spark, tables)
+    assert any("/station_days/" in f for f in filled.inputFiles())
+    assert filled.where("method = 'measured'").count() == len(DAYS)
