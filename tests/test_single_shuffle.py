@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from brisa.operators.merge import upsert
 from brisa.operators.silver import fact_weather
 from brisa.plans import daily
+from brisa.sinks import tables
 from tests.builders import weather_path, weather_records
 
 DDL = "k string, v int, loaded_at timestamp"
@@ -41,3 +42,29 @@ def test_tables_are_compared_with_their_repeats(spark):
     b = spark.createDataFrame([("x", None), ("z", 1)], "k string, v int")
     assert tuple(daily._compare_tables(a, b).first()) == (3, 2, 2, 1)
     assert tuple(daily._compare_tables(a.limit(0), b.limit(0)).first()) == (0, 0, 0, 0)
+
+
+def test_an_upsert_moves_only_the_days_of_its_batch(spark, scratch, monkeypatch):
+    merged = []
+    monkeypatch.setattr(tables, "upsert", lambda target, *a, **k: merged.append(target.count()) or upsert(target, *a, **k))
+    wh, day = tables.Warehouse(spark, f"{scratch}/warehouse"), F.to_date("fecha")
+    rows = lambda *r: spark.createDataFrame(r, "fecha string, k int, v int")
+    wh.overwrite(rows(*[(f"2024-01-{d:02d}", 1, 0) for d in range(1, 21)], (None, 1, 0)), "fact", period_from=day)
+    assert wh.upsert(rows(("2024-01-03", 1, 5)), "fact", ["fecha", "k"], period_from=day).groupBy().sum("v").first()[0] == 5
+    span = (dt.date(2024, 1, 4), dt.date(2024, 1, 5))
+    wh.upsert(rows(("2024-01-04", 1, 5)), "fact", ["fecha", "k"], period_from=day, span=span)
+    stored = wh.upsert(rows((None, 1, 5)), "fact", ["fecha", "k"], period_from=day)
+    assert merged == [1, 2, 1]
+    assert stored.count() == 21 and stored.groupBy().sum("v").first()[0] == 15
+
+
+def test_only_days_that_differ_are_compared_row_by_row(spark):
+    ddl = "fecha date, id string, v int, w int, loaded_at int"
+    day = [dt.date(2024, 1, d) for d in range(1, 6)]
+    a = spark.createDataFrame([(day[0], "x", 1, 1, 1), (day[1], "x", 5, None, 1), (day[2], "x", 1, 1, 1), (day[3], "x", 1, 2, 1),
+                               (day[3], "y", 2, 1, 1)], ddl)
+    b = spark.createDataFrame([(day[0], "x", 1, 1, 2), (day[1], "x", None, 5, 2), (day[4], "x", 1, 1, 2), (day[3], "x", 2, 1, 2),
+                               (day[3], "y", 2, 1, 2)], ddl)
+    out = daily.compare_facts(a, b, "t", "id")
+    assert sorted((r.fecha.day, r.id, r.side) for r in out.collect()) == [(2, "x", "both"), (3, "x", "only_a"), (4, "x", "both"), (5, "x", "only_b")]
+    assert sorted(r.fecha.day for r in daily.differing_days(a.drop("loaded_at"), b.drop("loaded_at")).collect()) == [2, 3, 4, 5]
