@@ -15,9 +15,11 @@ from brisa.schemas import (
     DIM_TECHNOLOGY_COLUMNS,
     FACT_GENERATION_COLUMNS,
     FACT_WEATHER_COLUMNS,
+    PERIOD,
     WEATHER_RECORD,
 )
-from brisa.sinks.tables import Warehouse
+from brisa.session import dealt
+from brisa.sinks.tables import DAY, Warehouse
 
 # Rows of a landing folder carry the day of the file they came in.
 FILE_DAY = StructField("file_day", DateType())
@@ -29,27 +31,29 @@ def _now() -> dt.datetime:
 
 
 def keep_latest(existing: DataFrame | None, candidates: DataFrame, keys: list[str], order: list[Column],
-                first_seen: str = "loaded_at") -> DataFrame:
+                first_seen: str = "loaded_at", dealt_by: list[str] | None = None) -> DataFrame:
     """One row per key from the stored and the newly arrived rows: the first
-    by ``order``, carrying the earliest ``first_seen`` of the key."""
+    by ``order``, carrying the earliest ``first_seen`` of the key. Rows are dealt
+    to tasks by ``dealt_by``, some of the keys, when given."""
     rows = candidates if existing is None else existing.unionByName(candidates)
-    by_key = Window.partitionBy(*keys)
-    ranked = (rows.withColumn("_first", F.min(first_seen).over(by_key))
-              .withColumn("_r", F.row_number().over(by_key.orderBy(*order))))
+    if dealt_by:
+        rows = dealt(rows, *dealt_by)
+    by_key = Window.partitionBy(*keys).orderBy(*order)
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns({"_first": F.min(first_seen).over(whole), "_r": F.row_number().over(by_key)})
     return ranked.where(F.col("_r") == 1).withColumn(first_seen, F.col("_first")).drop("_first", "_r")
 
 
 def merge_latest(wh: Warehouse, table: str, candidates: DataFrame, keys: list[str], order: list[Column],
                  date_column: str = "fecha") -> None:
-    """Merge newly arrived rows into a partitioned table, rewriting only the
-    periods they touch (a few values per micro-batch)."""
-    periods = wh.touched(candidates, table, F.col(date_column))
-    if not periods:
-        return
-    current = wh.read(table, periods)
-    if current is not None:
-        current = current.select(*candidates.columns)
-    wh.replace_periods(keep_latest(current, candidates, keys, order), table, F.col(date_column), periods)
+    """Merge newly arrived rows, any number of a key, into a partitioned table.
+    Only the periods they touch are rewritten (a few values per micro-batch), and
+    each row is shuffled once, with the stored rows of its day."""
+    def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        stored = None if stored is None else stored.select(*new.columns)
+        return keep_latest(stored, new, [PERIOD, DAY, *keys], order, dealt_by=[PERIOD, DAY])
+
+    wh.merge(candidates, table, F.col(date_column), combine)
 
 
 def append_batch(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> None:
@@ -57,7 +61,7 @@ def append_batch(wh: Warehouse, df: DataFrame, table: str, batch_id: int) -> Non
     batch replaces its own folder, and a batch costs the same however many
     there have been."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(wh.path(table)))
+     .option("compression", "zstd").partitionBy("batch").parquet(wh.path(table)))
 
 
 def read_batches(wh: Warehouse, table: str) -> DataFrame:
@@ -78,10 +82,9 @@ def apply_weather_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataF
     batch = batch.persist()
     append_batch(wh, bronze.flatten_weather(batch, loaded_at), "bronze_weather_stream", batch_id)
     append_batch(wh, silver.quarantine_weather(batch), "quarantine_weather_stream", batch_id)
-    facts = silver.fact_weather(batch).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
-    candidates = facts.select(*FACT_WEATHER_COLUMNS).withColumn("file_day", path_day("source_file"))
-    merge_latest(wh, "fact_weather", candidates, ["fecha", "estacion_id"], _weather_order())
-    days = facts.select("fecha").distinct()
+    rows = silver.weather_rows(batch).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    merge_latest(wh, "fact_weather", rows.select(*FACT_WEATHER_COLUMNS, "file_day"), ["fecha", "estacion_id"], _weather_order())
+    days = rows.select("fecha").distinct()
     batch.unpersist()
     return days
 

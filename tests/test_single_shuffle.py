@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from brisa.functions.text import path_day
 from brisa.operators.merge import upsert
 from brisa.operators.silver import fact_weather
 from brisa.plans import daily
 from brisa.sinks import tables
+from brisa.streaming import facts as streamed
 from tests.builders import weather_path, weather_records
 
 DDL = "k string, v int, loaded_at timestamp"
@@ -68,3 +70,24 @@ def test_only_days_that_differ_are_compared_row_by_row(spark):
     out = daily.compare_facts(a, b, "t", "id")
     assert sorted((r.fecha.day, r.id, r.side) for r in out.collect()) == [(2, "x", "both"), (3, "x", "only_a"), (4, "x", "both"), (5, "x", "only_b")]
     assert sorted(r.fecha.day for r in daily.differing_days(a.drop("loaded_at"), b.drop("loaded_at")).collect()) == [2, 3, 4, 5]
+
+
+def test_a_streamed_batch_is_shuffled_once_with_the_stored_rows_of_its_days(spark, scratch, monkeypatch):
+    written, write = [], tables.Warehouse._write
+
+    def noted(wh, df, table, partition, arranged=False):
+        if table == "fact_weather":
+            written.append((_shuffles(df), arranged))
+        return write(wh, df, table, partition, arranged)
+
+    monkeypatch.setattr(tables.Warehouse, "_write", noted)
+    wh = tables.Warehouse(spark, f"{scratch}/warehouse")
+    batches = [[("2024-01-01", "2024-01-01", "1,0"), ("2024-01-02", "2024-01-01", "2,0"), ("2024-01-02", "2024-01-02", "3,0")],
+               [("2024-01-04", "2024-01-02", "5,0"), ("2024-01-03", "2024-01-02", "4,0"), (None, "2024-01-01", "9,0")]]
+    for n, batch in enumerate(batches):
+        records = weather_records(spark, [{"source_file": weather_path(f) if f else "elsewhere", "fecha": d, "indicativo": "A", "tmed": t}
+                                          for f, d, t in batch])
+        streamed.apply_weather_batch(wh, records.withColumn("file_day", path_day("source_file")), n)
+    assert written == [(1, True), (1, True)]
+    fact = wh.read("fact_weather")
+    assert sorted((str(r.fecha), r.temperatura_media_c) for r in fact.collect()) == [("2024-01-01", 2.0), ("2024-01-02", 5.0)]
