@@ -5,12 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from brisa.functions.text import path_day
+from brisa.operators.bronze import flatten_balance
 from brisa.operators.merge import upsert
-from brisa.operators.silver import fact_weather
+from brisa.operators.silver import fact_generation, fact_weather
 from brisa.plans import daily
 from brisa.sinks import tables
 from brisa.streaming import facts as streamed
-from tests.builders import weather_path, weather_records
+from tests.builders import balance_doc, balance_docs, day_values, entry, group, weather_path, weather_records
 
 DDL = "k string, v int, loaded_at timestamp"
 
@@ -39,6 +40,15 @@ def test_fact_rows_are_not_sorted_before_they_are_shuffled(spark):
     assert [(r.temperatura_media_c, r.period) for r in fact.collect()] == [(3.0, "2024-01")]
 
 
+def test_generation_rows_are_not_sorted_before_they_are_shuffled(spark):
+    docs = balance_docs(spark, [balance_doc(file_day, [group("Renovable", [entry("t", "Eólica", day_values("2024-01-01", value))])])
+                                for file_day, value in (("2024-01-01", 1.0), ("2024-01-03", 3.0), ("2024-01-02", 2.0))])
+    fact = fact_generation(flatten_balance(docs))
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert _shuffles(fact) == 1 and "Sort" not in plan[plan.index("Exchange "):]
+    assert [r.generacion_mwh for r in fact.collect()] == [3.0]
+
+
 def test_tables_are_compared_with_their_repeats(spark):
     a = spark.createDataFrame([("x", None), ("x", None), ("y", 1)], "k string, v int")
     b = spark.createDataFrame([("x", None), ("z", 1)], "k string, v int")
